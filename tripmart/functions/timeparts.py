@@ -21,27 +21,24 @@ def _c(col: Column | str) -> Column:
 
 
 def month_text(col: Column | str) -> Column:
-    """``yyyy-MM`` of a date or wall-clock time."""
-    c = _c(col)
-    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
+    """``yyyy-MM`` of a date or wall-clock time (their text form starts with it)."""
+    return F.substring(_c(col).cast("string"), 1, 7)
 
 
 def date_text(col: Column | str) -> Column:
     """``yyyy-MM-dd`` of a date."""
-    c = _c(col)
-    return F.when(c.isNotNull(),
-                  F.format_string("%04d-%02d-%02d", F.year(c), F.month(c), F.dayofmonth(c)))
+    return F.substring(_c(col).cast("string"), 1, 10)
 
 
 def timestamp_text(col: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of a wall-clock time."""
-    c = _c(col)
-    seconds = F.date_part(F.lit("SECOND"), c).cast(DecimalType(8, 6))
-    return F.concat(
-        F.format_string("%04d-%02d-%02d %02d:%02d:", F.year(c), F.month(c), F.dayofmonth(c),
-                        F.hour(c), F.minute(c)),
-        F.lpad(seconds.cast("string"), 9, "0"),
-    )
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of a wall-clock time.
+
+    A ``timestamp_ntz`` cast to text needs no zone; it drops trailing zero
+    fractions, so the fraction is padded back to six digits.
+    """
+    text = _c(col).cast("string")
+    with_point = F.when(F.instr(text, ".") == 0, F.concat(text, F.lit("."))).otherwise(text)
+    return F.rpad(with_point, 26, "0")
 
 
 def hour_start(col: Column | str) -> Column:

@@ -78,7 +78,7 @@ def dim_weather(staged_weather: DataFrame) -> DataFrame:
                          F.col("snowfall_cm")).alias("weather_category"))
 
 
-def dedupe_valid_trips(staged: DataFrame) -> DataFrame:
+def dedupe_valid_trips(staged: DataFrame, clustering: list[str] | None = None) -> DataFrame:
     """Valid staged rows, one per ``trip_id``.
 
     Among rows sharing an id the one with the smallest tip, then payment code,
@@ -86,15 +86,43 @@ def dedupe_valid_trips(staged: DataFrame) -> DataFrame:
     they can compete. One shuffle on the hashed id, so no id value can be hot;
     the ``row_number() = 1`` filter is planned as a group limit that already
     drops losers before the shuffle.
+
+    ``clustering`` names extra window keys that are functions of the id's
+    inputs (file month, pickup date and time, zones): grouping by them as well
+    changes nothing, but lets a range partitioning on those keys serve as the
+    window's shuffle, so deduplication and a date-ordered layout share one.
     """
     order = [F.col(c).asc_nulls_last()
              for c in ("tip_amount", "payment_type_id", "passenger_count", "tolls_amount")]
-    w = Window.partitionBy("trip_id").orderBy(*order)
+    w = Window.partitionBy(*(clustering or []), "trip_id").orderBy(*order)
     return (staged.where(F.col("is_valid"))
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
+# Keys a valid trip's id determines: the file month (its pickup month), the
+# pickup date and time, the dropoff time and the pickup zone.
+LAYOUT_KEYS = ["source_month", "_pickup_date", "pickup_datetime", "dropoff_datetime", "pu_location_id"]
+
+
+def build_clustered_fact(raw: DataFrame) -> DataFrame:
+    """The trip fact, range-partitioned and ordered by file month and pickup date.
+
+    Raw rows are range-partitioned on keys every copy of a trip shares, so
+    the deduplication window needs no shuffle of its own and its output is
+    already in date order for a clustered write. Range bounds are sampled from
+    the raw rows, before any hashing; the pickup time and zone keys split a
+    busy date (or a busy time) over many partitions.
+    """
+    from tripmart.operators.staging import stage_trips
+
+    keyed = raw.withColumn("_pickup_date", F.to_date("pickup_datetime"))
+    spread = keyed.repartitionByRange(*LAYOUT_KEYS)
+    staged = stage_trips(spread, carry=["_pickup_date", "pu_location_id"])
+    carried = ["source_month", "_raw__pickup_date", "pickup_datetime", "dropoff_datetime", "_raw_pu_location_id"]
+    return fact_columns(dedupe_valid_trips(staged, clustering=carried))
+
+
 def fact_columns(kept: DataFrame) -> DataFrame:
     """Time keys, tip share and speed of deduplicated trips, in fact column order."""
     c = F.col

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.staging import stage_trips, stage_weather_hours, stage_zones
 from tripmart.operators.star import build_fact_trips, dim_date, dim_payment, dim_weather, dim_zone
-from tripmart.sources.trips import conform_trips, read_landed
+from tripmart.sources.trips import conform_trips, read_landed, spread_small_input
 from tripmart.sources.weather import flatten_payloads, latest_accepted_payloads
 from tripmart.sources.zones import conform_zones
 
@@ -31,7 +31,7 @@ class Layers:
     @cached_property
     def raw_trips(self) -> DataFrame:
         """Raw trips of the first deliveries, converted as on load."""
-        return conform_trips(self.landed("trip_records"))
+        return conform_trips(spread_small_input(self.landed("trip_records")))
 
     @cached_property
     def staged_trips(self) -> DataFrame:

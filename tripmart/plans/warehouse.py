@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_fact_trips
+from tripmart.operators.star import build_clustered_fact, build_fact_trips
 from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS
 from tripmart.sources.trips import conform_trips
 from tripmart.sources.weather import accepted_payloads, flatten_payloads
@@ -211,8 +211,14 @@ class Warehouse:
         return self.spark.read.parquet(self.path("fact_trips")).select(*FACT_COLUMNS)
 
     def build_fact(self) -> None:
-        """Rebuild the fact in full from every raw month."""
-        self._write_fact(build_fact_trips(stage_trips(self.raw_trips())))
+        """Rebuild the fact in full from every raw month.
+
+        One range shuffle serves both the deduplication and the date-ordered
+        layout, so the rows go to storage as the window emits them.
+        """
+        fact = build_clustered_fact(self.raw_trips())
+        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_month").parquet(self.path("fact_trips")))
 
     def fact_high_month(self) -> str | None:
         if not self.exists("fact_trips"):

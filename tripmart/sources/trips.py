@@ -35,6 +35,20 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that splits into fewer tasks than there are cores.
+
+    A small landed file (one Parquet row group) is read by a single task,
+    which then hashes every row alone. Below the cluster's parallelism the
+    rows are dealt round-robin over all cores; a large input, already split
+    into many tasks, is returned untouched and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _integer(col: Column, dtype) -> Column:
     """Whole numbers: fractions round half to even, anything unparsable is NULL."""
     if isinstance(dtype, IntegerType):
