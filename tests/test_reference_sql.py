@@ -76,17 +76,22 @@ QUERIES = {
     "resolve_run_requests": q.resolve_requests,
     "run_request_summary": q.run_request_summary,
     "reload_diff": q.reload_diff,
+    "flatten_weather_payloads": q.flatten_weather_payloads,
 }
 
+# Stream jobs need a landing folder of delivery files; their comparison with
+# the reference SQL runs with the stream tests.
+STREAMED = {"stream_hourly_zone_counts"}
+
 ORDERED = {"weather_ranking", "revenue_trend", "rejections_by_month"}
 SQL = all_reference_sql()
 
 
 def test_every_reference_sql_has_a_query():
-    assert set(SQL) <= set(QUERIES), sorted(set(SQL) - set(QUERIES))
+    assert set(SQL) - STREAMED <= set(QUERIES), sorted(set(SQL) - STREAMED - set(QUERIES))
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(set(SQL) - STREAMED))
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, dataset):
     folder = request.getfixturevalue(dataset)

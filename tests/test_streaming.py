@@ -8,17 +8,15 @@ import time
 from pyspark.sql import functions as F
 
 from tripmart.plans import queries as q
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import Warehouse, delivery_keys, one_delivery
 from tripmart.schemas import RAW_TRIP_COLUMNS
 from tripmart.streaming import start_hourly_zone_counts, start_raw_trip_ingest, start_trip_landings
 from tripmart.streaming.counts import read_counts
 
 
 def land(df, folder):
-    keys = df.select("source_month", "landed_at").distinct().orderBy("landed_at").collect()
-    for i, k in enumerate(keys):
-        df.where((F.col("source_month") == k.source_month) & (F.col("landed_at") == F.lit(k.landed_at))) \
-            .coalesce(1).write.parquet(f"{folder}/d{i:03d}")
+    for i, key in enumerate(delivery_keys(df)):
+        one_delivery(df, key).coalesce(1).write.parquet(f"{folder}/d{i:03d}")
         time.sleep(0.05)
 
 

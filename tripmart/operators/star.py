@@ -100,27 +100,47 @@ def dedupe_valid_trips(staged: DataFrame, clustering: list[str] | None = None) -
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-# Keys a valid trip's id determines: the file month (its pickup month), the
+# Fact columns a trip's id determines: the file month (its pickup month), the
 # pickup date and time, the dropoff time and the pickup zone.
-LAYOUT_KEYS = ["source_month", "_pickup_date", "pickup_datetime", "dropoff_datetime", "pu_location_id"]
+LAYOUT_KEYS = ["source_month", "pickup_date", "pickup_datetime", "dropoff_datetime", "pickup_zone_id"]
 
+DEDUP_ORDER = ("tip_amount", "payment_type_id", "passenger_count", "tolls_amount")
 
-def build_clustered_fact(raw: DataFrame) -> DataFrame:
-    """The trip fact, range-partitioned and ordered by file month and pickup date.
 
-    Raw rows are range-partitioned on keys every copy of a trip shares, so
-    the deduplication window needs no shuffle of its own and its output is
-    already in date order for a clustered write. Range bounds are sampled from
-    the raw rows, before any hashing; the pickup time and zone keys split a
-    busy date (or a busy time) over many partitions.
+def clustered_dedupe(rows: DataFrame, priority: str | None = None) -> DataFrame:
+    """One row per ``trip_id`` of fact-shaped rows, range-partitioned by date for storage.
+
+    Rows are range-partitioned on :data:`LAYOUT_KEYS`, which every copy of a
+    trip shares, and the window groups by those keys plus the id: the one
+    range shuffle serves both the deduplication and a layout where each
+    month's rows come out ordered by pickup date. The pickup time, dropoff
+    time and zone keys split a busy date, or a busy time, over many
+    partitions. ``priority`` names a column whose larger values win before
+    the usual order (an upsert lets new rows beat stored ones).
     """
-    from tripmart.operators.staging import stage_trips
+    order = ([F.col(priority).desc()] if priority else []) + \
+        [F.col(c).asc_nulls_last() for c in DEDUP_ORDER]
+    w = Window.partitionBy(*LAYOUT_KEYS, "trip_id").orderBy(*order)
+    spread = rows.repartitionByRange(*LAYOUT_KEYS)
+    kept = spread.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return kept.select(*FACT_COLUMNS)
+
+
+def build_clustered_fact(staged: DataFrame) -> DataFrame:
+    """The trip fact, deduplicated and laid out by file month and pickup date in one shuffle."""
+    return clustered_dedupe(fact_columns(staged.where(F.col("is_valid"))))
 
-    keyed = raw.withColumn("_pickup_date", F.to_date("pickup_datetime"))
-    spread = keyed.repartitionByRange(*LAYOUT_KEYS)
-    staged = stage_trips(spread, carry=["_pickup_date", "pu_location_id"])
-    carried = ["source_month", "_raw__pickup_date", "pickup_datetime", "dropoff_datetime", "_raw_pu_location_id"]
-    return fact_columns(dedupe_valid_trips(staged, clustering=carried))
+
+def upsert_clustered_fact(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored fact rows, replaced by id with the fact of ``staged``, in one shuffle.
+
+    Any valid staged copy of a trip beats its stored row; among staged copies
+    the usual order decides. Since a trip's copies share its month, the
+    result covers exactly the months of ``staged`` and ``stored``.
+    """
+    new = fact_columns(staged.where(F.col("is_valid"))).withColumn("_new", F.lit(1))
+    old = stored.select(*FACT_COLUMNS).withColumn("_new", F.lit(0))
+    return clustered_dedupe(new.unionByName(old), priority="_new")
 
 
 def fact_columns(kept: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tripmart.operators import weather_analysis as W
 from tripmart.operators.staging import stage_trips, stage_weather_hours, stage_zones
 from tripmart.operators.star import build_fact_trips, dim_date, dim_payment, dim_weather, dim_zone
 from tripmart.plans.layers import Layers
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import Warehouse, delivery_keys, one_delivery
 from tripmart.schemas import RAW_ZONES
 from tripmart.session import new_run_dir
 from tripmart.sources.requests import resolve_run_requests
@@ -154,9 +154,8 @@ def incremental_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     wh = fresh_warehouse(spark, "incremental_fact_upsert")
     landed = all_trip_deliveries(layers)
-    order = landed.select("landed_at").distinct().orderBy("landed_at").collect()
-    for row in order:
-        wh.apply_trip_deliveries(landed.where(F.col("landed_at") == F.lit(row["landed_at"])))
+    for key in delivery_keys(landed):
+        wh.apply_trip_deliveries(one_delivery(landed, key))
         wh.upsert_fact()
     return wh.fact()
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact, build_fact_trips
+from tripmart.operators.star import build_clustered_fact, upsert_clustered_fact
 from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS
 from tripmart.sources.trips import conform_trips
 from tripmart.sources.weather import accepted_payloads, flatten_payloads
@@ -93,19 +93,31 @@ class Warehouse:
         """The raw trip table in its column order."""
         return self.spark.read.parquet(self.path("raw_trips")).select(*RAW_TRIP_COLUMNS)
 
-    def pending_trip_deliveries(self, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Deliveries not yet logged, and for each month the delivery to write.
+    def delivery_plan(self, landed: DataFrame) -> tuple[list, list]:
+        """Pending deliveries and, per month, the delivery to write.
 
-        A month is written only if its latest delivery is not logged; a later
-        delivery already done is never overwritten by an earlier one.
+        Returns ``(pending, to_write)`` as lists of rows (one per landed
+        delivery, so one per landed file at most). A month is written only if
+        its latest delivery is not logged yet; a later delivery already done is
+        never overwritten by an earlier one. One aggregation over two columns
+        of the landed rows, plus a read of the small log.
         """
         deliveries = (landed.groupBy("source_month", "landed_at")
                       .agg(F.count(F.lit(1)).alias("rows_loaded")))
         done = (self.read_log().where(F.col("dataset") == TRIPS)
-                .select("source_month", F.col("delivered_at").alias("landed_at")).distinct())
-        latest = deliveries.groupBy("source_month").agg(F.max("landed_at").alias("landed_at"))
-        to_write = latest.join(done, ["source_month", "landed_at"], "left_anti")
-        pending = deliveries.join(done, ["source_month", "landed_at"], "left_anti")
+                .select("source_month", F.col("delivered_at").alias("landed_at"), F.lit(True).alias("done"))
+                .distinct())
+        # Landing times travel as epoch microseconds: a Python datetime would
+        # pass through the driver's local zone and could shift in a repeated hour.
+        rows = (deliveries.join(done, ["source_month", "landed_at"], "left")
+                .select("source_month", F.unix_micros("landed_at").alias("landed_at"), "rows_loaded", "done")
+                .collect())
+        latest = {}
+        for r in rows:
+            if r["source_month"] not in latest or r["landed_at"] > latest[r["source_month"]]["landed_at"]:
+                latest[r["source_month"]] = r
+        pending = sorted((r for r in rows if not r["done"]), key=lambda r: (r["landed_at"], r["source_month"]))
+        to_write = [r for r in latest.values() if not r["done"]]
         return pending, to_write
 
     def apply_trip_deliveries(self, landed: DataFrame) -> int:
@@ -117,21 +129,22 @@ class Warehouse:
         pending delivery then gets its log row, in landing order. Returns the
         number of deliveries logged.
         """
-        pending, to_write = self.pending_trip_deliveries(landed)
-        pending = pending.cache()
-        n_pending = pending.count()
-        if n_pending == 0:
-            pending.unpersist()
+        pending, to_write = self.delivery_plan(landed)
+        if not pending:
             return 0
-        rows = landed.join(bounded_broadcast(to_write, MAX_BROADCAST_DELIVERIES),
-                           ["source_month", "landed_at"], "left_semi")
-        if to_write.limit(1).count() > 0:
+        if to_write:
+            keys = self.spark.createDataFrame([(r["source_month"], r["landed_at"]) for r in to_write],
+                                              "source_month string, landed_us bigint") \
+                .select("source_month", F.timestamp_micros("landed_us").alias("landed_at"))
+            rows = landed.join(bounded_broadcast(keys, MAX_BROADCAST_DELIVERIES),
+                               ["source_month", "landed_at"], "left_semi")
             self._write_months(conform_trips(rows), "raw_trips", ["pickup_datetime"])
-        self.append_log(pending.orderBy("landed_at").select(
-            F.lit(TRIPS).alias("dataset"), "source_month", "rows_loaded",
-            F.col("landed_at").alias("delivered_at")))
-        pending.unpersist()
-        return n_pending
+        entries = self.spark.createDataFrame(
+            [(TRIPS, r["source_month"], r["rows_loaded"], r["landed_at"]) for r in pending],
+            "dataset string, source_month string, rows_loaded bigint, delivered_us bigint") \
+            .select("dataset", "source_month", "rows_loaded", F.timestamp_micros("delivered_us").alias("delivered_at"))
+        self.append_log(entries)
+        return len(pending)
 
     def drop_month(self, month: str) -> None:
         """Remove one month partition of the raw trip table.
@@ -216,7 +229,7 @@ class Warehouse:
         One range shuffle serves both the deduplication and the date-ordered
         layout, so the rows go to storage as the window emits them.
         """
-        fact = build_clustered_fact(self.raw_trips())
+        fact = build_clustered_fact(stage_trips(self.raw_trips()))
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_month").parquet(self.path("fact_trips")))
 
@@ -233,19 +246,18 @@ class Warehouse:
         batch is the fact built over raw months at or after the fact's latest
         month; fact rows whose id is in the batch are replaced and the batch
         is added. A valid trip lies in exactly one month (its pickup month),
-        so only the batch's months are read back and rewritten.
+        so only months at or after that month are read back and rewritten,
+        and one range shuffle deduplicates, replaces and lays them out.
         """
         high = None if full_refresh else self.fact_high_month()
         if high is None:
             self.build_fact()
             return
-        raw = self.raw_trips().where(F.col("source_month") >= high)
-        batch = build_fact_trips(stage_trips(raw))
-        old = self.fact().where(F.col("source_month") >= high)
-        kept = old.join(batch.select("trip_id"), "trip_id", "left_anti")
-        batch_months = batch.select("source_month").distinct()
-        kept = kept.join(F.broadcast(batch_months), "source_month", "left_semi")
-        self._write_fact(kept.unionByName(batch))
+        staged = stage_trips(self.raw_trips().where(F.col("source_month") >= high))
+        stored = self.fact().where(F.col("source_month") >= high)
+        merged = upsert_clustered_fact(staged, stored)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_month").parquet(self.path("fact_trips")))
 
     # -------------------------------------------------------- stored rollup
     def refresh_rollup(self, rollup: DataFrame, table: str, key: list[str]) -> str:
@@ -292,3 +304,17 @@ class Warehouse:
          .write.mode("overwrite").parquet(self.path(table)))
         return self.spark.read.parquet(self.path(table)).select(*cols)
 
+
+
+def delivery_keys(landed: DataFrame) -> list[tuple[str, int]]:
+    """The (source_month, landing time in epoch microseconds) of each delivery, oldest first."""
+    rows = (landed.select("source_month", F.unix_micros("landed_at").alias("us")).distinct()
+            .orderBy("us", "source_month").collect())
+    return [(r["source_month"], r["us"]) for r in rows]
+
+
+def one_delivery(landed: DataFrame, key: tuple[str, int]) -> DataFrame:
+    """The landed rows of one delivery."""
+    month, us = key
+    return landed.where((F.col("source_month") == month) &
+                        (F.col("landed_at") == F.timestamp_micros(F.lit(us))))

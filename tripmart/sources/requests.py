@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as _dt
+import re
+
 from pyspark.sql import DataFrame, functions as F
 
 from tripmart.functions import month_text
@@ -38,3 +42,11 @@ def resolve_run_requests(requests: DataFrame) -> DataFrame:
             .select("request_id", "month_text", "month_ok", "dataset_ok",
                     (F.col("month_ok") & F.col("dataset_ok")).alias("accepted"),
                     "first_day", F.last_day("first_day").alias("last_day")))
+
+
+def month_bounds(month: str) -> tuple[_dt.date, _dt.date]:
+    """First and last calendar day of a ``yyyy-MM`` month; ``ValueError`` for anything else."""
+    if not isinstance(month, str) or re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month) is None:
+        raise ValueError(f"not a yyyy-MM month: {month!r}")
+    year, mon = int(month[:4]), int(month[5:])
+    return _dt.date(year, mon, 1), _dt.date(year, mon, calendar.monthrange(year, mon)[1])

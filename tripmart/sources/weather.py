@@ -9,6 +9,7 @@ generator that runs inside the scan's task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from tripmart.operators.joins import bounded_broadcast
 
@@ -30,6 +31,28 @@ _LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
 _MAX_PAYLOAD_MONTHS = 100_000
 
 
+# Layout of a landed weather payload document.
+PAYLOAD_SCHEMA = StructType([
+    StructField("month", StringType()),
+    StructField("fetched_at", TimestampType()),
+    StructField("latitude", DoubleType()),
+    StructField("longitude", DoubleType()),
+    StructField("timezone", StringType()),
+    StructField("hourly", StructType([
+        StructField("time", ArrayType(StringType())),
+        StructField("temperature_2m", ArrayType(DoubleType())),
+        StructField("precipitation", ArrayType(DoubleType())),
+        StructField("snowfall", ArrayType(DoubleType())),
+        StructField("wind_speed_10m", ArrayType(DoubleType())),
+    ])),
+])
+
+
+def read_payload_documents(spark, path: str) -> DataFrame:
+    """Read landed weather payloads kept as JSON documents (one document per file)."""
+    return spark.read.schema(PAYLOAD_SCHEMA).option("multiLine", True).json(path)
+
+
 def _length(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
 

@@ -28,6 +28,13 @@ def _text(df: DataFrame, name: str):
     return F.when(c.isin(MISSING_TEXT_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+def read_zone_file(spark, path: str) -> DataFrame:
+    """Read a landed zone file: CSV with a header (every value as text) or Parquet."""
+    if path.lower().endswith(".csv"):
+        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.parquet(path)
+
+
 def conform_zones(landed: DataFrame) -> DataFrame:
     """Zone file rows as raw zone rows, missing-value tokens turned into NULL."""
     return landed.select(

@@ -54,10 +54,22 @@ def merge_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
         updates.unpersist()
 
 
+# State store for the seen-id state, which grows with the number of trips:
+# RocksDB keeps it on local disk instead of the executor heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def start_hourly_zone_counts(spark: SparkSession, landing: str, landing_schema: StructType, table: str,
                              checkpoint: str, files_per_batch: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Maintain ``table`` (pickup_hour, pickup_zone_id, trips; partitioned by month) from a stream."""
+                             available_now: bool = True,
+                             state_store_provider: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
+    """Maintain ``table`` (pickup_hour, pickup_zone_id, trips; partitioned by month) from a stream.
+
+    The query is started with ``state_store_provider`` (the session's own
+    setting is restored afterwards); a restart keeps the provider recorded in
+    its checkpoint.
+    """
     reader = spark.readStream.schema(landing_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -66,7 +78,17 @@ def start_hourly_zone_counts(spark: SparkSession, landing: str, landing_schema:
               .foreachBatch(lambda df, _: merge_counts(spark, df, table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    previous = spark.conf.get(_PROVIDER_CONF, None)
+    if state_store_provider:
+        spark.conf.set(_PROVIDER_CONF, state_store_provider)
+    try:
+        return writer.start()
+    finally:
+        if state_store_provider:
+            if previous is None:
+                spark.conf.unset(_PROVIDER_CONF)
+            else:
+                spark.conf.set(_PROVIDER_CONF, previous)
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:

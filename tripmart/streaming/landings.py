@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import Warehouse, delivery_keys, one_delivery
 
 
 def apply_delivery_batch(wh: Warehouse, batch: DataFrame) -> None:
@@ -17,12 +17,8 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame) -> None:
     """
     batch = batch.persist()
     try:
-        keys = (batch.select("source_month", "landed_at").distinct()
-                .orderBy("landed_at", "source_month").collect())
-        for key in keys:
-            one = batch.where((F.col("source_month") == key["source_month"]) &
-                              (F.col("landed_at") == F.lit(key["landed_at"])))
-            wh.apply_trip_deliveries(one)
+        for key in delivery_keys(batch):
+            wh.apply_trip_deliveries(one_delivery(batch, key))
             wh.upsert_fact()
     finally:
         batch.unpersist()
