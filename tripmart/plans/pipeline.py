@@ -11,6 +11,7 @@ from tripmart.operators.star import dim_date, dim_payment, dim_weather, dim_zone
 from tripmart.plans.layers import Layers
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.requests import DATASETS, month_bounds, resolve_run_requests
+from tripmart.schemas import RAW_ZONES
 from tripmart.sources.zones import ZoneLoadRefused
 
 
@@ -18,7 +19,7 @@ def run_month_job(wh: Warehouse, layers: Layers, month: str, dataset: str = "all
     """Load ``month`` for ``dataset`` (all, trips, zones or weather), rebuild, check.
 
     Returns the 27-row check report. A refused zone file keeps the previous
-    zone table; rejected weather payloads load nothing.
+    zone table (empty on a first run); rejected weather payloads load nothing.
     """
     month_bounds(month)
     if dataset not in DATASETS:
@@ -28,8 +29,10 @@ def run_month_job(wh: Warehouse, layers: Layers, month: str, dataset: str = "all
         try:
             wh.load_zones(layers.landed("zone_lookup"))
         except ZoneLoadRefused:
+            # The previous zone table stays; a first run has none, so the
+            # zone dimension is empty and the relationship checks report it.
             if not wh.exists("raw_zones"):
-                raise
+                spark.createDataFrame([], RAW_ZONES).write.mode("overwrite").parquet(wh.path("raw_zones"))
     if dataset in ("all", "weather"):
         wh.apply_weather_payloads(layers.landed("weather_payloads").where(F.col("month") == month))
     if dataset in ("all", "trips"):
