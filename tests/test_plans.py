@@ -63,3 +63,37 @@ def test_every_query_function_takes_spark_and_folder():
             params = list(inspect.signature(fn).parameters)
             assert params[:2] in (["spark", "folder"], ["spark", "label"], ["layers"]) or name in (
                 "all_trip_deliveries",), name
+
+
+def _row_group_share(folder: str, column: str, lo, hi) -> float:
+    """Share of stored rows in row groups whose statistics on ``column`` overlap [lo, hi)."""
+    import glob
+
+    import pyarrow.parquet as pq
+
+    total = hit = 0
+    for path in glob.glob(f"{folder}/**/*.parquet", recursive=True):
+        meta = pq.ParquetFile(path).metadata
+        idx = meta.schema.to_arrow_schema().get_field_index(column)
+        for g in range(meta.num_row_groups):
+            rg = meta.row_group(g)
+            stats = rg.column(idx).statistics
+            total += rg.num_rows
+            if stats is None or not stats.has_min_max or (stats.min < hi and stats.max >= lo):
+                hit += rg.num_rows
+    return hit / total
+
+
+def test_one_day_touches_a_small_share_of_stored_rows(spark, sf001):
+    import datetime as dt
+
+    # At this size the default file size holds a whole month in one file;
+    # smaller files make the per-file key ranges visible.
+    wh = q.Warehouse(spark, q.new_run_dir(spark, "layout"), created_here=True, rows_per_file=1000)
+    wh.apply_trip_deliveries(q.Layers(spark, sf001).landed("trip_records"))
+    wh.build_fact()
+    raw_share = _row_group_share(wh.path("raw_trips"), "pickup_datetime",
+                                 dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 16))
+    fact_share = _row_group_share(wh.path("fact_trips"), "pickup_date",
+                                  dt.date(2024, 1, 15), dt.date(2024, 1, 16))
+    assert raw_share < 0.2 and fact_share < 0.2, (raw_share, fact_share)

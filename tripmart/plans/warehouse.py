@@ -38,15 +38,22 @@ TRIPS, ZONES, WEATHER = "yellow_trips", "taxi_zones", "weather_hourly"
 # Deliveries and payloads are one per landed file; far fewer than this.
 MAX_BROADCAST_DELIVERIES = 1_000_000
 
+# About 50 to 100 MB of trip rows per stored file.
+DEFAULT_ROWS_PER_FILE = 1_000_000
+
 
 class Warehouse:
     """Stored tables under ``root``, a folder every executor can reach."""
 
-    def __init__(self, spark: SparkSession, root: str, created_here: bool = False):
+    def __init__(self, spark: SparkSession, root: str, created_here: bool = False,
+                 rows_per_file: int = DEFAULT_ROWS_PER_FILE):
         self.spark = spark
         self.root = root.rstrip("/")
         # Only folders this object created in this run may ever be deleted by it.
         self.created_here = created_here
+        # Files are cut from rows already sorted by the layout keys, so each
+        # file (and its row groups) covers a narrow range of those keys.
+        self.rows_per_file = rows_per_file
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -86,7 +93,11 @@ class Warehouse:
         spread = F.xxhash64(*[F.col(c) for c in df.columns])
         laid_out = (df.repartitionByRange("source_month", *order, spread)
                     .sortWithinPartitions("source_month", *order))
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._replace_months(laid_out, table)
+
+    def _replace_months(self, df: DataFrame, table: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", self.rows_per_file)
          .partitionBy("source_month").parquet(self.path(table)))
 
     def raw_trips(self) -> DataFrame:
@@ -217,8 +228,7 @@ class Warehouse:
         spread = F.col("trip_id")
         laid_out = (fact_rows.repartitionByRange("source_month", "pickup_date", spread)
                     .sortWithinPartitions("source_month", "pickup_date", "trip_id"))
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_month").parquet(self.path(table)))
+        self._replace_months(laid_out, table)
 
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.path("fact_trips")).select(*FACT_COLUMNS)
@@ -229,9 +239,7 @@ class Warehouse:
         One range shuffle serves both the deduplication and the date-ordered
         layout, so the rows go to storage as the window emits them.
         """
-        fact = build_clustered_fact(stage_trips(self.raw_trips()))
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_month").parquet(self.path("fact_trips")))
+        self._replace_months(build_clustered_fact(stage_trips(self.raw_trips())), "fact_trips")
 
     def fact_high_month(self) -> str | None:
         if not self.exists("fact_trips"):
@@ -255,9 +263,7 @@ class Warehouse:
             return
         staged = stage_trips(self.raw_trips().where(F.col("source_month") >= high))
         stored = self.fact().where(F.col("source_month") >= high)
-        merged = upsert_clustered_fact(staged, stored)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_month").parquet(self.path("fact_trips")))
+        self._replace_months(upsert_clustered_fact(staged, stored), "fact_trips")
 
     # -------------------------------------------------------- stored rollup
     def refresh_rollup(self, rollup: DataFrame, table: str, key: list[str]) -> str:
@@ -301,7 +307,7 @@ class Warehouse:
         narrow = fact.select(*cols)
         (narrow.repartitionByRange("pickup_zone_id", "pickup_date", "trip_id")
          .sortWithinPartitions("pickup_zone_id", "pickup_date", "trip_id")
-         .write.mode("overwrite").parquet(self.path(table)))
+         .write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file).parquet(self.path(table)))
         return self.spark.read.parquet(self.path(table)).select(*cols)
 
 
