@@ -201,3 +201,18 @@ def test_daily_zone_counts_equal_the_rollup_lookup(spark, sf001):
     lookup = q.daily_kpi_lookup(spark, sf001).select("pickup_date", "pickup_zone_id", "trips")
     assert counts.count() > 0
     assert counts.exceptAll(lookup).count() == 0 and lookup.exceptAll(counts).count() == 0
+
+
+@pytest.mark.parametrize("name", ["mart_monthly_revenue", "peak_hours", "mart_weather_impact",
+                                  "check_dimension_links", "zone_growth", "weather_gap_hours",
+                                  "mart_data_quality", "monthly_close_report"])
+def test_questions_on_a_built_warehouse_equal_questions_on_landed_tables(spark, sf001, name):
+    layers = q.Layers(spark, sf001)
+    wh = new_wh(spark)
+    wh.load_zones(layers.landed("zone_lookup"))
+    wh.apply_weather_payloads(layers.landed("weather_payloads"))
+    wh.apply_trip_deliveries(layers.landed("trip_records"))
+    wh.build_fact()
+    landed = getattr(q, name)(spark, sf001)
+    stored = getattr(q, name)(spark, wh.root)
+    assert landed.exceptAll(stored).count() == 0 and stored.exceptAll(landed).count() == 0

@@ -68,3 +68,42 @@ class Layers:
     @cached_property
     def payments(self) -> DataFrame:
         return dim_payment(self.spark)
+
+
+class StoredLayers(Layers):
+    """The same layers read from a built warehouse instead of landed files.
+
+    Questions asked of a warehouse reuse its stored raw table, deduplicated
+    fact, zones and weather, so no question re-stages or re-deduplicates the
+    trips; the fact's month partitions and date layout serve their filters.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_root: str):
+        super().__init__(spark, warehouse_root)
+        from tripmart.plans.warehouse import Warehouse
+        self.warehouse = Warehouse(spark, warehouse_root)
+
+    @cached_property
+    def raw_trips(self) -> DataFrame:
+        return self.warehouse.raw_trips()
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.warehouse.fact()
+
+    @cached_property
+    def raw_zones(self) -> DataFrame:
+        return self.warehouse.raw_zones()
+
+    @cached_property
+    def raw_weather(self) -> DataFrame:
+        return self.warehouse.raw_weather()
+
+
+def open_layers(spark: SparkSession, folder: str) -> Layers:
+    """Layers over ``folder``: a built warehouse if it holds a stored fact, else landed tables."""
+    from tripmart.plans.warehouse import Warehouse
+    wh = Warehouse(spark, folder)
+    if wh.exists("fact_trips") and wh.exists("raw_trips"):
+        return StoredLayers(spark, folder)
+    return Layers(spark, folder)

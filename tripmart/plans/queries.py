@@ -2,7 +2,8 @@
 
 ``folder`` holds the landed tables (``trip_records``, ``trip_reloads``,
 ``zone_lookup``, ``weather_payloads``, ``run_requests``). Read-only questions
-are lazy plans over :class:`~tripmart.plans.layers.Layers`. Questions about
+are lazy plans over :func:`~tripmart.plans.layers.open_layers`, which also
+accepts a built warehouse folder and then reads its stored tables. Questions about
 stored tables first build those tables in a fresh warehouse folder under the
 cluster's shared folder (``spark.checkpoint.dir``), then read them back, so
 they exercise the same partitioned layout a scheduled run leaves behind.
@@ -20,7 +21,7 @@ from tripmart.operators import model as R
 from tripmart.operators import quality as Q
 from tripmart.operators import weather_analysis as W
 from tripmart.operators.staging import stage_trips
-from tripmart.plans.layers import Layers
+from tripmart.plans.layers import Layers, open_layers
 from tripmart.plans.warehouse import Warehouse, delivery_keys, one_delivery
 from tripmart.schemas import RAW_ZONES
 from tripmart.session import new_run_dir
@@ -123,22 +124,22 @@ def run_request_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- staging and star
 def stage_trips_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw trip keyed, defaulted, timed and flagged valid or not."""
-    return Layers(spark, folder).staged_trips
+    return open_layers(spark, folder).staged_trips
 
 
 def stage_zones_query(spark: SparkSession, folder: str) -> DataFrame:
     """The zone dimension with missing texts shown as Unknown."""
-    return Layers(spark, folder).zones
+    return open_layers(spark, folder).zones
 
 
 def stage_weather_hours_query(spark: SparkSession, folder: str) -> DataFrame:
     """One weather observation per local hour, the latest loaded."""
-    return Layers(spark, folder).staged_weather
+    return open_layers(spark, folder).staged_weather
 
 
 def dim_weather_query(spark: SparkSession, folder: str) -> DataFrame:
     """Observed hours with their measures and weather category."""
-    return Layers(spark, folder).weather
+    return open_layers(spark, folder).weather
 
 
 def build_fact_trips_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,29 +173,29 @@ def zone_date_copy(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 def mart_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean fare and distance per pickup zone, hour and day type."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return M.mart_hourly_zone_demand(L.fact, L.zones, L.dates)
 
 
 def mart_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per weather category: hours and unweighted hourly means."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return M.mart_weather_impact(L.fact, L.weather)
 
 
 def mart_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trips, revenue, mean fare, change and three-row mean."""
-    return M.mart_monthly_revenue(Layers(spark, folder).fact)
+    return M.mart_monthly_revenue(open_layers(spark, folder).fact)
 
 
 def mart_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per file month: raw, valid and rejected rows with three reasons."""
-    return M.mart_data_quality(Layers(spark, folder).staged_trips)
+    return M.mart_data_quality(open_layers(spark, folder).staged_trips)
 
 
 def hourly_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The shared hourly rollup with the hour's weather category."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return M.hourly_trips_with_weather(L.fact, L.weather)
 
 
@@ -246,38 +247,38 @@ def _check_tables(L: Layers) -> dict[str, DataFrame]:
 
 def check_not_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of the eleven key columns that must be filled."""
-    return Q.check_not_null_keys(_check_tables(Layers(spark, folder)))
+    return Q.check_not_null_keys(_check_tables(open_layers(spark, folder)))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated values in the eight columns that must be unique."""
-    return Q.check_unique_keys(_check_tables(Layers(spark, folder)))
+    return Q.check_unique_keys(_check_tables(open_layers(spark, folder)))
 
 
 def check_payment_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Staged payment codes outside 0 to 6."""
-    return Q.check_payment_codes(Layers(spark, folder).staged_trips)
+    return Q.check_payment_codes(open_layers(spark, folder).staged_trips)
 
 
 def check_dimension_links(spark: SparkSession, folder: str) -> DataFrame:
     """Fact values without a dimension row."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return Q.check_dimension_links(L.fact, L.zones, L.payments, L.dates)
 
 
 def check_dropoff_after_pickup(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips whose dropoff is at or before pickup."""
-    return Q.check_dropoff_after_pickup(Layers(spark, folder).fact)
+    return Q.check_dropoff_after_pickup(open_layers(spark, folder).fact)
 
 
 def check_positive_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips whose fare or total is not positive."""
-    return Q.check_positive_fares(Layers(spark, folder).fact)
+    return Q.check_positive_fares(open_layers(spark, folder).fact)
 
 
 def check_tip_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips whose tip share exceeds two."""
-    return Q.check_tip_outliers(Layers(spark, folder).fact)
+    return Q.check_tip_outliers(open_layers(spark, folder).fact)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,13 +294,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per file month: rows repeating a trip id or a whole row."""
-    return U.duplicate_trip_audit(Layers(spark, folder).raw_trips)
+    return U.duplicate_trip_audit(open_layers(spark, folder).raw_trips)
 
 
 # ---------------------------------------------------------------- demand and revenue
 def peak_hours(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """The busiest hours of the day for weekdays and weekends."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.peak_hours(L.fact, L.dates, k)
 
 
@@ -310,19 +311,19 @@ def top_pickup_zones(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def late_night_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per day for each hour from midnight to 4 am."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.late_night_demand(L.fact, L.dates)
 
 
 def weekly_trips(spark: SparkSession, folder: str, start: str = "2024-02-01",
                  end: str = "2024-03-31") -> DataFrame:
     """Trips per Monday-started week within a date range."""
-    return A.weekly_trips(Layers(spark, folder).fact, start, end)
+    return A.weekly_trips(open_layers(spark, folder).fact, start, end)
 
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per day by hour, weekday and weekend side by side."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.hourly_demand_profile(L.fact, L.dates)
 
 
@@ -338,7 +339,7 @@ def day_top_zones(spark: SparkSession, folder: str, day: str = "2024-01-15", k:
 
 def zone_avg_fare(spark: SparkSession, folder: str) -> DataFrame:
     """Mean raw fare per pickup id, NULL id included."""
-    return A.zone_avg_fare(Layers(spark, folder).raw_trips)
+    return A.zone_avg_fare(open_layers(spark, folder).raw_trips)
 
 
 def month_top_zones(spark: SparkSession, folder: str, month: str = "2024-01", k: int = 10) -> DataFrame:
@@ -353,29 +354,29 @@ def daily_zone_counts(spark: SparkSession, folder: str, day: str = "2024-01-15")
 
 def distance_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Per file month: negative, zero, tiny and huge distances."""
-    return A.distance_anomalies(Layers(spark, folder).staged_trips)
+    return A.distance_anomalies(open_layers(spark, folder).staged_trips)
 
 
 def zero_mile_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of zero-mile staged trips."""
-    return A.zero_mile_profile(Layers(spark, folder).staged_trips)
+    return A.zero_mile_profile(open_layers(spark, folder).staged_trips)
 
 
 def monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: trips, days, trips per day and mean trip figures."""
-    return A.monthly_profile(Layers(spark, folder).fact)
+    return A.monthly_profile(open_layers(spark, folder).fact)
 
 
 def daytype_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per day by month, weekday against weekend."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.daytype_growth(L.fact, L.dates)
 
 
 def zone_growth(spark: SparkSession, folder: str, before: str = "2024-02", after: str = "2024-03",
                 k: int = 10) -> DataFrame:
     """Zones that gained most trips per day between two months."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.zone_growth(L.fact, L.zones, before, after, k)
 
 
@@ -391,29 +392,29 @@ def rejections_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Total trips, revenue and mean fare."""
-    return A.headline_kpis(Layers(spark, folder).fact)
+    return A.headline_kpis(open_layers(spark, folder).fact)
 
 
 def zone_pair_flows(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Busiest origin and destination zone pairs."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.zone_pair_flows(L.fact, L.zones, k)
 
 
 def zone_hour_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Mean speed per pickup zone and hour of day."""
-    return A.zone_hour_speed(Layers(spark, folder).fact)
+    return A.zone_hour_speed(open_layers(spark, folder).fact)
 
 
 def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and payment code: trips, share, revenue and mean tip share."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return A.payment_mix_by_month(L.fact, L.payments)
 
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows filed under a month other than their pickup month."""
-    return A.late_arrival_audit(Layers(spark, folder).raw_trips)
+    return A.late_arrival_audit(open_layers(spark, folder).raw_trips)
 
 
 def reload_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,12 +427,12 @@ def reload_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_zone_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile fare per pickup zone."""
-    return X.approx_zone_fare_quantiles(Layers(spark, folder).fact)
+    return X.approx_zone_fare_quantiles(open_layers(spark, folder).fact)
 
 
 def approx_distinct_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct trip ids per file month."""
-    return X.approx_distinct_trips_by_month(Layers(spark, folder).staged_trips)
+    return X.approx_distinct_trips_by_month(open_layers(spark, folder).staged_trips)
 
 
 # ---------------------------------------------------------------- weather
@@ -442,64 +443,64 @@ def weather_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean temperature and total rain and snow."""
-    return W.monthly_weather(Layers(spark, folder).weather)
+    return W.monthly_weather(open_layers(spark, folder).weather)
 
 
 def within_month_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of weekday trips and temperature within months."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return W.within_month_correlation(L.fact, L.dates, L.weather)
 
 
 def overnight_weather_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: hours and share between midnight and 6 am."""
-    return W.overnight_weather_share(Layers(spark, folder).weather)
+    return W.overnight_weather_share(open_layers(spark, folder).weather)
 
 
 def evening_demand_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per evening hour by weather category."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return W.evening_demand_by_weather(L.fact, L.weather)
 
 
 def evening_demand_by_month_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per evening hour by month and weather category."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return W.evening_demand_by_month_weather(L.fact, L.weather)
 
 
 def rainy_evenings(spark: SparkSession, folder: str) -> DataFrame:
     """Days with a rainy evening hour."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return W.rainy_evenings(L.fact, L.weather, L.dates)
 
 
 def weekday_evening_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per weekday evening hour by month and weather category."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return W.weekday_evening_demand(L.fact, L.weather, L.dates)
 
 
 def freezing_hours_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Freezing hours and all hours per month."""
-    return W.freezing_hours_by_month(Layers(spark, folder).weather)
+    return W.freezing_hours_by_month(open_layers(spark, folder).weather)
 
 
 def weather_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours of loaded weather months without an observation or with only NULL measures."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return W.weather_gap_hours(L.staged_weather, L.raw_weather.select("source_month"))
 
 
 def weather_demand_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares effect of each weather measure on hourly trips."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     return R.weather_demand_regression(R.hourly_model_rows(L.fact, L.weather, L.dates))
 
 
 def monthly_close_report(spark: SparkSession, folder: str) -> DataFrame:
     """One month-end row per file month joining quality, revenue and weather."""
-    L = Layers(spark, folder)
+    L = open_layers(spark, folder)
     quality = M.mart_data_quality(L.staged_trips)
     revenue = M.mart_monthly_revenue(L.fact).select(
         "source_month", F.col("trips").alias("fact_trips"), "revenue", "revenue_mom_pct")
