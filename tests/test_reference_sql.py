@@ -77,6 +77,8 @@ QUERIES = {
     "run_request_summary": q.run_request_summary,
     "reload_diff": q.reload_diff,
     "flatten_weather_payloads": q.flatten_weather_payloads,
+    "tip_share_by_hour": q.tip_share_by_hour,
+    "delivery_timeline": q.delivery_timeline,
 }
 
 # Stream jobs need a landing folder of delivery files; their comparison with

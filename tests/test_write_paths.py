@@ -216,3 +216,23 @@ def test_questions_on_a_built_warehouse_equal_questions_on_landed_tables(spark,
     landed = getattr(q, name)(spark, sf001)
     stored = getattr(q, name)(spark, wh.root)
     assert landed.exceptAll(stored).count() == 0 and stored.exceptAll(landed).count() == 0
+
+
+def test_monthly_run_loads_one_month_and_reports_all_checks(spark, sf001):
+    from tripmart.plans.pipeline import run_month_job
+
+    layers = q.Layers(spark, sf001)
+    wh = new_wh(spark)
+    report = run_month_job(wh, layers, "2024-01", "all").collect()
+    assert len(report) == 27 and {r.run_month for r in report} == {"2024-01"}
+    assert {r.source_month for r in wh.raw_trips().select("source_month").distinct().collect()} == {"2024-01"}
+    expected = q.Layers(spark, sf001).fact.where(F.col("source_month") == "2024-01")
+    assert wh.fact().exceptAll(expected).count() == 0 and expected.exceptAll(wh.fact()).count() == 0
+    stored_revenue = spark.read.parquet(wh.path("mart_monthly_revenue")).collect()
+    assert [r.source_month for r in stored_revenue] == ["2024-01"]
+    run_month_job(wh, layers, "2024-02", "trips")
+    assert wh.fact().select("source_month").distinct().count() == 2
+    with pytest.raises(ValueError):
+        run_month_job(wh, layers, "2024-13", "all")
+    with pytest.raises(ValueError):
+        run_month_job(wh, layers, "2024-01", "Trips")

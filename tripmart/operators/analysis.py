@@ -267,3 +267,21 @@ def late_arrival_audit(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.min("pickup_datetime").alias("first_pickup"),
                  F.max("pickup_datetime").alias("last_pickup")))
+
+
+def tip_share_by_hour(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """When riders tip most: card-trip tip share by hour of day and day type.
+
+    Per hour of day and weekday/weekend: all trips, card trips with a tip
+    share (card payment, positive fare), their mean tip share (as a fraction,
+    rounded to 4 places) and the share of those trips that tipped at all.
+    """
+    c = F.col
+    with_share = c("tip_pct").isNotNull()
+    return (join_dates(fact, dates)
+            .groupBy(F.hour("pickup_datetime").alias("hour_of_day"), "is_weekend")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(with_share).alias("card_trips"),
+                 round_half_up(F.avg("tip_pct"), 4).alias("avg_tip_pct"),
+                 round_half_up(F.try_divide(F.count_if(with_share & (c("tip_amount") > 0)).cast("double"),
+                                            F.count_if(with_share).cast("double")), 4).alias("tipped_share")))

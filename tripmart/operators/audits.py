@@ -97,3 +97,23 @@ def run_request_summary(resolved: DataFrame, requests: DataFrame) -> DataFrame:
                  F.count_if(F.col("trigger") == "retry").alias("retries"),
                  F.max("attempt").alias("max_attempt"),
                  F.max("requested_at").alias("last_requested_at")))
+
+
+def delivery_timeline(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every trip delivery with its size, its rank among its month's deliveries and whether it is current.
+
+    ``landed`` holds all delivered rows (first deliveries and re-deliveries);
+    ``raw`` is the raw trip table. A delivery is current when it is its
+    month's latest, i.e. the one the raw table holds; ``raw_rows`` is the raw
+    table's row count for the month, equal to ``rows`` for the current one.
+    """
+    deliveries = landed.groupBy("source_month", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+    w = Window.partitionBy("source_month").orderBy("landed_at")
+    latest = Window.partitionBy("source_month")
+    held = raw.groupBy("source_month").agg(F.count(F.lit(1)).alias("raw_rows"))
+    return (deliveries
+            .withColumn("delivery_number", F.row_number().over(w))
+            .withColumn("is_current", F.col("landed_at") == F.max("landed_at").over(latest))
+            .join(held, "source_month", "left")
+            .select("source_month", "landed_at", "rows", F.col("delivery_number").cast("int"),
+                    "is_current", "raw_rows"))

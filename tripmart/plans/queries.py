@@ -425,6 +425,18 @@ def reload_diff(spark: SparkSession, folder: str) -> DataFrame:
     return U.reload_diff(landed, lambda df: conform_trips(df, keep=("landed_at",)))
 
 
+def tip_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-trip tip share by hour of day and day type."""
+    L = open_layers(spark, folder)
+    return A.tip_share_by_hour(L.fact, L.dates)
+
+
+def delivery_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip delivery, its rank in its month and whether the raw table holds it."""
+    wh = loaded_warehouse(spark, folder, "delivery_timeline", reloads=True)
+    return U.delivery_timeline(all_trip_deliveries(Layers(spark, folder)), wh.raw_trips())
+
+
 def approx_zone_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile fare per pickup zone."""
     return X.approx_zone_fare_quantiles(open_layers(spark, folder).fact)

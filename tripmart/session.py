@@ -50,6 +50,11 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if value:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(value)
+        except Exception:
+            pass
         return value.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if master.startswith("local"):
