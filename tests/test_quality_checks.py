@@ -32,6 +32,7 @@ def tables(spark, trips, zones, weather):
 
 
 def clean(spark):
+    """Made-up clean trips, zones and weather for the test."""
     trips = landed_df(spark, [trip(), trip(tpep_pickup_datetime=dt.datetime(2024, 1, 15, 9),
                                            tpep_dropoff_datetime=dt.datetime(2024, 1, 15, 9, 10))])
     zones = spark.createDataFrame([(1, "A", "Z1", "S"), (2, "B", "Z2", "S")], ZONES)

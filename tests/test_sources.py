@@ -34,6 +34,7 @@ def test_leap_february():
 def test_zone_csv(spark):
     folder = tempfile.mkdtemp()
     path = os.path.join(folder, "zones.csv")
+    # A made-up zone file for the test.
     with open(path, "w") as f:
         f.write("LocationID,Borough,Zone,service_zone\n1,N/A,Alpha Park,Core\n2,Westvale, Beta ,NA\n")
     rows = sorted(conform_zones(read_zone_file(spark, path)).collect())
@@ -42,6 +43,7 @@ def test_zone_csv(spark):
 
 def test_weather_json_documents(spark):
     folder = tempfile.mkdtemp()
+    # Made-up weather payloads for the test; the second has a short array.
     good = {"month": "2024-03", "fetched_at": "2024-04-08T06:35:00Z", "latitude": 1.0, "longitude": 2.0,
             "timezone": "America/New_York",
             "hourly": {"time": ["2024-03-10T01:00", "2024-03-10T03:00"], "temperature_2m": [1.0, None],

@@ -82,6 +82,7 @@ def test_drop_month_removes_only_that_partition(spark, sf001):
 
 def test_zone_load_refuses_null_or_repeated_ids(spark):
     wh = new_wh(spark)
+    # Made-up zone rows for the test.
     good = spark.createDataFrame([(1, "A", "Z1", "S"), (2, "N/A", " Z2 ", "")],
                                  "LocationID int, Borough string, Zone string, service_zone string")
     assert wh.load_zones(good) == 2

@@ -16,14 +16,15 @@ def duplicate_trip_audit(raw: DataFrame) -> DataFrame:
     """Per file month: rows repeating a trip id or a whole row, before and after validity.
 
     Whole rows compare the raw columns except ``loaded_at``, NULLs equal.
-    Rows are hash-partitioned once on ``trip_id``; both groupings below have
-    ``trip_id`` among their keys, so they reuse that partitioning instead of
-    shuffling again. An id hashes evenly, so no partition is hot.
+    Both groupings aggregate partially before their shuffle: exact copies
+    collapse into one counted row per task, and an id's variants into one
+    partial sum, so even a trip repeated across a third of all rows never
+    gathers in one task.
     """
     whole = [c for c in RAW_TRIP_COLUMNS if c != "loaded_at"]
     staged = stage_trips(raw, carry=whole)
     carried = [f"_raw_{c}" for c in whole]
-    by_id = staged.select("trip_id", "is_valid", *carried).repartition("trip_id")
+    by_id = staged.select("trip_id", "is_valid", *carried)
     per_row = (by_id.groupBy("trip_id", *carried)
                .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("is_valid").cast("int")).alias("_valid")))
     per_id = (per_row.groupBy("trip_id", F.col("_raw_source_month").alias("source_month"))

@@ -78,61 +78,41 @@ def dim_weather(staged_weather: DataFrame) -> DataFrame:
                          F.col("snowfall_cm")).alias("weather_category"))
 
 
-def dedupe_valid_trips(staged: DataFrame, clustering: list[str] | None = None) -> DataFrame:
-    """Valid staged rows, one per ``trip_id``.
-
-    Among rows sharing an id the one with the smallest tip, then payment code,
-    riders and tolls (NULLs last) is kept. Invalid rows are filtered out before
-    they can compete. One shuffle on the hashed id, so no id value can be hot;
-    the ``row_number() = 1`` filter is planned as a group limit that already
-    drops losers before the shuffle.
-
-    ``clustering`` names extra window keys that are functions of the id's
-    inputs (file month, pickup date and time, zones): grouping by them as well
-    changes nothing, but lets a range partitioning on those keys serve as the
-    window's shuffle, so deduplication and a date-ordered layout share one.
-    """
-    order = [F.col(c).asc_nulls_last()
-             for c in ("tip_amount", "payment_type_id", "passenger_count", "tolls_amount")]
-    w = Window.partitionBy(*(clustering or []), "trip_id").orderBy(*order)
-    return (staged.where(F.col("is_valid"))
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn"))
-
-
-# Fact columns a trip's id determines: the file month (its pickup month), the
-# pickup date and time, the dropoff time and the pickup zone.
-LAYOUT_KEYS = ["source_month", "pickup_date", "pickup_datetime", "dropoff_datetime", "pickup_zone_id"]
+# Layout of the stored fact: file month, then pickup date, then the unique id,
+# so each month's files come out in date order and a busy date still splits.
+LAYOUT_KEYS = ["source_month", "pickup_date", "trip_id"]
 
 DEDUP_ORDER = ("tip_amount", "payment_type_id", "passenger_count", "tolls_amount")
 
 
-def clustered_dedupe(rows: DataFrame, priority: str | None = None) -> DataFrame:
-    """One row per ``trip_id`` of fact-shaped rows, range-partitioned by date for storage.
+def dedupe_fact_rows(rows: DataFrame, priority: str | None = None) -> DataFrame:
+    """One fact-shaped row per ``trip_id``.
 
-    Rows are range-partitioned on :data:`LAYOUT_KEYS`, which every copy of a
-    trip shares, and the window groups by those keys plus the id: the one
-    range shuffle serves both the deduplication and a layout where each
-    month's rows come out ordered by pickup date. The pickup time, dropoff
-    time and zone keys split a busy date, or a busy time, over many
-    partitions. ``priority`` names a column whose larger values win before
-    the usual order (an upsert lets new rows beat stored ones).
+    The window hashes on the id; its ``row_number() = 1`` filter is planned as
+    a group limit on both sides of the shuffle, so each task keeps one row per
+    id before anything moves: however many copies a trip has, at most one per
+    task crosses the network. ``priority`` names a column whose larger values
+    win before the usual order (an upsert lets new rows beat stored ones).
     """
     order = ([F.col(priority).desc()] if priority else []) + \
         [F.col(c).asc_nulls_last() for c in DEDUP_ORDER]
-    w = Window.partitionBy(*LAYOUT_KEYS, "trip_id").orderBy(*order)
-    spread = rows.repartitionByRange(*LAYOUT_KEYS)
-    kept = spread.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    w = Window.partitionBy("trip_id").orderBy(*order)
+    kept = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return kept.select(*FACT_COLUMNS)
 
 
+def clustered(fact: DataFrame) -> DataFrame:
+    """Fact rows range-partitioned and sorted by :data:`LAYOUT_KEYS` for a clustered write."""
+    return fact.repartitionByRange(*LAYOUT_KEYS).sortWithinPartitions(*LAYOUT_KEYS)
+
+
 def build_clustered_fact(staged: DataFrame) -> DataFrame:
-    """The trip fact, deduplicated and laid out by file month and pickup date in one shuffle."""
-    return clustered_dedupe(fact_columns(staged.where(F.col("is_valid"))))
+    """The trip fact, deduplicated, then laid out by file month and pickup date."""
+    return clustered(dedupe_fact_rows(fact_columns(staged.where(F.col("is_valid")))))
 
 
 def upsert_clustered_fact(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored fact rows, replaced by id with the fact of ``staged``, in one shuffle.
+    """Stored fact rows, replaced by id with the fact of ``staged``, laid out by date.
 
     Any valid staged copy of a trip beats its stored row; among staged copies
     the usual order decides. Since a trip's copies share its month, the
@@ -140,7 +120,7 @@ def upsert_clustered_fact(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """
     new = fact_columns(staged.where(F.col("is_valid"))).withColumn("_new", F.lit(1))
     old = stored.select(*FACT_COLUMNS).withColumn("_new", F.lit(0))
-    return clustered_dedupe(new.unionByName(old), priority="_new")
+    return clustered(dedupe_fact_rows(new.unionByName(old), priority="_new"))
 
 
 def fact_columns(kept: DataFrame) -> DataFrame:
@@ -161,5 +141,10 @@ def fact_columns(kept: DataFrame) -> DataFrame:
 
 
 def build_fact_trips(staged: DataFrame) -> DataFrame:
-    """The trip fact: valid staged trips, one per id, with derived columns."""
-    return fact_columns(dedupe_valid_trips(staged))
+    """The trip fact: valid staged trips, one per id, with derived columns.
+
+    Invalid rows are filtered out before they can compete; among rows sharing
+    an id the one with the smallest tip, then payment code, riders and tolls
+    (NULLs last) is kept.
+    """
+    return dedupe_fact_rows(fact_columns(staged.where(F.col("is_valid"))))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact, upsert_clustered_fact
+from tripmart.operators.star import build_clustered_fact, clustered, upsert_clustered_fact
 from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS
 from tripmart.sources.trips import conform_trips
 from tripmart.sources.weather import accepted_payloads, flatten_payloads
@@ -87,12 +87,15 @@ class Warehouse:
         """Replace exactly the ``source_month`` partitions present in ``df``.
 
         Rows are range-partitioned on the month, the ordering columns and a
-        row hash, so a month splits into several files that each cover a
-        narrow slice of the ordering; a hot value still spreads over files.
+        row number, so a month splits into several files that each cover a
+        narrow slice of the ordering, and even a value shared by a third of
+        all rows (exact copies included) spreads over many tasks. The row
+        number depends only on the input split and the row's place in it, so
+        a retried task computes the same one.
         """
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        laid_out = (df.repartitionByRange("source_month", *order, spread)
-                    .sortWithinPartitions("source_month", *order))
+        spread = df.withColumn("_spread", F.monotonically_increasing_id())
+        laid_out = (spread.repartitionByRange("source_month", *order, "_spread")
+                    .sortWithinPartitions("source_month", *order).drop("_spread"))
         self._replace_months(laid_out, table)
 
     def _replace_months(self, df: DataFrame, table: str) -> None:
@@ -225,10 +228,7 @@ class Warehouse:
 
     # ------------------------------------------------------------------ fact
     def _write_fact(self, fact_rows: DataFrame, table: str = "fact_trips") -> None:
-        spread = F.col("trip_id")
-        laid_out = (fact_rows.repartitionByRange("source_month", "pickup_date", spread)
-                    .sortWithinPartitions("source_month", "pickup_date", "trip_id"))
-        self._replace_months(laid_out, table)
+        self._replace_months(clustered(fact_rows), table)
 
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.path("fact_trips")).select(*FACT_COLUMNS)
@@ -236,8 +236,8 @@ class Warehouse:
     def build_fact(self) -> None:
         """Rebuild the fact in full from every raw month.
 
-        One range shuffle serves both the deduplication and the date-ordered
-        layout, so the rows go to storage as the window emits them.
+        Deduplication shuffles on the hashed id after a per-task group limit;
+        a range shuffle then lays the unique rows out by month and date.
         """
         self._replace_months(build_clustered_fact(stage_trips(self.raw_trips())), "fact_trips")
 
@@ -254,8 +254,7 @@ class Warehouse:
         batch is the fact built over raw months at or after the fact's latest
         month; fact rows whose id is in the batch are replaced and the batch
         is added. A valid trip lies in exactly one month (its pickup month),
-        so only months at or after that month are read back and rewritten,
-        and one range shuffle deduplicates, replaces and lays them out.
+        so only months at or after that month are read back and rewritten.
         """
         high = None if full_refresh else self.fact_high_month()
         if high is None:
