@@ -97,3 +97,22 @@ def test_one_day_touches_a_small_share_of_stored_rows(spark, sf001):
     fact_share = _row_group_share(wh.path("fact_trips"), "pickup_date",
                                   dt.date(2024, 1, 15), dt.date(2024, 1, 16))
     assert raw_share < 0.2 and fact_share < 0.2, (raw_share, fact_share)
+
+
+def test_copies_are_cut_to_one_per_task_before_the_dedup_shuffle(spark, sf001):
+    from tripmart.operators.staging import stage_trips
+    from tripmart.operators.star import build_clustered_fact, build_fact_trips
+
+    staged = stage_trips(q.Layers(spark, sf001).raw_trips)
+    for df in (build_fact_trips(staged), build_clustered_fact(staged)):
+        text = plan(df)
+        limits = text.count("WindowGroupLimit")
+        assert limits >= 2, text
+        before_exchange = text.split("Exchange hashpartitioning(trip_id")[1]
+        assert "WindowGroupLimit" in before_exchange
+
+
+def test_duplicate_audit_aggregates_before_each_shuffle(spark, sf001):
+    text = plan(q.duplicate_trip_audit(spark, sf001))
+    assert "RoundRobinPartitioning" in text or "hashpartitioning(trip_id" in text
+    assert text.count("partial_count") + text.count("partial_sum") >= 2
