@@ -199,21 +199,19 @@ def hourly_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     return M.hourly_trips_with_weather(L.fact, L.weather)
 
 
-def refresh_daily_zone_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a new version of the daily zone rollup, check its key, switch readers to it."""
-    wh = fresh_warehouse(spark, "refresh_daily_zone_kpis")
-    wh.refresh_rollup(M.daily_zone_kpis(Layers(spark, folder).fact), "daily_zone_kpis",
-                      ["pickup_date", "pickup_zone_id"])
-    return wh.read_rollup("daily_zone_kpis")
-
-
 def _stored_rollup(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Refresh the daily zone rollup in a fresh warehouse and read its current version."""
     wh = fresh_warehouse(spark, label)
-    wh.refresh_rollup(M.daily_zone_kpis(Layers(spark, folder).fact), "daily_zone_kpis",
+    wh.refresh_rollup(M.daily_zone_kpis(open_layers(spark, folder).fact), "daily_zone_kpis",
                       ["pickup_date", "pickup_zone_id"])
     return wh.read_rollup("daily_zone_kpis")
 
 
+def refresh_daily_zone_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a new version of the daily zone rollup, check its key, switch readers to it."""
+    return _stored_rollup(spark, folder, "refresh_daily_zone_kpis")
+
+
 def daily_kpi_lookup(spark: SparkSession, folder: str, day: str = "2024-01-15") -> DataFrame:
     """All stored daily zone figures for one day."""
     return A.daily_kpi_lookup(_stored_rollup(spark, folder, "daily_kpi_lookup"), day)

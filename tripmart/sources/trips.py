@@ -43,10 +43,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     rows are dealt round-robin over all cores; a large input, already split
     into many tasks, is returned untouched and costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _integer(col: Column, dtype) -> Column:
