@@ -237,3 +237,13 @@ def test_monthly_run_loads_one_month_and_reports_all_checks(spark, sf001):
         run_month_job(wh, layers, "2024-13", "all")
     with pytest.raises(ValueError):
         run_month_job(wh, layers, "2024-01", "Trips")
+
+
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_one_pass_backfill_equals_delivery_by_delivery_upserts(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    wh = new_wh(spark)
+    wh.backfill(q.all_trip_deliveries(q.Layers(spark, folder)))
+    sequential = q.incremental_fact_upsert(spark, folder)
+    assert wh.fact().exceptAll(sequential).count() == 0 and sequential.exceptAll(wh.fact()).count() == 0
+    assert _raw_sorted(wh.raw_trips()) == _raw_sorted(q.reload_trip_months(spark, folder))

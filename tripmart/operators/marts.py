@@ -13,9 +13,10 @@ from pyspark.sql.types import DecimalType
 from tripmart.functions import round_half_up
 from tripmart.operators.joins import bounded_broadcast
 
-# Upper bounds on dimension sizes below which a dimension is broadcast.
-MAX_BROADCAST_ZONES = 1_000_000
-MAX_BROADCAST_HOURS = 2_000_000
+# Row bounds below which a dimension is broadcast: a zone table has a few
+# hundred rows, and 500,000 weather hours cover more than fifty years.
+MAX_BROADCAST_ZONES = 100_000
+MAX_BROADCAST_HOURS = 500_000
 
 # Exact money sums: twelve decimals more than any fare needs, 26 integer digits.
 _MONEY = DecimalType(38, 12)

@@ -123,8 +123,8 @@ def upsert_clustered_fact(staged: DataFrame, stored: DataFrame) -> DataFrame:
     return clustered(dedupe_fact_rows(new.unionByName(old), priority="_new"))
 
 
-def fact_columns(kept: DataFrame) -> DataFrame:
-    """Time keys, tip share and speed of deduplicated trips, in fact column order."""
+def fact_columns(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Time keys, tip share and speed of trips, in fact column order (plus ``carry``)."""
     c = F.col
     tip_pct = F.when((c("payment_type_id") == CARD_PAYMENT) & (c("fare_amount") > 0),
                      round_half_up(F.try_divide(c("tip_amount"), c("fare_amount")), 4))
@@ -136,8 +136,8 @@ def fact_columns(kept: DataFrame) -> DataFrame:
         F.to_date("pickup_datetime").alias("pickup_date"),
         "pickup_zone_id", "dropoff_zone_id", "payment_type_id", "passenger_count",
         "trip_distance", "trip_minutes", "fare_amount", "tip_amount", "tolls_amount",
-        "total_amount", tip_pct.alias("tip_pct"), speed.alias("avg_speed_mph"), "source_month",
-    ).select(*FACT_COLUMNS)
+        "total_amount", tip_pct.alias("tip_pct"), speed.alias("avg_speed_mph"), "source_month", *carry,
+    ).select(*FACT_COLUMNS, *carry)
 
 
 def build_fact_trips(staged: DataFrame) -> DataFrame:

@@ -264,6 +264,17 @@ class Warehouse:
         stored = self.fact().where(F.col("source_month") >= high)
         self._replace_months(upsert_clustered_fact(staged, stored), "fact_trips")
 
+    def backfill(self, landed: DataFrame) -> None:
+        """Apply a series of landed deliveries to the raw table and the fact in one pass each.
+
+        Ends in the same state as applying them one by one with
+        :meth:`apply_trip_deliveries` and :meth:`upsert_fact` after each, for
+        a warehouse whose fact starts empty; see :mod:`tripmart.plans.replay`.
+        """
+        from tripmart.plans.replay import replay_fact
+        self.apply_trip_deliveries(landed)
+        self._replace_months(replay_fact(landed), "fact_trips")
+
     # -------------------------------------------------------- stored rollup
     def refresh_rollup(self, rollup: DataFrame, table: str, key: list[str]) -> str:
         """Write a new version of a stored rollup and switch readers to it.
