@@ -24,7 +24,7 @@ def new_wh(spark) -> Warehouse:
 
 def _raw_sorted(df):
     cols = [c for c in df.columns if c != "loaded_at"]
-    return sorted(tuple(r) for r in df.select(*cols).fillna(-1).fillna("~").collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_reload_keeps_latest_delivery_per_month(spark, sf001):
