@@ -19,6 +19,8 @@ def _layers() -> str:
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one query."""
     body = (_HERE / f"{name}.sql").read_text().strip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return "WITH RECURSIVE " + _layers() + ",\n" + body[14:]
     head = "WITH " + _layers()
     if body[:4].upper() == "WITH":
         return head + ",\n" + body[4:]
