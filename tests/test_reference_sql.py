@@ -84,7 +84,7 @@ QUERIES = {
 
 # Stream jobs need a landing folder of delivery files; their comparison with
 # the reference SQL runs with the stream tests.
-STREAMED = {"stream_hourly_zone_counts"}
+STREAMED = {"stream_hourly_zone_counts", "stream_trip_landings"}
 
 ORDERED = {"weather_ranking", "revenue_trend", "rejections_by_month"}
 SQL = all_reference_sql()

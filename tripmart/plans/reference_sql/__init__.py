@@ -27,6 +27,13 @@ def reference_sql(name: str) -> str:
     return head + "\n" + body
 
 
+# Queries whose result equals another query's: the stream of deliveries ends
+# in the same fact as applying the deliveries one by one.
+SAME_RESULT = {"stream_trip_landings": "incremental_fact_upsert"}
+
+
 def all_reference_sql() -> dict[str, str]:
     """Every query that has reference SQL, by name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(_HERE.glob("*.sql")) if p.stem != "layers"}
+    sql = {p.stem: reference_sql(p.stem) for p in sorted(_HERE.glob("*.sql")) if p.stem != "layers"}
+    sql.update({name: sql[same] for name, same in SAME_RESULT.items()})
+    return sql
