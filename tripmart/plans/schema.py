@@ -9,8 +9,10 @@ column changes type.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +28,9 @@ def save_schema(wh: Warehouse, table: str, schema: StructType) -> None:
 def current_schema(wh: Warehouse, table: str) -> StructType | None:
     try:
         row = wh.spark.read.json(f"{wh.path(table)}/_schema").first()
-    except Exception:
+    except AnalysisException:
         return None
-    return StructType.fromJson(__import__("json").loads(row["schema"])) if row else None
+    return StructType.fromJson(json.loads(row["schema"])) if row else None
 
 
 def read_with_schema(wh: Warehouse, table: str) -> DataFrame:

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart.operators.joins import bounded_broadcast
@@ -62,7 +63,7 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     # ------------------------------------------------------------------ log

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -39,10 +40,11 @@ def merge_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
             return
         try:
             current = spark.read.parquet(table).where(F.col("month").isin(months))
+        except AnalysisException:
+            merged = updates
+        else:
             kept = current.join(updates.select(*KEYS), KEYS, "left_anti")
             merged = kept.unionByName(updates.select(*kept.columns))
-        except Exception:
-            merged = updates
         # The merge reads the partitions it is about to replace: cut its lineage
         # into the shared checkpoint folder first, so a retried task never
         # re-reads a half-replaced partition.
