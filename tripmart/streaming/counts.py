@@ -1,83 +1,71 @@
-"""Running valid-trip counts per pickup hour and zone from a stream of landed rows."""
+"""Running valid-trip counts per pickup hour and zone from a stream of landed rows.
+
+The stream's state is one entry per trip seen (its id with its pickup hour and
+zone) holding the micro-batch time it was first and last seen. The state is a
+streaming aggregation, so Spark aggregates each micro-batch partially before
+the state shuffle: however many copies of a trip arrive, each task sends one
+row for it. A trip first seen in a micro-batch adds one to its hour and zone;
+those increments are stored per micro-batch, so a replayed batch overwrites its
+own increments instead of adding them twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripmart.functions import hour_start, month_text
+from tripmart.functions import hour_start
 from tripmart.operators.staging import stage_trips
-from tripmart.session import shared_dir
 from tripmart.sources.trips import conform_trips
 
 KEYS = ["pickup_hour", "pickup_zone_id"]
 
-
-def hourly_zone_count_stream(landed: DataFrame) -> DataFrame:
-    """Counts of distinct valid trips per pickup hour and zone, as a streaming aggregation.
-
-    A trip id is counted once however often it arrives: the deduplication
-    state keeps every id seen. Hour and zone are part of what the id hashes,
-    so any valid copy of a trip falls in the same group.
-    """
-    valid = (stage_trips(conform_trips(landed)).where(F.col("is_valid"))
-             .select("trip_id", hour_start("pickup_datetime").alias("pickup_hour"), "pickup_zone_id"))
-    return valid.dropDuplicates(["trip_id"]).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("trips"))
+# State store for the seen-trip state, which grows with the number of trips:
+# RocksDB keeps it on local disk instead of the executor heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def merge_counts(spark: SparkSession, updates: DataFrame, table: str) -> None:
-    """Write updated group totals into the month-partitioned result table.
+def seen_trips_stream(landed: DataFrame) -> DataFrame:
+    """Per valid trip: its hour and zone and the micro-batch times it was first and last seen.
 
-    Only months with an updated group are read back and rewritten (dynamic
-    partition overwrite); replaying a batch writes the same totals again.
+    Hour and zone are part of what the trip id hashes, so every valid copy of
+    a trip falls in the same group; ``current_timestamp()`` is the micro-batch
+    time, recorded in the checkpoint and reused if the batch is replayed.
     """
-    updates = updates.withColumn("month", month_text("pickup_hour")).persist()
-    try:
-        months = [r["month"] for r in updates.select("month").distinct().collect()]
-        if not months:
-            return
-        try:
-            current = spark.read.parquet(table).where(F.col("month").isin(months))
-        except AnalysisException:
-            merged = updates
-        else:
-            kept = current.join(updates.select(*KEYS), KEYS, "left_anti")
-            merged = kept.unionByName(updates.select(*kept.columns))
-        # The merge reads the partitions it is about to replace: cut its lineage
-        # into the shared checkpoint folder first, so a retried task never
-        # re-reads a half-replaced partition.
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(table))
-    finally:
-        updates.unpersist()
+    valid = (stage_trips(conform_trips(landed)).where(F.col("is_valid"))
+             .select("trip_id", hour_start("pickup_datetime").alias("pickup_hour"), "pickup_zone_id",
+                     F.current_timestamp().alias("_seen_at")))
+    return (valid.groupBy("trip_id", *KEYS)
+            .agg(F.min("_seen_at").alias("first_seen"), F.max("_seen_at").alias("last_seen")))
 
 
-# State store for the seen-id state, which grows with the number of trips:
-# RocksDB keeps it on local disk instead of the executor heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+def write_increments(updated: DataFrame, batch_id: int, table: str) -> None:
+    """Store this micro-batch's count increments: trips first seen now, per hour and zone."""
+    new = updated.where(F.col("first_seen") == F.col("last_seen"))
+    increments = (new.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("trips"))
+                  .withColumn("batch_id", F.lit(batch_id)))
+    (increments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table))
 
 
 def start_hourly_zone_counts(spark: SparkSession, landing: str, landing_schema: StructType, table: str,
                              checkpoint: str, files_per_batch: int | None = None,
                              available_now: bool = True,
                              state_store_provider: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
-    """Maintain ``table`` (pickup_hour, pickup_zone_id, trips; partitioned by month) from a stream.
+    """Maintain the per-batch increments in ``table`` from a stream of landed trip files.
 
     The query is started with ``state_store_provider`` (the session's own
     setting is restored afterwards); a restart keeps the provider recorded in
-    its checkpoint.
+    its checkpoint. Read the running counts with :func:`read_counts`.
     """
     reader = spark.readStream.schema(landing_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    counts = hourly_zone_count_stream(reader.parquet(landing))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, _: merge_counts(spark, df, table))
+    seen = seen_trips_stream(reader.parquet(landing))
+    writer = (seen.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: write_increments(df, batch_id, table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     previous = spark.conf.get(_PROVIDER_CONF, None)
@@ -94,4 +82,6 @@ def start_hourly_zone_counts(spark: SparkSession, landing: str, landing_schema:
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*KEYS, "trips")
+    """Running trips per pickup hour and zone: the sum of all stored increments."""
+    return (spark.read.parquet(table).groupBy(*KEYS)
+            .agg(F.sum("trips").cast("long").alias("trips")))
