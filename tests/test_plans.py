@@ -58,11 +58,10 @@ def test_no_python_evaluation_in_plans(spark, sf001, name):
 
 
 def test_every_query_function_takes_spark_and_folder():
+    helpers = {"fresh_warehouse", "loaded_warehouse", "fact_warehouse", "all_trip_deliveries", "open_layers"}
     for name, fn in inspect.getmembers(q, inspect.isfunction):
-        if fn.__module__ == q.__name__ and not name.startswith("_"):
-            params = list(inspect.signature(fn).parameters)
-            assert params[:2] in (["spark", "folder"], ["spark", "label"], ["layers"]) or name in (
-                "all_trip_deliveries",), name
+        if fn.__module__ == q.__name__ and not name.startswith("_") and name not in helpers:
+            assert list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"], name
 
 
 def _row_group_share(folder: str, column: str, lo, hi) -> float:
