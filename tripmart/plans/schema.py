@@ -67,6 +67,6 @@ def sync_fact_columns(wh: Warehouse, model: Callable[[DataFrame], DataFrame],
     kept = (old.join(batch.select("trip_id"), "trip_id", "left_anti")
             .join(F.broadcast(batch.select("source_month").distinct()), "source_month", "left_semi"))
     merged = batch.unionByName(kept, allowMissingColumns=True).select(*batch.columns)
-    wh._write_fact(merged, table)
+    wh._write_fact(wh.materialized(merged), table)
     save_schema(wh, table, batch.schema)
     return read_with_schema(wh, table)

@@ -30,6 +30,7 @@ from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.star import build_clustered_fact, clustered, upsert_clustered_fact
 from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS
+from tripmart.session import shared_dir
 from tripmart.sources.trips import conform_trips
 from tripmart.sources.weather import accepted_payloads, flatten_payloads
 from tripmart.sources.zones import ZoneLoadRefused, conform_zones, zone_gate_failures
@@ -104,6 +105,17 @@ class Warehouse:
          .option("maxRecordsPerFile", self.rows_per_file)
          .partitionBy("source_month").parquet(self.path(table)))
 
+    def materialized(self, df: DataFrame) -> DataFrame:
+        """``df`` written to the shared checkpoint folder, lineage cut.
+
+        Used before overwriting partitions that ``df`` was computed from: the
+        new rows are safely stored before any old file is replaced, so a lost
+        executor or a retried task never re-reads a partition mid-swap. The
+        range layout and sort order survive the checkpoint.
+        """
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def raw_trips(self) -> DataFrame:
         """The raw trip table in its column order."""
         return self.spark.read.parquet(self.path("raw_trips")).select(*RAW_TRIP_COLUMNS)
@@ -263,7 +275,7 @@ class Warehouse:
             return
         staged = stage_trips(self.raw_trips().where(F.col("source_month") >= high))
         stored = self.fact().where(F.col("source_month") >= high)
-        self._replace_months(upsert_clustered_fact(staged, stored), "fact_trips")
+        self._replace_months(self.materialized(upsert_clustered_fact(staged, stored)), "fact_trips")
 
     def backfill(self, landed: DataFrame) -> None:
         """Apply a series of landed deliveries to the raw table and the fact in one pass each.
