@@ -38,13 +38,27 @@ def test_reload_keeps_latest_delivery_per_month(spark, sf001):
     assert expected.drop("loaded_at").exceptAll(raw.drop("loaded_at")).count() == 0
 
 
-def test_applying_a_delivery_again_changes_nothing(spark):
+def test_applying_a_delivery_again_changes_nothing_but_the_log(spark):
     wh = new_wh(spark)
     jan = landed_df(spark, [trip(), trip(tip_amount=3.0)])
     assert wh.apply_trip_deliveries(jan) == 1
     before = _raw_sorted(wh.raw_trips())
-    assert wh.apply_trip_deliveries(jan) == 0
+    assert wh.apply_trip_deliveries(jan) == 1
     assert _raw_sorted(wh.raw_trips()) == before
+    assert wh.read_log().where(F.col("dataset") == "yellow_trips").count() == 2
+    assert wh.apply_trip_deliveries(jan, resume=True) == 0
+    assert wh.read_log().where(F.col("dataset") == "yellow_trips").count() == 2
+
+
+def test_weather_payload_loaded_again_is_logged_again(spark, sf0001):
+    wh = new_wh(spark)
+    payloads = q.Layers(spark, sf0001).landed("weather_payloads")
+    first = wh.apply_weather_payloads(payloads)
+    rows = wh.raw_weather().count()
+    assert wh.apply_weather_payloads(payloads) == first
+    assert wh.raw_weather().count() == rows
+    assert wh.apply_weather_payloads(payloads, resume=True) == 0
+    assert wh.read_log().where(F.col("dataset") == "weather_hourly").count() == 2 * first
 
 
 def test_reload_shrinks_month_and_leaves_others(spark):

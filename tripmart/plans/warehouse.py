@@ -120,43 +120,52 @@ class Warehouse:
         """The raw trip table in its column order."""
         return self.spark.read.parquet(self.path("raw_trips")).select(*RAW_TRIP_COLUMNS)
 
-    def delivery_plan(self, landed: DataFrame) -> tuple[list, list]:
-        """Pending deliveries and, per month, the delivery to write.
-
-        Returns ``(pending, to_write)`` as lists of rows (one per landed
-        delivery, so one per landed file at most). A month is written only if
-        its latest delivery is not logged yet; a later delivery already done is
-        never overwritten by an earlier one. One aggregation over two columns
-        of the landed rows, plus a read of the small log.
+    def delivery_plan(self, landed: DataFrame, resume: bool = False) -> tuple[list, list]:
+        """Deliveries to log and, per month, the delivery to write.
+
+        Returns ``(to_log, to_write)`` as lists of rows (one per landed
+        delivery, so one per landed file at most). Every landed delivery is
+        logged again, as a load run again is, unless ``resume`` is set, when
+        deliveries already logged are skipped. A month is written only if its
+        latest delivery, among the landed ones and those already logged, is
+        one being applied now: a later delivery already loaded is never
+        overwritten by an earlier one. One aggregation over two columns of the
+        landed rows, plus a read of the small log.
         """
         deliveries = (landed.groupBy("source_month", "landed_at")
-                      .agg(F.count(F.lit(1)).alias("rows_loaded")))
+                      .agg(F.count(F.lit(1)).alias("rows_loaded"), F.lit(True).alias("landed")))
         done = (self.read_log().where(F.col("dataset") == TRIPS)
                 .select("source_month", F.col("delivered_at").alias("landed_at"), F.lit(True).alias("done"))
                 .distinct())
         # Landing times travel as epoch microseconds: a Python datetime would
         # pass through the driver's local zone and could shift in a repeated hour.
-        rows = (deliveries.join(done, ["source_month", "landed_at"], "left")
-                .select("source_month", F.unix_micros("landed_at").alias("landed_at"), "rows_loaded", "done")
+        rows = (deliveries.join(done, ["source_month", "landed_at"], "full")
+                .select("source_month", F.unix_micros("landed_at").alias("landed_at"), "rows_loaded",
+                        F.coalesce("landed", F.lit(False)).alias("landed"),
+                        F.coalesce("done", F.lit(False)).alias("done"))
                 .collect())
+        applying = [r for r in rows if r["landed"] and not (resume and r["done"])]
         latest = {}
         for r in rows:
             if r["source_month"] not in latest or r["landed_at"] > latest[r["source_month"]]["landed_at"]:
                 latest[r["source_month"]] = r
-        pending = sorted((r for r in rows if not r["done"]), key=lambda r: (r["landed_at"], r["source_month"]))
-        to_write = [r for r in latest.values() if not r["done"]]
-        return pending, to_write
+        keys = {(r["source_month"], r["landed_at"]) for r in applying}
+        to_write = [r for r in latest.values() if (r["source_month"], r["landed_at"]) in keys]
+        to_log = sorted(applying, key=lambda r: (r["landed_at"], r["source_month"]))
+        return to_log, to_write
 
-    def apply_trip_deliveries(self, landed: DataFrame) -> int:
+    def apply_trip_deliveries(self, landed: DataFrame, resume: bool = False) -> int:
         """Apply landed trip deliveries so each month holds exactly its latest delivery.
 
         ``landed`` has the landed columns including ``source_month`` and
         ``landed_at``. Only the latest delivery of each month is written (one
         pass over the input, every touched month replaced whole); every
-        pending delivery then gets its log row, in landing order. Returns the
-        number of deliveries logged.
+        applied delivery then gets its log row, in landing order, after the
+        data write. With ``resume`` (a restart after a stop) deliveries
+        already logged are skipped, so nothing is loaded or logged twice.
+        Returns the number of deliveries logged.
         """
-        pending, to_write = self.delivery_plan(landed)
+        pending, to_write = self.delivery_plan(landed, resume)
         if not pending:
             return 0
         if to_write:
@@ -208,21 +217,25 @@ class Warehouse:
         return self.spark.read.parquet(self.path("raw_zones"))
 
     # --------------------------------------------------------------- weather
-    def apply_weather_payloads(self, payloads: DataFrame) -> int:
+    def apply_weather_payloads(self, payloads: DataFrame, resume: bool = False) -> int:
         """Load accepted weather payloads, each replacing its month; refused ones load nothing.
 
         Payloads are applied in fetch order; the month ends up holding its
-        latest accepted payload. One log row per accepted payload.
+        latest accepted payload, never an older one over a newer one already
+        loaded. One log row per accepted payload applied; with ``resume``
+        payloads already logged are skipped.
         """
         accepted = accepted_payloads(payloads)
         done = (self.read_log().where(F.col("dataset") == WEATHER)
-                .select(F.col("source_month").alias("month"), F.col("delivered_at").alias("fetched_at")))
-        pending = accepted.join(done, ["month", "fetched_at"], "left_anti").cache()
+                .select(F.col("source_month").alias("month"), F.col("delivered_at").alias("fetched_at"))
+                .distinct())
+        pending = (accepted.join(done, ["month", "fetched_at"], "left_anti") if resume else accepted).cache()
         if pending.limit(1).count() == 0:
             pending.unpersist()
             return 0
-        latest_all = accepted.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
-        to_write = latest_all.join(done, ["month", "fetched_at"], "left_anti")
+        known = accepted.select("month", "fetched_at").unionByName(done)
+        latest_all = known.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
+        to_write = latest_all.join(pending.select("month", "fetched_at"), ["month", "fetched_at"], "left_semi")
         write_rows = pending.join(bounded_broadcast(to_write, MAX_BROADCAST_DELIVERIES),
                                   ["month", "fetched_at"], "left_semi")
         flat = flatten_payloads(write_rows)

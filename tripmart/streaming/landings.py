@@ -18,7 +18,7 @@ def apply_delivery_batch(wh: Warehouse, batch: DataFrame) -> None:
     batch = batch.persist()
     try:
         for key in delivery_keys(batch):
-            wh.apply_trip_deliveries(one_delivery(batch, key))
+            wh.apply_trip_deliveries(one_delivery(batch, key), resume=True)
             wh.upsert_fact()
     finally:
         batch.unpersist()
