@@ -24,7 +24,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
@@ -85,7 +85,7 @@ class Warehouse:
         return self.read_log().select(*INGESTION_LOG_COLUMNS)
 
     # ------------------------------------------------------------ raw trips
-    def _write_months(self, df: DataFrame, table: str, order: list) -> None:
+    def _write_months(self, df: DataFrame, table: str, order: list) -> int:
         """Replace exactly the ``source_month`` partitions present in ``df``.
 
         Rows are range-partitioned on the month, the ordering columns and a
@@ -93,12 +93,15 @@ class Warehouse:
         narrow slice of the ordering, and even a value shared by a third of
         all rows (exact copies included) spreads over many tasks. The row
         number depends only on the input split and the row's place in it, so
-        a retried task computes the same one.
+        a retried task computes the same one. Returns the number of rows
+        written, observed during the write itself.
         """
         spread = df.withColumn("_spread", F.monotonically_increasing_id())
         laid_out = (spread.repartitionByRange("source_month", *order, "_spread")
                     .sortWithinPartitions("source_month", *order).drop("_spread"))
-        self._replace_months(laid_out, table)
+        observed = Observation(f"{table}_rows")
+        self._replace_months(laid_out.observe(observed, F.count(F.lit(1)).alias("rows")), table)
+        return int(observed.get["rows"])
 
     def _replace_months(self, df: DataFrame, table: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -174,7 +177,10 @@ class Warehouse:
                 .select("source_month", F.timestamp_micros("landed_us").alias("landed_at"))
             rows = landed.join(bounded_broadcast(keys, MAX_BROADCAST_DELIVERIES),
                                ["source_month", "landed_at"], "left_semi")
-            self._write_months(conform_trips(rows), "raw_trips", ["pickup_datetime"])
+            written = self._write_months(conform_trips(rows), "raw_trips", ["pickup_datetime"])
+            expected = sum(r["rows_loaded"] for r in to_write)
+            if written != expected:
+                raise RuntimeError(f"raw trip load wrote {written} rows, deliveries hold {expected}; nothing logged")
         entries = self.spark.createDataFrame(
             [(TRIPS, r["source_month"], r["rows_loaded"], r["landed_at"]) for r in pending],
             "dataset string, source_month string, rows_loaded bigint, delivered_us bigint") \
