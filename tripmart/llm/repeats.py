@@ -10,7 +10,7 @@ to the caller's ``resolve``, which decides on its windows.
 
 A key that very many texts share, such as one inside a standard paragraph, would
 gather all their runs in one task. Such keys are found in a sample of the texts and
-their windows are filed one by one under their own fingerprints. The sample
+their windows are filed by the least of their almost window-long grams instead. The sample
 only steers where work goes; results don't depend on it.
 """
 
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from tripmart.llm.arrays import BYTE_VALUE, U, Rolling, mix, ranges, sliding_min, text_chunks, words
@@ -28,8 +29,8 @@ from tripmart.llm.storage import stored, task_count
 
 RUN = np.dtype([("key", "i8"), ("body", "i4"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("copied", "u1")])
 RUN_COLUMNS = "key long, body int, doc long, start int, count int"
-#: At most so many keys are treated as frequent: one is if it holds over 1/FREQUENT_KEYS of the sampled runs.
-FREQUENT_KEYS = 5000
+#: A key is frequent if the sample holds it so often; at most so many, the most frequent first, are.
+FREQUENT, FREQUENT_KEYS = 32, 5000
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,9 @@ class Windows:
             nothing = np.zeros(0, np.int64)
             return key, key, nothing, nothing, nothing
         if len(frequent):
-            often = np.flatnonzero(np.isin(key, frequent))
-            key = key.copy()
-            key[often] = mix(rolling.of(often, often + self.length))
+            fine = self.length - max(1, self.length // 20)
+            finer = mix(key + sliding_min(rolling.grams(fine), self.length - fine + 1))
+            key = np.where(np.isin(key, frequent), finer, key)
         whole = row[:len(key)] == row[self.length - 1:]
         edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])]))
         count = np.diff(np.append(edge, len(key)))
@@ -100,7 +101,7 @@ def _recurring(docs: DataFrame, windows: Windows, frequent: np.ndarray, across:
     buckets = task_count(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(batches, TaskContext.get().partitionId()):
             runs = windows.batch_runs(batch, frequent)
             if not len(runs):
                 continue
@@ -151,7 +152,7 @@ def _frequent_keys(docs: DataFrame, windows: Windows, share: float) -> np.ndarra
 
     counts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < int(share * 10_000))
               .select("doc_id", "text").mapInArrow(keys, "key long").groupBy("key").count())
-    top = counts.where("count >= 8").orderBy(F.desc("count")).limit(FREQUENT_KEYS).toArrow()
+    top = counts.where(F.col("count") >= FREQUENT).orderBy(F.desc("count")).limit(FREQUENT_KEYS).toArrow()
     return np.sort(top["key"].to_numpy().view(U))
 
 
