@@ -111,21 +111,26 @@ def merge_pieces(vocabulary: Vocabulary, pieces: list[bytes], width: int) -> tup
     return token[:, :width][live], live.sum(axis=1)
 
 
-def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes], cells: int = 1 << 20) -> list[np.ndarray]:
-    """Token ids of each piece: its own rank if it has one, else by merges."""
-    found: list[np.ndarray] = [np.array([vocabulary.ranks.get(p, -1)]) for p in pieces]
-    rest = sorted((i for i, ids in enumerate(found) if ids[0] < 0), key=lambda i: len(pieces[i]))
-    at = 0
+def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes], cells: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids of all pieces in one array, and where each piece's begin and how many they are.
+
+    A piece with a rank of its own is that token; the others are merged.
+    """
+    own = np.fromiter((vocabulary.ranks.get(p, -1) for p in pieces), np.int64, len(pieces))
+    start, count, flat = np.arange(len(pieces)), np.ones(len(pieces), np.int64), [own]
+    long = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    rest = np.flatnonzero(own < 0)
+    rest = rest[np.argsort(long[rest], kind="stable")]
+    at, total = 0, len(own)
     while at < len(rest):
-        width = max(2, 1 << (len(pieces[rest[at]]) - 1).bit_length())
-        end = at + 1
-        while end < len(rest) and len(pieces[rest[end]]) <= width and (end - at) * width < cells:
-            end += 1
-        ids, count = merge_pieces(vocabulary, [pieces[i] for i in rest[at:end]], width)
-        for i, own in zip(rest[at:end], np.split(ids, np.cumsum(count)[:-1])):
-            found[i] = own
-        at = end
-    return found
+        width = max(2, 1 << (int(long[rest[at]]) - 1).bit_length())
+        end = min(int(np.searchsorted(long[rest], width, "right")), at + max(1, cells // width))
+        part = rest[at:end]
+        ids, many = merge_pieces(vocabulary, [pieces[i] for i in part.tolist()], width)
+        start[part], count[part] = total + np.cumsum(many) - many, many
+        flat.append(ids)
+        at, total = end, total + len(ids)
+    return np.concatenate(flat), start, count
 
 
 class _Numbered(dict):
@@ -140,11 +145,9 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str | None]) -> Iterator[np
     """Token ids of each text; every distinct piece of the texts is merged once."""
     split, numbers = regex.compile(PATTERN).findall, _Numbered()
     used = [np.fromiter(map(numbers.__getitem__, split(text or "")), np.int64) for text in texts]
-    ids = encode_pieces(vocabulary, [p.encode() for p in numbers])
-    size = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat, start = np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int64), np.cumsum(size) - size
+    ids, start, count = encode_pieces(vocabulary, [p.encode() for p in numbers])
     for own in used:
-        yield flat[ranges(start[own], size[own])]
+        yield ids[ranges(start[own], count[own])]
 
 
 def _by_size(column: pa.Array, limit: int = 1 << 23) -> Iterator[tuple[int, list[str | None]]]:

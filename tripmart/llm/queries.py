@@ -64,3 +64,24 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     from tripmart.llm.simhash_dedup import near_duplicate_groups
 
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by co-trained text and metadata classifiers."""
+    from tripmart.llm.quality_classifier import score_quality
+
+    return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier place holds."""
+    from tripmart.llm.line_dedup import remove_repeated_line_runs
+
+    return remove_repeated_line_runs(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of a document and a benchmark item that it contains."""
+    from tripmart.llm.decontamination import contained_items
+
+    return contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
