@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -24,7 +25,7 @@ class Settings:
     rounds: int = 2
     confident: float = 0.95
     reject_below: float = 0.5
-    word_features: int = 1 << 16
+    word_features: int = 1 << 15
 
 
 def _views(docs: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ class _View:
     def __init__(self, name: str, strength: float):
         self.name = name
         self.learner = LogisticRegression(featuresCol=name, labelCol="good", probabilityCol=f"{name}_p", rawPredictionCol=f"{name}_raw",
-                                          predictionCol=f"{name}_said", regParam=strength, maxIter=25)
+                                          predictionCol=f"{name}_said", regParam=strength, maxIter=20)
         self.model = self.scale = None
 
     def fit(self, rows: DataFrame) -> None:
@@ -69,10 +70,20 @@ class _View:
         return scored.drop(f"{self.name}_raw", f"{self.name}_p", f"{self.name}_said")
 
     def calibrate(self, held: DataFrame) -> None:
-        """Turn margins into log odds as observed on rows that no classifier was fitted on."""
-        rows = VectorAssembler(inputCols=[f"{self.name}_m"], outputCol="m").transform(self.margin(held))
-        fitted = LogisticRegression(featuresCol="m", labelCol="good", regParam=1e-4, maxIter=25).fit(rows)
-        self.scale = float(fitted.coefficients[0]), float(fitted.intercept)
+        """Turn margins into log odds as observed on rows that no classifier was fitted on.
+
+        Those are a quarter of the bounded sample, two numbers each, so the
+        two parameters are fitted here by Newton's method.
+        """
+        rows = np.array(self.margin(held).select(f"{self.name}_m", "good").collect(), float).reshape(-1, 2)
+        x, good = np.stack([rows[:, 0], np.ones(len(rows))]), rows[:, 1]
+        # Targets a little inside 0 and 1, and a weak pull to slope 1, keep separable data finite.
+        good, found = good * 0.998 + 0.001, np.array([1.0, 0.0])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-np.clip(found @ x, -30, 30)))
+            slope = x @ (good - p) - 0.1 * (found - [1.0, 0.0])
+            found = found + np.linalg.solve((x * (p * (1 - p))) @ x.T + 0.1 * np.eye(2), slope).clip(-2, 2)
+        self.scale = float(found[0]), float(found[1])
 
     def odds(self) -> Column:
         slope, offset = self.scale
