@@ -53,7 +53,6 @@ QUERIES = {
     "zero_mile_profile": q.zero_mile_profile,
     "monthly_profile": q.monthly_profile,
     "daytype_growth": q.daytype_growth,
-    "zone_growth": q.zone_growth,
     "headline_kpis": q.headline_kpis,
     "zone_pair_flows": q.zone_pair_flows,
     "zone_hour_speed": q.zone_hour_speed,
@@ -69,7 +68,6 @@ QUERIES = {
     "rainy_evenings": q.rainy_evenings,
     "weekday_evening_demand": q.weekday_evening_demand,
     "weather_ranking": q.weather_ranking,
-    "within_month_correlation": q.within_month_correlation,
     "weather_gap_hours": q.weather_gap_hours,
     "monthly_close_report": q.monthly_close_report,
     "duplicate_trip_audit": q.duplicate_trip_audit,

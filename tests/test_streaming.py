@@ -16,7 +16,9 @@ from tripmart.streaming.counts import read_counts
 
 def land(df, folder):
     for i, key in enumerate(delivery_keys(df)):
-        one_delivery(df, key).coalesce(1).write.parquet(f"{folder}/d{i:03d}")
+        one_delivery(df, key).repartition(3).write.parquet(f"{folder}/d{i:03d}")
+        notice = df.sparkSession.createDataFrame([(f"{folder}/d{i:03d}",)], "path string")
+        notice.coalesce(1).write.json(f"{folder}/../notices/d{i:03d}")
         time.sleep(0.05)
 
 
@@ -54,7 +56,7 @@ def test_trip_landings_equal_batch_upsert(spark, sf0001):
     wh = Warehouse(spark, f"{run}/wh", created_here=True)
 
     def start():
-        return start_trip_landings(spark, f"{run}/landing/*", landed.schema, wh, f"{run}/ckpt")
+        return start_trip_landings(spark, f"{run}/notices/*", landed.schema, wh, f"{run}/ckpt")
     stop_after_first(start())
     start().awaitTermination()
     expected = q.incremental_fact_upsert(spark, sf0001)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tripmart.sources.requests import DATASETS, month_bounds
+from tripmart.sources.requests import DATASETS, check_month
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     try:
-        month_bounds(args.month)
+        check_month(args.month)
     except ValueError as err:
         parser.error(str(err))
 

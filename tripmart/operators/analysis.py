@@ -235,8 +235,8 @@ def zone_pair_flows(fact: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame
     names = zones.select("zone_id", "zone_name")
     pu = names.select(F.col("zone_id").alias("_pu"), F.col("zone_name").alias("pickup_zone_name"))
     do = names.select(F.col("zone_id").alias("_do"), F.col("zone_name").alias("dropoff_zone_name"))
-    return (pairs.join(F.broadcast(pu), F.col("pickup_zone_id") == F.col("_pu"), "left")
-            .join(F.broadcast(do), F.col("dropoff_zone_id") == F.col("_do"), "left")
+    return (pairs.join(pu, F.col("pickup_zone_id") == F.col("_pu"), "left")
+            .join(do, F.col("dropoff_zone_id") == F.col("_do"), "left")
             .select("pickup_zone_id", "dropoff_zone_id", "pickup_zone_name", "dropoff_zone_name",
                     "trips", "avg_minutes", "avg_miles", "avg_fare"))
 

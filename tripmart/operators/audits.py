@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
 from tripmart.schemas import RAW_TRIP_COLUMNS, STAGED_TRIP_COLUMNS
 
-# Bound on the number of deliveries under which the delivery pairing is broadcast.
-MAX_BROADCAST_DELIVERIES = 1_000_000
-
 
 def duplicate_trip_audit(raw: DataFrame) -> DataFrame:
     """Per file month: rows repeating a trip id or a whole row, before and after validity.
@@ -43,7 +39,7 @@ def duplicate_trip_audit(raw: DataFrame) -> DataFrame:
 
 
 def reload_diff(landed: DataFrame, conform) -> DataFrame:
-    """For each re-delivery, what changed against the latest earlier delivery of its month.
+    """For each re-delivery, what changed against the latest earlier delivery of its month, if any.
 
     ``landed`` holds all delivered rows with ``landed_at`` and a boolean
     ``is_reload``; ``conform`` turns landed rows into raw rows keeping
@@ -55,9 +51,9 @@ def reload_diff(landed: DataFrame, conform) -> DataFrame:
                   .agg(F.max(F.col("is_reload").cast("int")).alias("_reload")))
     w = Window.partitionBy("source_month").orderBy("landed_at")
     pairs = (deliveries.withColumn("_previous", F.lag("landed_at").over(w))
-             .where((F.col("_reload") == 1) & F.col("_previous").isNotNull())
+             .where(F.col("_reload") == 1)
              .select("source_month", "landed_at", "_previous"))
-    pairs_b = bounded_broadcast(pairs, MAX_BROADCAST_DELIVERIES)
+    pairs_b = pairs
     staged = (stage_trips(conform(landed), carry=["landed_at"])
               .select(*STAGED_TRIP_COLUMNS, F.col("_raw_landed_at").alias("landed_at")))
     new_side = staged.join(pairs_b.select("source_month", "landed_at"), ["source_month", "landed_at"], "inner") \

@@ -11,12 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DecimalType
 
 from tripmart.functions import round_half_up
-from tripmart.operators.joins import bounded_broadcast
 
-# Row bounds below which a dimension is broadcast: a zone table has a few
-# hundred rows, and 500,000 weather hours cover more than fifty years.
-MAX_BROADCAST_ZONES = 100_000
-MAX_BROADCAST_HOURS = 500_000
 
 # Exact money sums: twelve decimals more than any fare needs, 26 integer digits.
 _MONEY = DecimalType(38, 12)
@@ -24,7 +19,7 @@ _MONEY = DecimalType(38, 12)
 
 def join_zones(df: DataFrame, zones: DataFrame, on_col: str, how: str = "inner") -> DataFrame:
     """Join rows to the zone dimension on ``on_col = zone_id``."""
-    return df.join(bounded_broadcast(zones, MAX_BROADCAST_ZONES),
+    return df.join(zones,
                    F.col(on_col) == F.col("zone_id"), how)
 
 
@@ -36,7 +31,7 @@ def join_dates(df: DataFrame, dates: DataFrame, on_col: str = "pickup_date") ->
 
 def join_weather(df: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Join hourly rows to the weather dimension on ``pickup_hour = weather_hour``."""
-    return df.join(bounded_broadcast(weather, MAX_BROADCAST_HOURS),
+    return df.join(weather,
                    F.col("pickup_hour") == F.col("weather_hour"), how)
 
 

@@ -12,11 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from tripmart.functions import date_text
-from tripmart.operators.joins import bounded_broadcast
 
 ACCEPTED_PAYMENT_CODES = [0, 1, 2, 3, 4, 5, 6]
 MAX_TIP_SHARE = 2.0
-MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _text(col: str, dtype: str):
@@ -56,7 +54,7 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str)
     values = (child.where(F.col(column).isNotNull()).groupBy(column)
               .agg(F.count(F.lit(1)).alias("rows")))
     keys = parent.select(F.col(key).alias("_key")).distinct()
-    missing = values.join(bounded_broadcast(keys, MAX_BROADCAST_KEYS), F.col(column) == F.col("_key"),
+    missing = values.join(keys, F.col(column) == F.col("_key"),
                           "left_anti")
     return missing.select(F.lit(column).alias("column_name"), _text(column, dtype).alias("value"), "rows")
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripmart.operators.marts import daily_zone_kpis
 from tripmart.operators.staging import stage_trips, stage_weather_hours, stage_zones
 from tripmart.operators.star import build_fact_trips, dim_date, dim_payment, dim_weather, dim_zone
-from tripmart.sources.trips import conform_trips, read_landed, spread_small_input
+from tripmart.sources.trips import conform_trips, read_landed
 from tripmart.sources.weather import flatten_payloads, latest_accepted_payloads
-from tripmart.sources.zones import conform_zones
+from tripmart.sources.zones import conform_zones, loadable_zones
 
 
 class Layers:
@@ -31,7 +32,7 @@ class Layers:
     @cached_property
     def raw_trips(self) -> DataFrame:
         """Raw trips of the first deliveries, converted as on load."""
-        return conform_trips(spread_small_input(self.landed("trip_records")))
+        return conform_trips(self.landed("trip_records"))
 
     @cached_property
     def staged_trips(self) -> DataFrame:
@@ -41,9 +42,20 @@ class Layers:
     def fact(self) -> DataFrame:
         return build_fact_trips(self.staged_trips)
 
+    def fact_on(self, day: str) -> DataFrame:
+        """The fact of one pickup day; a trip's id holds its pickup time, so copies share the day."""
+        start = F.lit(day).cast("date")
+        return build_fact_trips(self.staged_trips.where(
+            (F.col("pickup_datetime") >= start.cast("timestamp_ntz")) & (F.col("pickup_datetime") < F.date_add(start, 1).cast("timestamp_ntz"))))
+
+    def daily_kpis(self) -> DataFrame:
+        """Daily figures per zone."""
+        return daily_zone_kpis(self.fact)
+
     @cached_property
     def raw_zones(self) -> DataFrame:
-        return conform_zones(self.landed("zone_lookup"))
+        """The zone file, or no rows if the load would refuse it."""
+        return loadable_zones(conform_zones(self.landed("zone_lookup")))
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -91,6 +103,15 @@ class StoredLayers(Layers):
     def fact(self) -> DataFrame:
         return self.warehouse.fact()
 
+    def fact_on(self, day: str) -> DataFrame:
+        return self.fact.where(F.col("pickup_date") == F.lit(day).cast("date"))
+
+    def daily_kpis(self) -> DataFrame:
+        """The stored rollup, or the same figures from the stored fact if none was committed."""
+        if self.warehouse.exists("daily_zone_kpis/*"):
+            return self.warehouse.read_rollup("daily_zone_kpis")
+        return super().daily_kpis()
+
     @cached_property
     def raw_zones(self) -> DataFrame:
         return self.warehouse.raw_zones()

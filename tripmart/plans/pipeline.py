@@ -10,7 +10,7 @@ from tripmart.operators.staging import stage_trips, stage_weather_hours, stage_z
 from tripmart.operators.star import dim_date, dim_payment, dim_weather, dim_zone
 from tripmart.plans.layers import Layers
 from tripmart.plans.warehouse import Warehouse
-from tripmart.sources.requests import DATASETS, month_bounds, resolve_run_requests
+from tripmart.sources.requests import DATASETS, check_month, resolve_run_requests
 from tripmart.schemas import RAW_ZONES
 from tripmart.sources.zones import ZoneLoadRefused
 
@@ -21,7 +21,7 @@ def run_month_job(wh: Warehouse, layers: Layers, month: str, dataset: str = "all
     Returns the 27-row check report. A refused zone file keeps the previous
     zone table (empty on a first run); rejected weather payloads load nothing.
     """
-    month_bounds(month)
+    check_month(month)
     if dataset not in DATASETS:
         raise ValueError(f"unknown dataset: {dataset!r}")
     spark = wh.spark

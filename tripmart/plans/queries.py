@@ -21,7 +21,7 @@ from tripmart.operators import model as R
 from tripmart.operators import quality as Q
 from tripmart.operators import weather_analysis as W
 from tripmart.operators.staging import stage_trips
-from tripmart.plans.layers import Layers, open_layers
+from tripmart.plans.layers import Layers, StoredLayers, open_layers
 from tripmart.plans.warehouse import Warehouse, delivery_keys, one_delivery
 from tripmart.schemas import RAW_ZONES
 from tripmart.session import new_run_dir
@@ -212,20 +212,25 @@ def refresh_daily_zone_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_rollup(spark, folder, "refresh_daily_zone_kpis")
 
 
+def _daily_kpis_on(spark: SparkSession, folder: str, day: str) -> DataFrame:
+    L = open_layers(spark, folder)
+    return L.daily_kpis() if isinstance(L, StoredLayers) else M.daily_zone_kpis(L.fact_on(day))
+
+
 def daily_kpi_lookup(spark: SparkSession, folder: str, day: str = "2024-01-15") -> DataFrame:
     """All stored daily zone figures for one day."""
-    return A.daily_kpi_lookup(_stored_rollup(spark, folder, "daily_kpi_lookup"), day)
+    return A.daily_kpi_lookup(_daily_kpis_on(spark, folder, day), day)
 
 
 def top_zones_per_borough_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and borough, the three busiest zones, ties kept."""
-    rollup = _stored_rollup(spark, folder, "top_zones_per_borough_day")
-    return A.top_zones_per_borough_day(rollup, Layers(spark, folder).zones)
+    L = open_layers(spark, folder)
+    return A.top_zones_per_borough_day(L.daily_kpis(), L.zones)
 
 
 def trips_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trip totals with a trailing seven-row mean."""
-    return A.trips_moving_average(_stored_rollup(spark, folder, "trips_moving_average"))
+    return A.trips_moving_average(open_layers(spark, folder).daily_kpis())
 
 
 # ---------------------------------------------------------------- checks
@@ -331,8 +336,8 @@ def top_zone_labels(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
 
 
 def day_top_zones(spark: SparkSession, folder: str, day: str = "2024-01-15", k: int = 10) -> DataFrame:
-    """Busiest raw pickup ids on one day, read from the time-ordered raw table."""
-    return A.day_top_zones(loaded_warehouse(spark, folder, "day_top_zones").raw_trips(), day, k)
+    """Busiest raw pickup ids on one day, reading only rows that can lie in it."""
+    return A.day_top_zones(open_layers(spark, folder).raw_trips, day, k)
 
 
 def zone_avg_fare(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,12 +347,12 @@ def zone_avg_fare(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_top_zones(spark: SparkSession, folder: str, month: str = "2024-01", k: int = 10) -> DataFrame:
     """Busiest raw pickup ids filed under one month, reading only that partition."""
-    return A.month_top_zones(loaded_warehouse(spark, folder, "month_top_zones").raw_trips(), month, k)
+    return A.month_top_zones(open_layers(spark, folder).raw_trips, month, k)
 
 
 def daily_zone_counts(spark: SparkSession, folder: str, day: str = "2024-01-15") -> DataFrame:
     """Live trip count per zone for one day from the stored fact."""
-    return A.daily_zone_counts(fact_warehouse(spark, folder, "daily_zone_counts").fact(), day)
+    return A.daily_zone_counts(open_layers(spark, folder).fact_on(day), day)
 
 
 def distance_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,7 @@ raw_zones AS (
         CASE WHEN Zone IN ('', 'N/A', 'NA', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN') THEN NULL ELSE Zone END AS zone,
         CASE WHEN service_zone IN ('', 'N/A', 'NA', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN') THEN NULL ELSE service_zone END AS service_zone
     FROM zone_lookup
+    WHERE (SELECT count(*) = count(DISTINCT TRY_CAST(LocationID AS INTEGER)) FROM zone_lookup)
 ),
 stg_zones AS (
     SELECT location_id AS zone_id,

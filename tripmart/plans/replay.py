@@ -12,14 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.star import clustered, dedupe_fact_rows, fact_columns
 from tripmart.schemas import FACT_TRIPS
 from tripmart.sources.trips import conform_trips
 
-MAX_BROADCAST_DELIVERIES = 1_000_000
-
 
 def delivery_summary(landed: DataFrame) -> list:
     """One row per delivery: month, landing time (epoch microseconds), whether it has a valid trip."""
@@ -64,7 +61,7 @@ def replay_fact(landed: DataFrame) -> DataFrame:
         return landed.sparkSession.createDataFrame([], FACT_TRIPS)
     keys = landed.sparkSession.createDataFrame(sorted(used), "source_month string, landed_us bigint") \
         .select("source_month", F.timestamp_micros("landed_us").alias("landed_at"))
-    rows = landed.join(bounded_broadcast(keys, MAX_BROADCAST_DELIVERIES), ["source_month", "landed_at"],
+    rows = landed.join(keys, ["source_month", "landed_at"],
                        "left_semi")
     staged = stage_trips(conform_trips(rows, keep=("landed_at",)), carry=["landed_at"])
     candidates = fact_columns(staged.where(F.col("is_valid"))

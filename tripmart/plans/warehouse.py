@@ -26,10 +26,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact, clustered, upsert_clustered_fact
-from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS
+from tripmart.operators.star import build_clustered_fact, build_fact_trips, clustered, upsert_clustered_fact
+from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS
 from tripmart.session import shared_dir
 from tripmart.sources.trips import conform_trips
 from tripmart.sources.weather import accepted_payloads, flatten_payloads
@@ -37,8 +36,6 @@ from tripmart.sources.zones import ZoneLoadRefused, conform_zones, zone_gate_fai
 
 TRIPS, ZONES, WEATHER = "yellow_trips", "taxi_zones", "weather_hourly"
 
-# Deliveries and payloads are one per landed file; far fewer than this.
-MAX_BROADCAST_DELIVERIES = 1_000_000
 
 # About 50 to 100 MB of trip rows per stored file.
 DEFAULT_ROWS_PER_FILE = 1_000_000
@@ -64,8 +61,10 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     # ------------------------------------------------------------------ log
     def read_log(self) -> DataFrame:
@@ -108,6 +107,12 @@ class Warehouse:
          .option("maxRecordsPerFile", self.rows_per_file)
          .partitionBy("source_month").parquet(self.path(table)))
 
+    def _replace_table(self, df: DataFrame, table: str) -> None:
+        """Replace every month, also those that ``df`` no longer has."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("maxRecordsPerFile", self.rows_per_file)
+         .partitionBy("source_month").parquet(self.path(table)))
+
     def materialized(self, df: DataFrame) -> DataFrame:
         """``df`` written to the shared checkpoint folder, lineage cut.
 
@@ -120,7 +125,9 @@ class Warehouse:
         return df.checkpoint(eager=True)
 
     def raw_trips(self) -> DataFrame:
-        """The raw trip table in its column order."""
+        """The raw trip table in its column order; without rows before the first load."""
+        if not self.exists("raw_trips"):
+            return self.spark.createDataFrame([], RAW_TRIPS)
         return self.spark.read.parquet(self.path("raw_trips")).select(*RAW_TRIP_COLUMNS)
 
     def delivery_plan(self, landed: DataFrame, resume: bool = False) -> tuple[list, list]:
@@ -175,7 +182,7 @@ class Warehouse:
             keys = self.spark.createDataFrame([(r["source_month"], r["landed_at"]) for r in to_write],
                                               "source_month string, landed_us bigint") \
                 .select("source_month", F.timestamp_micros("landed_us").alias("landed_at"))
-            rows = landed.join(bounded_broadcast(keys, MAX_BROADCAST_DELIVERIES),
+            rows = landed.join(keys,
                                ["source_month", "landed_at"], "left_semi")
             written = self._write_months(conform_trips(rows), "raw_trips", ["pickup_datetime"])
             expected = sum(r["rows_loaded"] for r in to_write)
@@ -242,10 +249,15 @@ class Warehouse:
         known = accepted.select("month", "fetched_at").unionByName(done)
         latest_all = known.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
         to_write = latest_all.join(pending.select("month", "fetched_at"), ["month", "fetched_at"], "left_semi")
-        write_rows = pending.join(bounded_broadcast(to_write, MAX_BROADCAST_DELIVERIES),
+        write_rows = pending.join(to_write,
                                   ["month", "fetched_at"], "left_semi")
         flat = flatten_payloads(write_rows)
-        self._write_months(flat, "raw_weather", ["obs_time"])
+        # Hours of all months are few, so the table is written anew: a month
+        # whose latest payload has no hours loses its old ones.
+        if self.exists("raw_weather"):
+            others = self.raw_weather().join(to_write.select(F.col("month").alias("source_month")), "source_month", "left_anti")
+            flat = self.materialized(flat.unionByName(others))
+        self._replace_table(flat.repartition("source_month").sortWithinPartitions("source_month", "obs_time"), "raw_weather")
         n = pending.count()
         self.append_log(pending.orderBy("fetched_at").select(
             F.lit(WEATHER).alias("dataset"), F.col("month").alias("source_month"),
@@ -259,10 +271,10 @@ class Warehouse:
             "source_month", "loaded_at")
 
     # ------------------------------------------------------------------ fact
-    def _write_fact(self, fact_rows: DataFrame, table: str = "fact_trips") -> None:
-        self._replace_months(clustered(fact_rows), table)
-
     def fact(self) -> DataFrame:
+        """The trip fact; without rows before it is first built."""
+        if not self.exists("fact_trips"):
+            return build_fact_trips(stage_trips(self.spark.createDataFrame([], RAW_TRIPS)))
         return self.spark.read.parquet(self.path("fact_trips")).select(*FACT_COLUMNS)
 
     def build_fact(self) -> None:
@@ -271,7 +283,7 @@ class Warehouse:
         Deduplication shuffles on the hashed id after a per-task group limit;
         a range shuffle then lays the unique rows out by month and date.
         """
-        self._replace_months(build_clustered_fact(stage_trips(self.raw_trips())), "fact_trips")
+        self._replace_table(build_clustered_fact(stage_trips(self.raw_trips())), "fact_trips")
 
     def fact_high_month(self) -> str | None:
         if not self.exists("fact_trips"):
@@ -340,7 +352,7 @@ class Warehouse:
     # -------------------------------------------------------- clustered copies
     def cluster_by_date(self, fact: DataFrame, table: str = "fact_by_date") -> DataFrame:
         """Store the fact grouped and ordered by pickup date, month-partitioned."""
-        self._write_fact(fact, table)
+        self._replace_table(clustered(fact), table)
         return self.spark.read.parquet(self.path(table)).select(*FACT_COLUMNS)
 
     def cluster_by_zone(self, fact: DataFrame, table: str = "fact_by_zone") -> DataFrame:
@@ -353,7 +365,6 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table)).select(*cols)
 
 
-
 def delivery_keys(landed: DataFrame) -> list[tuple[str, int]]:
     """The (source_month, landing time in epoch microseconds) of each delivery, oldest first."""
     rows = (landed.select("source_month", F.unix_micros("landed_at").alias("us")).distinct()

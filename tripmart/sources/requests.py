@@ -44,9 +44,7 @@ def resolve_run_requests(requests: DataFrame) -> DataFrame:
                     "first_day", F.last_day("first_day").alias("last_day")))
 
 
-def month_bounds(month: str) -> tuple[_dt.date, _dt.date]:
-    """First and last calendar day of a ``yyyy-MM`` month; ``ValueError`` for anything else."""
-    if not isinstance(month, str) or re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month) is None:
-        raise ValueError(f"not a yyyy-MM month: {month!r}")
-    year, mon = int(month[:4]), int(month[5:])
-    return _dt.date(year, mon, 1), _dt.date(year, mon, calendar.monthrange(year, mon)[1])
+def check_month(month: str) -> None:
+    """Refuse, with a ``ValueError``, a month that a run request could not name either."""
+    if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month or "", re.ASCII):
+        raise ValueError(f"a month must be given as yyyy-MM, not {month!r}")

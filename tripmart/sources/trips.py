@@ -35,22 +35,6 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that splits into fewer tasks than there are cores.
-
-    A small landed file (one Parquet row group) is read by a single task,
-    which then hashes every row alone. Below the cluster's parallelism the
-    rows are dealt round-robin over all cores; a large input, already split
-    into many tasks, is returned untouched and costs no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def _integer(col: Column, dtype) -> Column:
     """Whole numbers: fractions round half to even, anything unparsable is NULL."""
     if isinstance(dtype, IntegerType):
@@ -122,15 +106,3 @@ def conform_trips(landed: DataFrame, loaded_at: Column | None = None,
         field = by_lower[name.lower()]
         columns.append(F.col(f"`{field.name}`").alias(name))
     return landed.select(*columns)
-
-
-def trip_deliveries(landed: DataFrame) -> DataFrame:
-    """One row per delivery (rows sharing ``source_month`` and ``landed_at``) with its row count.
-
-    A partial aggregate on two low-cardinality columns: each task sends one
-    row per delivery it saw, so the shuffle is tiny however large the input.
-    """
-    month = next(f.name for f in landed.schema.fields if f.name.lower() == "source_month")
-    landed_at = next(f.name for f in landed.schema.fields if f.name.lower() == "landed_at")
-    return (landed.groupBy(F.col(month).alias("source_month"), F.col(landed_at).alias("landed_at"))
-            .agg(F.count(F.lit(1)).alias("rows")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, TimestampType
 
-from tripmart.operators.joins import bounded_broadcast
 
 # Array fields under ``hourly`` and the raw column each becomes.
 HOURLY_ARRAYS = [
@@ -26,10 +25,6 @@ LENGTH_COLUMNS = ["n_time", "n_temperature", "n_precipitation", "n_snowfall", "n
 # Local wall-clock times in a payload look like 2024-01-31T23:00.
 _LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
 
-# A month is one of at most a few thousand in any realistic calendar span; the
-# per-month pick of the latest payload is broadcast only below this count.
-_MAX_PAYLOAD_MONTHS = 100_000
-
 
 # Layout of a landed weather payload document.
 PAYLOAD_SCHEMA = StructType([
@@ -92,7 +87,7 @@ def latest_accepted_payloads(payloads: DataFrame) -> DataFrame:
     """
     accepted = accepted_payloads(payloads)
     latest = accepted.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
-    return accepted.join(bounded_broadcast(latest, _MAX_PAYLOAD_MONTHS), ["month", "fetched_at"],
+    return accepted.join(latest, ["month", "fetched_at"],
                          "left_semi")
 
 

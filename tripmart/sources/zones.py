@@ -57,3 +57,10 @@ def zone_gate_failures(raw_zones: DataFrame) -> tuple[int, int]:
         F.count_if(F.col("location_id").isNotNull() & (F.col("n") > 1)).alias("repeats"),
     ).first()
     return int(row["nulls"]), int(row["repeats"])
+
+
+def loadable_zones(raw_zones: DataFrame) -> DataFrame:
+    """The zone rows if the load gate accepts them, else none; a lazy form of the gate."""
+    refused = (raw_zones.groupBy("location_id").count()
+               .where(F.col("location_id").isNull() | (F.col("count") > 1)).select(F.lit(1).alias("_refused")).limit(1))
+    return raw_zones.join(refused, F.lit(True), "left_anti")
