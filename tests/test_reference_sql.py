@@ -78,6 +78,8 @@ QUERIES = {
     "tip_share_by_hour": q.tip_share_by_hour,
     "incremental_fact_upsert": q.incremental_fact_upsert,
     "delivery_timeline": q.delivery_timeline,
+    "quarantine_rejected_trips": q.quarantine_rejected_trips,
+    "zone_hour_balance": q.zone_hour_balance,
 }
 
 # Stream jobs need a landing folder of delivery files; their comparison with

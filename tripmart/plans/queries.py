@@ -18,7 +18,9 @@ from tripmart.operators import approx as X
 from tripmart.operators import audits as U
 from tripmart.operators import marts as M
 from tripmart.operators import model as R
+from tripmart.operators import planning as P
 from tripmart.operators import quality as Q
+from tripmart.operators import rejections as J
 from tripmart.operators import weather_analysis as W
 from tripmart.operators.staging import stage_trips
 from tripmart.plans.layers import Layers, StoredLayers, open_layers
@@ -450,6 +452,30 @@ def approx_distinct_trips_by_month(spark: SparkSession, folder: str) -> DataFram
     return X.approx_distinct_trips_by_month(open_layers(spark, folder).staged_trips)
 
 
+def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Set rejected trip rows aside in a table of their own, with all rules each breaks."""
+    return fresh_warehouse(spark, "quarantine_rejected_trips").replace(
+        "rejected_trips", J.rejected_trips(open_layers(spark, folder).staged_trips))
+
+
+def validity_rule_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and fares that each validity rule costs per month."""
+    return J.validity_rule_cost(open_layers(spark, folder).staged_trips)
+
+
+def zone_hour_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals against departures per zone and hour of day."""
+    return P.zone_hour_balance(open_layers(spark, folder).fact)
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly pickups per zone expected for the latest month, beside the actual ones."""
+    hourly = fresh_warehouse(spark, "forecast_zone_demand").replace(
+        "hourly_zone_trips", P.hourly_zone_trips(open_layers(spark, folder).fact))
+    # A fact without rows has no latest month; any month then gives an empty forecast.
+    return P.forecast_zone_demand(hourly, hourly.agg(F.max("source_month")).first()[0] or "1970-01")
+
+
 # ---------------------------------------------------------------- weather
 def weather_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Weather categories by trips per hour."""

@@ -113,6 +113,11 @@ class Warehouse:
          .option("maxRecordsPerFile", self.rows_per_file)
          .partitionBy("source_month").parquet(self.path(table)))
 
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` in place of all that ``table`` held, and read it back."""
+        df.write.mode("overwrite").parquet(self.path(table))
+        return self.spark.read.schema(df.schema).parquet(self.path(table))
+
     def materialized(self, df: DataFrame) -> DataFrame:
         """``df`` written to the shared checkpoint folder, lineage cut.
 
