@@ -84,3 +84,20 @@ def test_refresh_again_drops_months_that_are_gone(spark, sf0001):
     after = {r["table_name"]: r["rows"] for r in table_sizes(tables).collect()}
     assert after["mart_monthly_revenue"] == before["mart_monthly_revenue"] - 1
     assert tables["fact_trips"].where("source_month = '2024-01'").count() == 0
+
+
+def test_date_ranges_of_stored_files_cover_the_fact(spark, sf0001):
+    from tripmart.plans.queries import build_fact_trips_query, stored_fact_row_groups
+
+    files = stored_fact_row_groups(spark, sf0001).collect()
+    assert sum(r["trips"] for r in files) == build_fact_trips_query(spark, sf0001).count()
+    assert all(r["first_date"] <= r["last_date"] and str(r["first_date"])[:7] == r["source_month"] for r in files)
+
+
+def test_filters_on_pickup_time_come_before_copies_are_compared(spark, sf0001):
+    from tripmart.plans.queries import evening_demand_by_weather, late_night_demand, weekly_trips, zone_growth
+
+    filters = {weekly_trips: "2024-02-01", late_night_demand: "hour(", evening_demand_by_weather: "hour(", zone_growth: "IN (2024-02,2024-03)"}
+    for query, condition in filters.items():
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert condition in plan[plan.index("Window [row_number"):], query.__name__

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripmart.operators.marts import daily_zone_kpis
 from tripmart.operators.staging import stage_trips, stage_weather_hours, stage_zones
@@ -42,11 +42,18 @@ class Layers:
     def fact(self) -> DataFrame:
         return build_fact_trips(self.staged_trips)
 
-    def fact_on(self, day: str) -> DataFrame:
-        """The fact of one pickup day; a trip's id holds its pickup time, so copies share the day."""
-        start = F.lit(day).cast("date")
-        return build_fact_trips(self.staged_trips.where(
-            (F.col("pickup_datetime") >= start.cast("timestamp_ntz")) & (F.col("pickup_datetime") < F.date_add(start, 1).cast("timestamp_ntz"))))
+    def fact_where(self, condition: Column) -> DataFrame:
+        """The fact rows that meet a condition on pickup_datetime or source_month.
+
+        All valid copies of a trip share both, so the others are dropped
+        before copies are compared and never reach the shuffle.
+        """
+        return build_fact_trips(self.staged_trips.where(condition))
+
+    def fact_between(self, first: str, last: str) -> DataFrame:
+        """The fact of the pickup days from ``first`` to ``last``."""
+        return self.fact_where((F.col("pickup_datetime") >= F.lit(first).cast("date").cast("timestamp_ntz"))
+                               & (F.col("pickup_datetime") < F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")))
 
     def daily_kpis(self) -> DataFrame:
         """Daily figures per zone."""
@@ -103,8 +110,12 @@ class StoredLayers(Layers):
     def fact(self) -> DataFrame:
         return self.warehouse.fact()
 
-    def fact_on(self, day: str) -> DataFrame:
-        return self.fact.where(F.col("pickup_date") == F.lit(day).cast("date"))
+    def fact_where(self, condition: Column) -> DataFrame:
+        return self.fact.where(condition)
+
+    def fact_between(self, first: str, last: str) -> DataFrame:
+        """As stored, where files hold few pickup dates each."""
+        return self.fact.where(F.col("pickup_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
     def daily_kpis(self) -> DataFrame:
         """The stored rollup, or the same figures from the stored fact if none was committed."""

@@ -216,7 +216,7 @@ def refresh_daily_zone_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def _daily_kpis_on(spark: SparkSession, folder: str, day: str) -> DataFrame:
     L = open_layers(spark, folder)
-    return L.daily_kpis() if isinstance(L, StoredLayers) else M.daily_zone_kpis(L.fact_on(day))
+    return L.daily_kpis() if isinstance(L, StoredLayers) else M.daily_zone_kpis(L.fact_between(day, day))
 
 
 def daily_kpi_lookup(spark: SparkSession, folder: str, day: str = "2024-01-15") -> DataFrame:
@@ -317,13 +317,13 @@ def top_pickup_zones(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def late_night_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per day for each hour from midnight to 4 am."""
     L = open_layers(spark, folder)
-    return A.late_night_demand(L.fact, L.dates)
+    return A.late_night_demand(L.fact_where(F.hour("pickup_datetime").isin(A.LATE_NIGHT_HOURS)), L.dates)
 
 
 def weekly_trips(spark: SparkSession, folder: str, start: str = "2024-02-01",
                  end: str = "2024-03-31") -> DataFrame:
     """Trips per Monday-started week within a date range."""
-    return A.weekly_trips(open_layers(spark, folder).fact, start, end)
+    return A.weekly_trips(open_layers(spark, folder).fact_between(start, end), start, end)
 
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +354,7 @@ def month_top_zones(spark: SparkSession, folder: str, month: str = "2024-01", k:
 
 def daily_zone_counts(spark: SparkSession, folder: str, day: str = "2024-01-15") -> DataFrame:
     """Live trip count per zone for one day from the stored fact."""
-    return A.daily_zone_counts(open_layers(spark, folder).fact_on(day), day)
+    return A.daily_zone_counts(open_layers(spark, folder).fact_between(day, day), day)
 
 
 def distance_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,7 +382,7 @@ def zone_growth(spark: SparkSession, folder: str, before: str = "2024-02", after
                 k: int = 10) -> DataFrame:
     """Zones that gained most trips per day between two months."""
     L = open_layers(spark, folder)
-    return A.zone_growth(L.fact, L.zones, before, after, k)
+    return A.zone_growth(L.fact_where(F.col("source_month").isin(before, after)), L.zones, before, after, k)
 
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,6 +463,13 @@ def validity_rule_cost(spark: SparkSession, folder: str) -> DataFrame:
     return J.validity_rule_cost(open_layers(spark, folder).staged_trips)
 
 
+def stored_fact_row_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and pickup dates of each stored fact file, to see how much a one-day query skips."""
+    fact = fact_warehouse(spark, folder, "stored_fact_row_groups").stored_fact_files()
+    return fact.groupBy("source_month", "file").agg(
+        F.count(F.lit(1)).alias("trips"), F.min("pickup_date").alias("first_date"), F.max("pickup_date").alias("last_date"))
+
+
 def zone_hour_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals against departures per zone and hour of day."""
     return P.zone_hour_balance(open_layers(spark, folder).fact)
@@ -498,28 +505,32 @@ def overnight_weather_share(spark: SparkSession, folder: str) -> DataFrame:
     return W.overnight_weather_share(open_layers(spark, folder).weather)
 
 
+def _evening_fact(L: Layers) -> DataFrame:
+    return L.fact_where(F.hour("pickup_datetime").isin(W.EVENING_HOURS))
+
+
 def evening_demand_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per evening hour by weather category."""
     L = open_layers(spark, folder)
-    return W.evening_demand_by_weather(L.fact, L.weather)
+    return W.evening_demand_by_weather(_evening_fact(L), L.weather)
 
 
 def evening_demand_by_month_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per evening hour by month and weather category."""
     L = open_layers(spark, folder)
-    return W.evening_demand_by_month_weather(L.fact, L.weather)
+    return W.evening_demand_by_month_weather(_evening_fact(L), L.weather)
 
 
 def rainy_evenings(spark: SparkSession, folder: str) -> DataFrame:
     """Days with a rainy evening hour."""
     L = open_layers(spark, folder)
-    return W.rainy_evenings(L.fact, L.weather, L.dates)
+    return W.rainy_evenings(_evening_fact(L), L.weather, L.dates)
 
 
 def weekday_evening_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per weekday evening hour by month and weather category."""
     L = open_layers(spark, folder)
-    return W.weekday_evening_demand(L.fact, L.weather, L.dates)
+    return W.weekday_evening_demand(_evening_fact(L), L.weather, L.dates)
 
 
 def freezing_hours_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -282,6 +282,10 @@ class Warehouse:
             return build_fact_trips(stage_trips(self.spark.createDataFrame([], RAW_TRIPS)))
         return self.spark.read.parquet(self.path("fact_trips")).select(*FACT_COLUMNS)
 
+    def stored_fact_files(self) -> DataFrame:
+        """Month, file name and pickup date of each stored fact row."""
+        return self.spark.read.parquet(self.path("fact_trips")).select("source_month", F.col("_metadata.file_name").alias("file"), "pickup_date")
+
     def build_fact(self) -> None:
         """Rebuild the fact in full from every raw month.
 
