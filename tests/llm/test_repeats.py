@@ -27,7 +27,7 @@ def _texts(seed: int) -> list[str | None]:
         words[rnd.randrange(len(words))] = "edited"
         texts.append(" ".join(words))
     texts += [prose(rnd.randrange(50)) + shared + prose(rnd.randrange(50)) for _ in range(12)]
-    return texts + ["ab " * 400, "ab " * 400, "z" * 900, None, None, "", " \n", "one", prose(5000)]
+    return texts + ["cd " * 40, prose(20) + "stu vw " * 18 + prose(20), "ab " * 400, "ab " * 400, "z" * 900, None, None, "", " \n", "one", prose(5000)]
 
 
 def _words(text):

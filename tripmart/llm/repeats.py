@@ -28,6 +28,8 @@ from tripmart.llm.arrays import BYTE_VALUE, U, Rolling, mix, ranges, sliding_min
 from tripmart.llm.storage import stored, task_count
 
 RUN = np.dtype([("key", "i8"), ("body", "i4"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("copied", "u1")])
+#: Marks in ``copied``: the passage occurs again, or may hold a window twice.
+COPIED, INNER = 1, 2
 RUN_COLUMNS = "key long, body int, doc long, start int, count int"
 #: A key is frequent if the sample holds it so often; at most so many, the most frequent first, are.
 FREQUENT, FREQUENT_KEYS = 32, 5000
@@ -51,12 +53,18 @@ class Windows:
         return Rolling(values).of(start, end), row, start, end
 
     def runs(self, values: np.ndarray, row: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Runs of windows with one key: key, fingerprint, row, first unit and number of windows."""
+        """Runs of windows with one key: key, fingerprint, row, first unit, number of windows and INNER or 0.
+
+        A run that goes on after a window which begins with the least gram holds that
+        gram again. Only then can two windows of one run be equal.
+        """
         rolling = Rolling(values)
-        key = sliding_min(rolling.grams(self.gram), self.length - self.gram + 1)
+        grams = rolling.grams(self.gram)
+        key = sliding_min(grams, self.length - self.gram + 1)
         if not len(key):
             nothing = np.zeros(0, np.int64)
-            return key, key, nothing, nothing, nothing
+            return key, key, nothing, nothing, nothing, nothing
+        begins = np.concatenate([[0], np.cumsum(grams[:len(key)] == key)])
         if len(frequent):
             fine = self.length - max(1, self.length // 20)
             finer = mix(key + sliding_min(rolling.grams(fine), self.length - fine + 1))
@@ -65,7 +73,8 @@ class Windows:
         edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])]))
         count = np.diff(np.append(edge, len(key)))
         edge, count = edge[whole[edge]], count[whole[edge]]
-        return key[edge], rolling.of(edge, edge + count + self.length - 1), row[edge], edge, count
+        inner = INNER * (begins[edge + count - 1] > begins[edge])
+        return key[edge], rolling.of(edge, edge + count + self.length - 1), row[edge], edge, count, inner
 
     def batch_runs(self, batch: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
         """All runs of a batch of (doc_id, text) in order of key, fingerprint and place."""
@@ -73,10 +82,11 @@ class Windows:
         known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         for first, data, offsets in text_chunks(batch["text"]):
             values, row, _, _ = self.units(data, offsets)
-            key, body, at, start, count = self.runs(values, row, frequent)
+            key, body, at, start, count, inner = self.runs(values, row, frequent)
             out = np.zeros(len(key), RUN)
             out["key"], out["body"] = key.view(np.int64), (body & U(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
             out["start"], out["count"] = start - np.searchsorted(row, at), count
+            out["copied"] = inner
             out = out[known[first + at]]
             out["doc"] = docs[first + at[known[first + at]]]
             found.append(out)
@@ -108,7 +118,7 @@ def _recurring(docs: DataFrame, windows: Windows, frequent: np.ndarray, across:
             new = _starts(runs["key"], runs["body"])
             size = np.diff(np.append(np.flatnonzero(new), len(runs)))
             first = runs[new]
-            first["copied"] = (size > 1) & ((runs["doc"][np.cumsum(size) - 1] != first["doc"]) | (not across))
+            first["copied"] |= ((size > 1) & ((runs["doc"][np.cumsum(size) - 1] != first["doc"]) | (not across))).astype("u1")
             bucket = (mix(first["key"].view(U)) % U(buckets)).astype(int)
             order = np.argsort(bucket, kind="stable")
             first, bucket = first[order], bucket[order]
@@ -129,11 +139,10 @@ def _recurring(docs: DataFrame, windows: Windows, frequent: np.ndarray, across:
                 many = np.maximum.reduceat(runs["doc"], at) != np.minimum.reduceat(runs["doc"], at)
             else:
                 many = np.diff(np.append(at, len(runs))) > 1
-                many |= np.maximum.reduceat(runs["count"], at) > windows.length - windows.gram + 1
-            many |= np.maximum.reduceat(runs["copied"], at) > 0
+            many |= np.bitwise_or.reduceat(runs["copied"], at) & (COPIED if across else COPIED | INNER) > 0
             runs = runs[many[group]]
             lead = _starts(runs["key"], runs["body"])
-            copied = (runs["copied"] > 0) | ~np.append(lead[1:], True)
+            copied = (runs["copied"] & COPIED > 0) | ~np.append(lead[1:], True)
         return pa.table({**{c: pa.array(np.ascontiguousarray(runs[c])) for c in ("key", "body", "doc", "start", "count")}, "lead": lead, "copied": copied})
 
     # A copy that was set aside may have a smaller document in another batch as
