@@ -25,8 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document holds, and documents of which nothing is left."""
-    cut = remove_repeated_line_runs(docs).where("n_removed = 0 or trim(text) != ''")
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    cut = remove_repeated_line_runs(docs.select("doc_id", "text", others)).where("n_removed = 0 or trim(text) != ''")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"),
+           "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others")["n_chars"])}
+    return cut.select(*(new.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

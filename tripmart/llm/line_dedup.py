@@ -69,7 +69,8 @@ def repeated_line_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
         last = level.select("doc_id", (F.col("at") + size).alias("end"), F.col("rank").alias("rest"))
         keyed = own.withColumn("end", F.col("at") + F.col("size")).join(level, ["doc_id", "at"]).join(last, ["doc_id", "end"])
         earliest = keyed.groupBy("size", "rank", "rest").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-        gone.append(keyed.join(earliest, ["size", "rank", "rest"]).where(F.struct("doc_id", "at") > F.col("first"))
+        # All but the first place of each window go. Matching places, not ranks, spreads a very common run over all tasks.
+        gone.append(keyed.join(earliest.select("size", "first.*"), ["doc_id", "at", "size"], "left_anti")
                     .select("doc_id", F.explode(F.sequence("at", F.col("end") - 1)).alias("at")))
         if 2 * size > min_words:
             break
@@ -87,7 +88,7 @@ def remove_repeated_line_runs(docs: DataFrame, min_words: int = 10) -> DataFrame
     """The documents with all their columns, without lines that an earlier document or place holds.
 
     See :func:`repeated_line_runs`. The first place of a run, by doc_id and
-    line, stays. n_lines and n_removed are added. A null text stays null, and a text
+    line, stays. n_lines and n_removed are added, in place of columns of these names. A null text stays null, and a text
     of which every line goes is empty. Rows that repeat a doc_id are taken for one
     document, and a row without doc_id stays whole.
     """
@@ -100,5 +101,5 @@ def remove_repeated_line_runs(docs: DataFrame, min_words: int = 10) -> DataFrame
     left = F.when(gone_list.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(parts), "\n")).alias("text")
     return (docs.join(gone, F.col("doc_id") == F.col("_doc"), "left")
             .withColumn("_lines", lines).withColumn("_edges", edges)
-            .select(*(left if c == "text" else F.col(c) for c in docs.columns),
+            .select(*(left if c == "text" else F.col(c) for c in docs.columns if c.lower() not in ("n_lines", "n_removed")),
                     F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed")))
