@@ -48,5 +48,25 @@ def test_counts_and_outliers(spark):
     assert len(kept & set(range(900))) >= 895
 
 
+def _prose(rnd: random.Random, n: int) -> list[str]:
+    return ["".join(rnd.choice("abcdefghij") for _ in range(rnd.randrange(2, 9))) for _ in range(n)]
+
+
+def test_moderate_flaws_are_outliers_among_clean_texts(spark):
+    """Made-up texts: a tenth of symbols, or a third of repeated lines, where others have none."""
+    rnd = random.Random(5)
+    lines = lambda words: "\n".join(" ".join(words[i:i + 10]) for i in range(0, len(words), 10))
+    clean = [(i, lines(_prose(rnd, rnd.randrange(60, 600)))) for i in range(600)]
+    symbols = [(1000 + i, lines([w + "#" * (k % 2) for k, w in enumerate(_prose(rnd, 300))])) for i in range(10)]
+    repeated = [(2000 + i, lines((words := _prose(rnd, 500)) + words[:140])) for i in range(10)]
+    one_slip = [(3000, clean[0][1] + " #1"), (3001, lines((words := _prose(rnd, 300)) + words[:10]))]
+    rows = [(*r, "xx", "a") for r in clean + symbols + repeated + one_slip]
+    got = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in got)
+    kept = {r.doc_id for r in got if r.kept}
+    assert not kept & set(range(1000, 3000))
+    assert {3000, 3001} <= kept and len(kept & set(range(600))) >= 597
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -16,10 +16,10 @@ from tripmart.llm.storage import stored
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-# What the outlier test looks at: each statistic and the least spread it is
-# granted, so that a group of flawless texts still tolerates a small flaw.
-STATISTICS = {"log_words": 0.5, "word_length": 0.1, "symbols": 0.1, "dup_lines": 0.25, "repeats": 0.25}
-DIMS = len(STATISTICS)
+DIMS = 5
+#: Spread granted to texts of any length: that of the logarithm of their length, and of every other statistic.
+#: The latter keeps a long text with a trace of a flaw, such as one symbol in a hundred letters.
+LENGTH_SPREAD, TRACE = 0.5, 0.02
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -74,6 +74,17 @@ def _vector() -> list[Column]:
             share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words")]
 
 
+def _noise() -> list[Column]:
+    """Variance of each statistic of ``_vector`` by chance alone, in a text of this length.
+
+    The root of a share of n has the variance c / 4n if hits come c at a time: symbols in
+    pairs, lines alone, and repeated words by twenty, as with a phrase of ten that occurs
+    twice. Word lengths vary by about 0.6 of their mean.
+    """
+    chance = lambda c, n: F.lit(c) / F.greatest(F.col(n), F.lit(1)) + TRACE**2
+    return [F.lit(LENGTH_SPREAD**2), chance(0.36, "n_words"), chance(2 / 4, "word_chars"), chance(1 / 4, "n_lines"), chance(20 / 4, "n_words")]
+
+
 def _chi_square(probability: float) -> float:
     """Quantile of the chi-square distribution with DIMS degrees, by Wilson and Hilferty."""
     spread = 2 / (9 * DIMS)
@@ -81,41 +92,47 @@ def _chi_square(probability: float) -> float:
 
 
 def _distance() -> Column:
-    """Squared Mahalanobis distance of v from ``centre``; ``whiten`` is the root of the inverse covariance by rows."""
-    apart = [F.col("v")[i] - F.col("centre")[i] for i in range(DIMS)]
+    """Squared Mahalanobis distance of v from ``centre``.
+
+    The variance of each statistic is that among the texts, ``own``, and the text's ``noise``;
+    ``whiten`` is the root of the inverse correlation matrix by rows.
+    """
+    apart = [(F.col("v")[i] - F.col("centre")[i]) / F.sqrt(F.col("own")[i] + F.col("noise")[i]) for i in range(DIMS)]
     total = lambda parts: reduce(lambda a, b: a + b, parts)
     sides = [total([apart[j] * F.col("whiten")[i * DIMS + j] for j in range(i, DIMS)]) for i in range(DIMS)]
     return total([s * s for s in sides])
 
 
 def _estimates(moments: DataFrame) -> DataFrame:
-    """Centre, whitening matrix and size of the covariance from each group's sums."""
-    floor = np.diag(np.square(list(STATISTICS.values())))
+    """Centre, variances, whitening matrix and size of the covariance from each group's sums."""
 
     def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             n = frame["n"].to_numpy()[:, None]
             sums = np.array(frame["sums"].tolist(), float).reshape(len(frame), -1) / n
-            centre = sums[:, :DIMS]
+            centre, noise = sums[:, :DIMS], sums[:, -DIMS:]
             second = np.zeros((len(frame), DIMS, DIMS))
-            second[:, *np.triu_indices(DIMS)] = sums[:, DIMS:]
+            second[:, *np.triu_indices(DIMS)] = sums[:, DIMS:-DIMS]
             second += np.triu(second, 1).transpose(0, 2, 1)
-            cover = second - centre[:, :, None] * centre[:, None, :] + floor
-            whiten = np.linalg.cholesky(np.linalg.inv(cover)).transpose(0, 2, 1)
-            yield pd.DataFrame({"pool": frame["pool"], "start": frame["start"], "centre": centre.tolist(),
+            cover = second - centre[:, :, None] * centre[:, None, :]
+            own = np.diagonal(cover, axis1=1, axis2=2).clip(0)
+            cover = cover + noise[:, :, None] * np.eye(DIMS)
+            width = np.sqrt(np.diagonal(cover, axis1=1, axis2=2))
+            whiten = np.linalg.cholesky(np.linalg.inv(cover / width[:, :, None] / width[:, None, :])).transpose(0, 2, 1)
+            yield pd.DataFrame({"pool": frame["pool"], "start": frame["start"], "centre": centre.tolist(), "own": own.tolist(),
                                 "whiten": whiten.reshape(len(frame), -1).tolist(), "size": np.linalg.slogdet(cover)[1]})
 
-    return moments.mapInPandas(solve, "pool string, start int, centre array<double>, whiten array<double>, size double")
+    return moments.mapInPandas(solve, "pool string, start int, centre array<double>, own array<double>, whiten array<double>, size double")
 
 
 def _moments(points: DataFrame) -> DataFrame:
     v = [F.col("v")[i] for i in range(DIMS)]
-    parts = v + [v[i] * v[j] for i in range(DIMS) for j in range(i, DIMS)]
+    parts = v + [v[i] * v[j] for i in range(DIMS) for j in range(i, DIMS)] + [F.col("noise")[i] for i in range(DIMS)]
     return points.groupBy("pool", "start").agg(F.count("*").alias("n"), F.array(*(F.sum(p) for p in parts)).alias("sums"))
 
 
 def robust_estimates(points: DataFrame, core: float = 0.75, steps: int = 4) -> DataFrame:
-    """Minimum-covariance-determinant estimates of each pool of ``points`` (pool, v).
+    """Minimum-covariance-determinant estimates of each pool of ``points`` (pool, v, noise).
 
     From two starts, all points and the half nearest to the medians, each step
     keeps the ``core`` of points that are nearest to the last estimate and
@@ -123,17 +140,17 @@ def robust_estimates(points: DataFrame, core: float = 0.75, steps: int = 4) -> D
     one of each pool stays. Distances are scaled so that their median is that of normal data.
     """
     middle = points.groupBy("pool").agg(*(F.percentile_approx(F.col("v")[i], 0.5).alias(f"m{i}") for i in range(DIMS)))
-    near = reduce(lambda a, b: a + b, (F.pow((F.col("v")[i] - F.col(f"m{i}")) / width, 2) for i, width in enumerate(STATISTICS.values())))
-    spread = points.join(middle, "pool").select("pool", "v", near.alias("far"))
+    near = reduce(lambda a, b: a + b, (F.pow(F.col("v")[i] - F.col(f"m{i}"), 2) / F.col("noise")[i] for i in range(DIMS)))
+    spread = points.join(middle, "pool").select("pool", "v", "noise", near.alias("far"))
     half = spread.groupBy("pool").agg(F.percentile_approx("far", 0.5).alias("limit"))
-    starts = points.select("pool", "v", F.lit(0).alias("start")).union(
-        spread.join(half, "pool").where("far <= limit").select("pool", "v", F.lit(1)))
+    starts = points.select("pool", "v", "noise", F.lit(0).alias("start")).union(
+        spread.join(half, "pool").where("far <= limit").select("pool", "v", "noise", F.lit(1)))
     found = stored(_estimates(_moments(starts)), "estimates")
     for _ in range(steps):
-        far = points.join(found, "pool").select("pool", "start", "v", _distance().alias("far"))
+        far = points.join(found, "pool").select("pool", "start", "v", "noise", _distance().alias("far"))
         limit = far.groupBy("pool", "start").agg(F.percentile_approx("far", core).alias("limit"))
         found = stored(_estimates(_moments(far.join(limit, ["pool", "start"]).where("far <= limit"))), "estimates")
-    best = found.groupBy("pool").agg(F.min_by(F.struct("centre", "whiten"), F.struct("size", "start")).alias("best")).select("pool", "best.*")
+    best = found.groupBy("pool").agg(F.min_by(F.struct("centre", "own", "whiten"), F.struct("size", "start")).alias("best")).select("pool", "best.*")
     scale = points.join(best, "pool").groupBy("pool").agg((F.percentile_approx(_distance(), 0.5) / _chi_square(0.5)).alias("scale"))
     return stored(best.join(scale, "pool").withColumn("scale", F.greatest("scale", F.lit(1.0))), "estimates")
 
@@ -143,19 +160,19 @@ def apply_quality_rules(docs: DataFrame, confidence: float = 0.9999, least: int
 
     Base rules: at least 50 words, and at most half of them in repeated windows.
     What passes is compared with its language and source by the Mahalanobis distance
-    of its transformed counts, and rejected beyond the ``confidence`` quantile. Sources with
+    of its transformed counts, with allowance for chance in a text of its length, and rejected beyond the ``confidence`` quantile. Sources with
     under ``least`` texts of a language are pooled for it, and pools still
     smaller than that reject nothing, as they can't tell what is usual. A null lang or
     source is a value of its own. A null text has no words and fails. Rows keep
     their doc_id, null or repeated.
     """
     counts = stored(text_counts(docs).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-                    .withColumn("v", F.array(*_vector())), "text-counts")
+                    .withColumn("v", F.array(*_vector())).withColumn("noise", F.array(*_noise())), "text-counts")
     sizes = counts.where("not base_failed").groupBy("lang", "source").count().select(
         F.col("lang").alias("l"), F.col("source").alias("s"),
         F.when(F.col("count") >= least, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang"))).alias("pool"))
     pooled = counts.join(sizes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
-    points = pooled.where("not base_failed").select("pool", "v")
+    points = pooled.where("not base_failed").select("pool", "v", "noise")
     large = points.groupBy("pool").count().where(F.col("count") >= least).select("pool")
     usual = robust_estimates(points.join(large, "pool", "left_semi"))
     judged = pooled.join(usual, "pool", "left").withColumn("distance", _distance() / F.col("scale"))
