@@ -68,5 +68,18 @@ def test_moderate_flaws_are_outliers_among_clean_texts(spark):
     assert {3000, 3001} <= kept and len(kept & set(range(600))) >= 597
 
 
+def test_small_sources_and_languages_are_judged(spark):
+    """Made-up texts: a fifth of symbols in a small source of a large language, and in a small language."""
+    rnd = random.Random(6)
+    large = [(i, " ".join(_prose(rnd, rnd.randrange(60, 600))), "xx", "a") for i in range(400)]
+    small = [(1000 + i, " ".join(_prose(rnd, rnd.randrange(60, 600))), *(("xx", "b") if i % 2 else ("yy", "c"))) for i in range(60)]
+    junk = [(2000 + i, " ".join(w + "#" for w in _prose(rnd, 300)), *(("xx", "b") if i % 2 else ("yy", "c"))) for i in range(10)]
+    got = apply_quality_rules(spark.createDataFrame(large + small + junk, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == 470 and all(r.distance is not None for r in got)
+    kept = {r.doc_id for r in got if r.kept}
+    assert not kept & set(range(2000, 2010))
+    assert len(kept & set(range(1060))) >= 457
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -161,20 +161,22 @@ def apply_quality_rules(docs: DataFrame, confidence: float = 0.9999, least: int
     Base rules: at least 50 words, and at most half of them in repeated windows.
     What passes is compared with its language and source by the Mahalanobis distance
     of its transformed counts, with allowance for chance in a text of its length, and rejected beyond the ``confidence`` quantile. Sources with
-    under ``least`` texts of a language are pooled for it, and pools still
-    smaller than that reject nothing, as they can't tell what is usual. A null lang or
+    under ``least`` texts of a language are compared with all texts of that language,
+    and languages with under ``least`` texts with all documents. A null lang or
     source is a value of its own. A null text has no words and fails. Rows keep
     their doc_id, null or repeated.
     """
     counts = stored(text_counts(docs).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
                     .withColumn("v", F.array(*_vector())).withColumn("noise", F.array(*_noise())), "text-counts")
-    sizes = counts.where("not base_failed").groupBy("lang", "source").count().select(
-        F.col("lang").alias("l"), F.col("source").alias("s"),
-        F.when(F.col("count") >= least, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang"))).alias("pool"))
-    pooled = counts.join(sizes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
-    points = pooled.where("not base_failed").select("pool", "v", "noise")
-    large = points.groupBy("pool").count().where(F.col("count") >= least).select("pool")
-    usual = robust_estimates(points.join(large, "pool", "left_semi"))
+    counts = counts.withColumn("own_pool", F.to_json(F.array("lang", "source"))).withColumn("lang_pool", F.to_json(F.array("lang")))
+    everything, passed = F.lit("[]"), counts.where("not base_failed")
+    sizes = passed.groupBy("own_pool", "lang_pool").count()
+    in_language = sizes.groupBy("lang_pool").agg(F.sum("count").alias("in_language"))
+    judge = stored(sizes.join(in_language, "lang_pool").select("own_pool", F.when(F.col("count") >= least, F.col("own_pool")).when(
+        F.col("in_language") >= least, F.col("lang_pool")).otherwise(everything).alias("pool")), "pools")
+    points = passed.select(F.explode(F.array("own_pool", "lang_pool", everything)).alias("pool"), "v", "noise")
+    usual = robust_estimates(stored(points.join(judge.select("pool").distinct(), "pool", "left_semi"), "points"))
+    pooled = counts.join(judge, "own_pool", "left")
     judged = pooled.join(usual, "pool", "left").withColumn("distance", _distance() / F.col("scale"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= _chi_square(confidence), F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
