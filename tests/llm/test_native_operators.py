@@ -26,6 +26,14 @@ def _expected_lines(rows, least):
     return gone
 
 
+def test_short_repeated_lines_go_from_five_words_on(spark):
+    rows = [(1, "one two three four five\nfirst text\nfour words stay here\nnine words in a line that many pages hold"),
+            (2, "second text\none two three four five\nno other page has this line\nfour words stay here"),
+            (3, "nine words in a line that many pages hold\nthird text")]
+    got = {r.doc_id: r.text for r in remove_repeated_line_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "second text\nno other page has this line\nfour words stay here", 3: "third text"}
+
+
 def test_line_runs_equal_brute_force(spark):
     rnd = random.Random(9)
     pool = [" ".join(rnd.choice("abcdef") for _ in range(rnd.randrange(1, 6))) for _ in range(12)]

@@ -25,7 +25,7 @@ def _word_count(line: Column) -> Column:
     return F.regexp_count(line, F.lit(WORDED + "+"))
 
 
-def repeated_line_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """Lines to delete, as doc_id and line (from 0): those in a run that an earlier place holds too.
 
     Lines without a word are passed over. A run counts if it has ``min_words``
@@ -84,7 +84,7 @@ def repeated_line_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
     return deleted.distinct().join(ranks.select("doc_id", "at", "line"), ["doc_id", "at"]).select("doc_id", "line")
 
 
-def remove_repeated_line_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def remove_repeated_line_runs(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """The documents with all their columns, without lines that an earlier document or place holds.
 
     See :func:`repeated_line_runs`. The first place of a run, by doc_id and
