@@ -6,8 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tripmart.llm.arrays import U
+from tripmart.llm.repeats import Windows
 from tripmart.llm.substring_dedup import remove_repeated_passages
 from tripmart.llm.suffix_dedup import remove_repeated_strings
 
@@ -42,6 +46,18 @@ def docs(spark):
     return rows, spark.createDataFrame(rows, SCHEMA).repartition(4).cache()
 
 
+def test_passages_of_one_key_differ_in_64_bits():
+    """Two fingerprints that agree in their lower half stay apart."""
+    class Colliding(Windows):
+        def runs(self, values, row, frequent):
+            one = np.ones(2, np.int64)
+            return np.array([7, 7], U), np.array([5, 5 + (1 << 32)], U), 0 * one, np.array([0, 1]), one, 0 * one
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([1], pa.int64()), "text": ["a b c d"]})
+    found = Colliding(2, 1, True).batch_runs(batch, np.zeros(0, U))
+    assert len(set(found["body"].tolist())) == 2
+
+
 def test_passages_equal_brute_force(docs):
     rows, df = docs
     first = {}

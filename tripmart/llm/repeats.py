@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, functions as F
 from tripmart.llm.arrays import BYTE_VALUE, U, Rolling, mix, ranges, sliding_min, text_chunks, words
 from tripmart.llm.storage import stored, task_count
 
-RUN = np.dtype([("key", "i8"), ("body", "i4"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("copied", "u1")])
+RUN = np.dtype([("key", "i8"), ("body", "i8"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("copied", "u1")])
 #: Marks in ``copied``: the passage occurs again, or may hold a window twice.
 COPIED, INNER = 1, 2
-RUN_COLUMNS = "key long, body int, doc long, start int, count int"
+RUN_COLUMNS = "key long, body long, doc long, start int, count int"
 #: A key is frequent if the sample holds it so often; at most so many, the most frequent first, are.
 FREQUENT, FREQUENT_KEYS = 32, 5000
 
@@ -84,7 +84,7 @@ class Windows:
             values, row, _, _ = self.units(data, offsets)
             key, body, at, start, count, inner = self.runs(values, row, frequent)
             out = np.zeros(len(key), RUN)
-            out["key"], out["body"] = key.view(np.int64), (body & U(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+            out["key"], out["body"] = key.view(np.int64), body.view(np.int64)
             out["start"], out["count"] = start - np.searchsorted(row, at), count
             out["copied"] = inner
             out = out[known[first + at]]
@@ -207,7 +207,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, across: bool,
              .agg(F.collect_list(F.struct("key", "body", "start", "count", "copied")).alias("leads")))
     spans = "array<struct<start:int,count:int>>"
     answers = (docs.join(leads, "doc_id", "left").mapInArrow(passages, "bucket int, " + RUN_COLUMNS + ", copied boolean, text binary")
-               .groupBy("bucket").applyInArrow(resolve, f"key long, body int, first_doc long, first_start int, found {spans}, copies {spans}"))
+               .groupBy("bucket").applyInArrow(resolve, f"key long, body long, first_doc long, first_start int, found {spans}, copies {spans}"))
     at_first = (F.col("doc") == F.col("first_doc")) & (F.lit(across) | (F.col("start") == F.col("first_start")))
     found = (runs.join(answers, ["key", "body"])
              .select("doc", "start", F.explode(F.when(at_first, F.col("found")).otherwise(F.col("copies"))).alias("s"))
