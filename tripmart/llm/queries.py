@@ -85,3 +85,10 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     from tripmart.llm.decontamination import contained_items
 
     return contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def phrase_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language."""
+    from tripmart.llm.phrase_mining import mine_phrases
+
+    return mine_phrases(table(spark, folder, "documents"))
