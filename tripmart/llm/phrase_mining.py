@@ -23,7 +23,7 @@ COUNT = "decimal(15,0)"
 
 
 def _edges(docs: DataFrame, chunk: int = 1 << 24) -> DataFrame:
-    """The weighted edges of the graph: lang, node, next, n.
+    """The weighted edges of the graph: lang, node, next, n, and whole, which is n for edges of three words.
 
     Each word of a piece begins one edge: ``node`` is it and the word after it,
     ``next`` the third word. At the end of a piece the node has one word, or
@@ -44,10 +44,12 @@ def _edges(docs: DataFrame, chunk: int = 1 << 24) -> DataFrame:
                 text = pa.py_buffer(data[ranges(start, size)])
                 spans = pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int64))
                 words = pa.LargeStringArray.from_buffers(len(start), spans, text).dictionary_encode()
-                code = words.indices.to_numpy()
+                code = words.indices.to_numpy().astype(np.int64)
                 after = [np.concatenate([np.where(piece[i:] == piece[:-i], code[i:], -1), np.full(min(i, len(code)), -1)])[:len(code)] for i in (1, 2)]
                 langs = batch["lang"].slice(first, len(offsets) - 1).dictionary_encode()
                 counted = pa.table({"lang": langs.indices.to_numpy()[row], "a": code, "b": after[0], "c": after[1]}).group_by(["a", "b", "c", "lang"]).aggregate([([], "count_all")])
+                # Neighbours that begin alike take less room in a compressed shuffle.
+                counted = counted.take(np.argsort(counted["a"].to_numpy() * (1 << 32) + counted["b"].to_numpy()))
                 word = lambda c: words.dictionary.take(pc.if_else(pc.less(counted[c], 0), None, counted[c]))
                 columns = {"lang": langs.dictionary.take(counted["lang"]), "node": pc.binary_join_element_wise(word("a"), word("b"), pa.scalar(" ", pa.large_string()), null_handling="skip"),
                            "next": pc.fill_null(word("c"), ""), "n": counted["count_all"]}
@@ -55,7 +57,8 @@ def _edges(docs: DataFrame, chunk: int = 1 << 24) -> DataFrame:
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     return (texts.mapInArrow(grams, "lang string, node string, next string, n long")
-            .repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n")))
+            .repartition("lang", "node").groupBy("lang", "node", "next")
+            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("next") != "", F.col("n"))).alias("whole")))
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -71,7 +74,8 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
                        F.struct(F.substring_index("node", " ", 1).alias("phrase"), F.lit(1).alias("size")),
                        F.when(F.col("node").contains(" ") & (F.col("n") >= least), F.struct(F.col("node").alias("phrase"), F.lit(2).alias("size"))))
     shorter = flow.select("lang", "n", F.explode(F.array_compact(prefixes)).alias("p")).groupBy("lang", "p.phrase", "p.size").agg(F.sum("n").alias("n"))
-    longest = edges.where((F.col("next") != "") & (F.col("n") >= least)).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n")
+    # A condition on a sum, unlike one on next, stays above the shuffle, which both uses of the edges then share.
+    longest = edges.where(F.col("whole") >= least).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n")
     return stored(shorter.where((F.col("n") >= least) | (F.col("size") == 0)).union(longest), "phrase-counts")
 
 
