@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tripmart.llm.arrays import pieces_between, ranges, text_chunks
+from tripmart.llm.arrays import pieces_between, text_chunks
 from tripmart.llm.storage import stored
 
 #: Bytes between words, and bytes that end a piece of text; no phrase spans two pieces.
@@ -22,8 +22,8 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 COUNT = "decimal(15,0)"
 
 
-def _edges(docs: DataFrame, chunk: int = 1 << 24) -> DataFrame:
-    """The weighted edges of the graph: lang, node, next, n, and whole, which is n for edges of three words.
+def _edges(docs: DataFrame, chunk: int = 1 << 23) -> DataFrame:
+    """The weighted edges of the graph, in parts to be summed: lang, node, next, n.
 
     Each word of a piece begins one edge: ``node`` is it and the word after it,
     ``next`` the third word. At the end of a piece the node has one word, or
@@ -36,14 +36,13 @@ def _edges(docs: DataFrame, chunk: int = 1 << 24) -> DataFrame:
             for first, data, offsets in text_chunks(batch["text"], chunk):
                 data = LOWER[data]
                 stop = STOP[data]
-                start, end, row = pieces_between(GAP[data] | stop, offsets)
+                between = GAP[data] | stop
+                start, end, row = pieces_between(between, offsets)
                 if not len(start):
                     continue
                 piece = np.cumsum(stop)[start] + row
-                size = end - start
-                text = pa.py_buffer(data[ranges(start, size)])
-                spans = pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int64))
-                words = pa.LargeStringArray.from_buffers(len(start), spans, text).dictionary_encode()
+                spans = pa.py_buffer(np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64))
+                words = pa.LargeStringArray.from_buffers(len(start), spans, pa.py_buffer(data[~between])).dictionary_encode()
                 code = words.indices.to_numpy().astype(np.int64)
                 after = [np.concatenate([np.where(piece[i:] == piece[:-i], code[i:], -1), np.full(min(i, len(code)), -1)])[:len(code)] for i in (1, 2)]
                 langs = batch["lang"].slice(first, len(offsets) - 1).dictionary_encode()
@@ -56,9 +55,7 @@ def _edges(docs: DataFrame, chunk: int = 1 << 24) -> DataFrame:
                 yield from pa.table({k: v.cast(pa.int64() if k == "n" else pa.string()) for k, v in columns.items()}).combine_chunks().to_batches(100_000)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return (texts.mapInArrow(grams, "lang string, node string, next string, n long")
-            .repartition("lang", "node").groupBy("lang", "node", "next")
-            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("next") != "", F.col("n"))).alias("whole")))
+    return texts.mapInArrow(grams, "lang string, node string, next string, n long").repartition("lang", "node")
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -69,13 +66,14 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     word's count. The empty phrase counts all words of a language.
     """
     edges = _edges(docs)
-    flow = edges.groupBy("lang", "node").agg(F.sum("n").alias("n"))
+    # Both sums need every column of the edges and filter only afterwards, so that they share one shuffle.
+    goes_on, ends = (F.sum(F.when(at, F.col("n")).otherwise(0)) for at in (F.col("next") != "", F.col("next") == ""))
+    flow = edges.groupBy("lang", "node").agg((goes_on + ends).alias("n"))
     prefixes = F.array(F.struct(F.lit("").alias("phrase"), F.lit(0).alias("size")),
                        F.struct(F.substring_index("node", " ", 1).alias("phrase"), F.lit(1).alias("size")),
                        F.when(F.col("node").contains(" ") & (F.col("n") >= least), F.struct(F.col("node").alias("phrase"), F.lit(2).alias("size"))))
     shorter = flow.select("lang", "n", F.explode(F.array_compact(prefixes)).alias("p")).groupBy("lang", "p.phrase", "p.size").agg(F.sum("n").alias("n"))
-    # A condition on a sum, unlike one on next, stays above the shuffle, which both uses of the edges then share.
-    longest = edges.where(F.col("whole") >= least).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n")
+    longest = edges.groupBy("lang", "node", "next").agg(F.sum(F.when(F.col("next") != "", F.col("n"))).alias("n")).where(F.col("n") >= least).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n")
     return stored(shorter.where((F.col("n") >= least) | (F.col("size") == 0)).union(longest), "phrase-counts")
 
 
