@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tripmart.llm.arrays import pieces_between, text_chunks
-from tripmart.llm.storage import stored
+from tripmart.llm.arrays import BYTE_VALUE, Rolling, U, mix, pieces_between, text_chunks
+from tripmart.llm.storage import stored, task_count
 
 #: Bytes between words, and bytes that end a piece of text; no phrase spans two pieces.
 GAP, STOP = np.zeros(256, bool), np.zeros(256, bool)
@@ -23,39 +23,65 @@ COUNT = "decimal(15,0)"
 
 
 def _edges(docs: DataFrame, chunk: int = 1 << 23) -> DataFrame:
-    """The weighted edges of the graph, in parts to be summed: lang, node, next, n.
+    """The weighted edges of the graph, in parts to be summed: lang, bucket, node, next, n.
 
     Each word of a piece begins one edge: ``node`` is it and the word after it,
     ``next`` the third word. At the end of a piece the node has one word, or
     next is empty. Equal edges are summed per stretch of text before they
-    move, and then meet where all edges of their node are.
+    move. Those of a bucket, which holds all edges of its nodes, travel as the sorted lines of one
+    text: that compresses to half the size of a row for each edge.
     """
+    buckets = 4 * task_count(docs)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch["text"], chunk):
-                data = LOWER[data]
-                stop = STOP[data]
-                between = GAP[data] | stop
-                start, end, row = pieces_between(between, offsets)
-                if not len(start):
-                    continue
-                piece = np.cumsum(stop)[start] + row
-                spans = pa.py_buffer(np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64))
-                words = pa.LargeStringArray.from_buffers(len(start), spans, pa.py_buffer(data[~between])).dictionary_encode()
-                code = words.indices.to_numpy().astype(np.int64)
-                after = [np.concatenate([np.where(piece[i:] == piece[:-i], code[i:], -1), np.full(min(i, len(code)), -1)])[:len(code)] for i in (1, 2)]
-                langs = batch["lang"].slice(first, len(offsets) - 1).dictionary_encode()
-                counted = pa.table({"lang": langs.indices.to_numpy()[row], "a": code, "b": after[0], "c": after[1]}).group_by(["a", "b", "c", "lang"]).aggregate([([], "count_all")])
-                # Neighbours that begin alike take less room in a compressed shuffle.
-                counted = counted.take(np.argsort(counted["a"].to_numpy() * (1 << 32) + counted["b"].to_numpy()))
-                word = lambda c: words.dictionary.take(pc.if_else(pc.less(counted[c], 0), None, counted[c]))
-                columns = {"lang": langs.dictionary.take(counted["lang"]), "node": pc.binary_join_element_wise(word("a"), word("b"), pa.scalar(" ", pa.large_string()), null_handling="skip"),
-                           "next": pc.fill_null(word("c"), ""), "n": counted["count_all"]}
-                yield from pa.table({k: v.cast(pa.int64() if k == "n" else pa.string()) for k, v in columns.items()}).combine_chunks().to_batches(100_000)
+            for lang in batch["lang"].unique():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                for _, data, offsets in text_chunks(texts, chunk):
+                    bucket, lines = _lines(data, offsets, buckets)
+                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(lines)), "bucket": bucket, "lines": lines})
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(grams, "lang string, node string, next string, n long").repartition("lang", "node")
+    dealt = texts.mapInArrow(grams, "lang string, bucket long, lines string").repartition("lang", "bucket")
+    part = F.split("line", "\t")
+    return (dealt.select("lang", "bucket", F.explode(F.split("lines", "\n")).alias("line"))
+            .select("lang", "bucket", part[0].alias("node"), part[1].alias("next"), part[2].cast("long").alias("n")))
+
+
+def _lines(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.Array]:
+    """Buckets, and the edges of each as lines of node, next and n with tabs between them."""
+    data = LOWER[data]
+    stop = STOP[data]
+    between = GAP[data] | stop
+    start, end, row = pieces_between(between, offsets)
+    if not len(start):
+        return np.zeros(0, np.int64), pa.array([], pa.string())
+    piece = np.cumsum(stop)[start] + row
+    spans = np.concatenate([[0], np.cumsum(end - start)])
+    data = data[~between]
+    words = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(spans), pa.py_buffer(data)).dictionary_encode()
+    code = words.indices.to_numpy()
+    after = [np.full(len(code), -1, np.int32) for _ in range(2)]
+    for i, codes in enumerate(after, 1):
+        codes[:-i] = np.where(piece[i:] == piece[:-i], code[i:], -1)
+    edges = pa.table({"a": code, "b": after[0], "c": after[1]}).group_by(["a", "b", "c"]).aggregate([([], "count_all")])
+
+    _, ends, text = words.dictionary.buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(words.dictionary) + 1]
+    name = np.append(Rolling(BYTE_VALUE[np.frombuffer(text, np.uint8)[:ends[-1]]]).of(ends[:-1], ends[1:]), U(0))
+    a, b = edges["a"].to_numpy(), edges["b"].to_numpy()
+    bucket = (mix(name[a] + mix(name[b])) % U(buckets)).astype(np.int64)
+    rank = np.empty(len(name), np.int64)
+    rank[pc.sort_indices(words.dictionary).to_numpy()] = np.arange(len(name) - 1)
+    rank[-1] = -1
+    order = np.lexsort((rank[b], rank[a], bucket))
+    edges, bucket = edges.take(order), bucket[order]
+    word = lambda c: words.dictionary.take(pc.if_else(pc.less(edges[c], 0), None, edges[c]))
+    node = pc.binary_join_element_wise(word("a"), word("b"), pa.scalar(" ", pa.large_string()), null_handling="skip")
+    line = pc.binary_join_element_wise(node, pc.fill_null(word("c"), ""), edges["count_all"].cast(pa.large_string()), pa.scalar("\t", pa.large_string()))
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    lists = pa.LargeListArray.from_arrays(np.append(first, len(bucket)), line.combine_chunks())
+    return bucket[first], pc.binary_join(lists, pa.scalar("\n", pa.large_string())).cast(pa.string())
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -66,14 +92,12 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     word's count. The empty phrase counts all words of a language.
     """
     edges = _edges(docs)
-    # Both sums need every column of the edges and filter only afterwards, so that they share one shuffle.
-    goes_on, ends = (F.sum(F.when(at, F.col("n")).otherwise(0)) for at in (F.col("next") != "", F.col("next") == ""))
-    flow = edges.groupBy("lang", "node").agg((goes_on + ends).alias("n"))
+    flow = edges.groupBy("lang", "bucket", "node").agg(F.sum("n").alias("n"))
     prefixes = F.array(F.struct(F.lit("").alias("phrase"), F.lit(0).alias("size")),
                        F.struct(F.substring_index("node", " ", 1).alias("phrase"), F.lit(1).alias("size")),
                        F.when(F.col("node").contains(" ") & (F.col("n") >= least), F.struct(F.col("node").alias("phrase"), F.lit(2).alias("size"))))
     shorter = flow.select("lang", "n", F.explode(F.array_compact(prefixes)).alias("p")).groupBy("lang", "p.phrase", "p.size").agg(F.sum("n").alias("n"))
-    longest = edges.groupBy("lang", "node", "next").agg(F.sum(F.when(F.col("next") != "", F.col("n"))).alias("n")).where(F.col("n") >= least).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n")
+    longest = edges.where("next != ''").groupBy("lang", "bucket", "node", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n")
     return stored(shorter.where((F.col("n") >= least) | (F.col("size") == 0)).union(longest), "phrase-counts")
 
 
