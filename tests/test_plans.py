@@ -88,7 +88,7 @@ def test_one_day_touches_a_small_share_of_stored_rows(spark, sf001):
 
     # At this size the default file size holds a whole month in one file;
     # smaller files make the per-file key ranges visible.
-    wh = q.Warehouse(spark, q.new_run_dir(spark, "layout"), created_here=True, rows_per_file=1000)
+    wh = q.Warehouse(spark, q.new_run_dir(spark, "layout"), rows_per_file=1000)
     wh.apply_trip_deliveries(q.Layers(spark, sf001).landed("trip_records"))
     wh.build_fact()
     raw_share = _row_group_share(wh.path("raw_trips"), "pickup_datetime",

@@ -53,7 +53,7 @@ def test_trip_landings_equal_batch_upsert(spark, sf0001):
     run = tempfile.mkdtemp(prefix="stream-")
     landed = q.all_trip_deliveries(q.Layers(spark, sf0001))
     land(landed, f"{run}/landing")
-    wh = Warehouse(spark, f"{run}/wh", created_here=True)
+    wh = Warehouse(spark, f"{run}/wh")
 
     def start():
         return start_trip_landings(spark, f"{run}/notices/*", landed.schema, wh, f"{run}/ckpt")

@@ -19,7 +19,7 @@ from tripmart.sources.zones import ZoneLoadRefused
 
 
 def new_wh(spark) -> Warehouse:
-    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), created_here=True)
+    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
 
 
 def _raw_sorted(df):

@@ -82,10 +82,13 @@ def dim_weather(staged_weather: DataFrame) -> DataFrame:
 # so each month's files come out in date order and a busy date still splits.
 LAYOUT_KEYS = ["source_month", "pickup_date", "trip_id"]
 
+# Columns of a staged trip that the fact leaves out unless its model adds them.
+STAGED_ONLY = ("vendor_id", "congestion_surcharge", "airport_fee")
+
 DEDUP_ORDER = ("tip_amount", "payment_type_id", "passenger_count", "tolls_amount")
 
 
-def dedupe_fact_rows(rows: DataFrame, priority: str | None = None) -> DataFrame:
+def dedupe_fact_rows(rows: DataFrame, priority: str | None = None, columns: list[str] = FACT_COLUMNS) -> DataFrame:
     """One fact-shaped row per ``trip_id``.
 
     The window hashes on the id; its ``row_number() = 1`` filter is planned as
@@ -98,7 +101,7 @@ def dedupe_fact_rows(rows: DataFrame, priority: str | None = None) -> DataFrame:
         [F.col(c).asc_nulls_last() for c in DEDUP_ORDER]
     w = Window.partitionBy("trip_id").orderBy(*order)
     kept = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return kept.select(*FACT_COLUMNS)
+    return kept.select(*columns)
 
 
 def clustered(fact: DataFrame) -> DataFrame:
@@ -106,21 +109,30 @@ def clustered(fact: DataFrame) -> DataFrame:
     return fact.repartitionByRange(*LAYOUT_KEYS).sortWithinPartitions(*LAYOUT_KEYS)
 
 
-def build_clustered_fact(staged: DataFrame) -> DataFrame:
+def fact_rows(staged: DataFrame, added: dict[str, str] | None = None) -> DataFrame:
+    """Valid staged trips, copies included, as fact rows with further columns given as SQL expressions."""
+    valid = staged.where(F.col("is_valid"))
+    if not added:
+        return fact_columns(valid)
+    return fact_columns(valid, carry=STAGED_ONLY).withColumns({name: F.expr(sql) for name, sql in added.items()})
+
+
+def build_clustered_fact(staged: DataFrame, columns: list[str] = FACT_COLUMNS, added: dict[str, str] | None = None) -> DataFrame:
     """The trip fact, deduplicated, then laid out by file month and pickup date."""
-    return clustered(dedupe_fact_rows(fact_columns(staged.where(F.col("is_valid")))))
+    return clustered(dedupe_fact_rows(fact_rows(staged, added), columns=columns))
 
 
-def upsert_clustered_fact(staged: DataFrame, stored: DataFrame) -> DataFrame:
+def upsert_clustered_fact(staged: DataFrame, stored: DataFrame, columns: list[str] = FACT_COLUMNS,
+                          added: dict[str, str] | None = None) -> DataFrame:
     """Stored fact rows, replaced by id with the fact of ``staged``, laid out by date.
 
     Any valid staged copy of a trip beats its stored row; among staged copies
     the usual order decides. Since a trip's copies share its month, the
     result covers exactly the months of ``staged`` and ``stored``.
     """
-    new = fact_columns(staged.where(F.col("is_valid"))).withColumn("_new", F.lit(1))
-    old = stored.select(*FACT_COLUMNS).withColumn("_new", F.lit(0))
-    return clustered(dedupe_fact_rows(new.unionByName(old), priority="_new"))
+    new = fact_rows(staged, added).withColumn("_new", F.lit(1))
+    old = stored.withColumn("_new", F.lit(0))
+    return clustered(dedupe_fact_rows(new.unionByName(old, allowMissingColumns=True), "_new", columns))
 
 
 def fact_columns(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

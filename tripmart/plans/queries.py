@@ -29,13 +29,12 @@ from tripmart.schemas import RAW_ZONES
 from tripmart.session import new_run_dir
 from tripmart.sources.requests import resolve_run_requests
 from tripmart.sources.trips import conform_trips
-from tripmart.sources.weather import quarantined_payloads
 from tripmart.sources.zones import ZoneLoadRefused
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """A new, empty warehouse folder under the shared folder."""
-    return Warehouse(spark, new_run_dir(spark, label), created_here=True)
+    return Warehouse(spark, new_run_dir(spark, label))
 
 
 def all_trip_deliveries(layers: Layers) -> DataFrame:
@@ -88,8 +87,10 @@ def flatten_weather_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_weather_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather payloads refused on load, with the lengths of their arrays."""
-    return quarantined_payloads(Layers(spark, folder).landed("weather_payloads"))
+    """Weather payloads refused on load and set aside, with the lengths of their arrays."""
+    wh = fresh_warehouse(spark, "quarantined_weather_payloads")
+    wh.apply_weather_payloads(Layers(spark, folder).landed("weather_payloads"))
+    return wh.refused_weather().drop("reason", "hourly")
 
 
 def ingestion_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,9 +130,16 @@ def stage_trips_query(spark: SparkSession, folder: str) -> DataFrame:
     return open_layers(spark, folder).staged_trips
 
 
+def _stored(L: Layers, name: str, df: DataFrame) -> DataFrame:
+    """Store a table in full, in the warehouse that was asked or else in a fresh one, and read it back."""
+    wh = L.warehouse if isinstance(L, StoredLayers) else fresh_warehouse(L.spark, name)
+    return wh.replace(name, df)
+
+
 def stage_zones_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The zone dimension with missing texts shown as Unknown."""
-    return open_layers(spark, folder).zones
+    """Store the zone dimension, with missing texts shown as Unknown."""
+    L = open_layers(spark, folder)
+    return _stored(L, "dim_zone", L.zones)
 
 
 def stage_weather_hours_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +168,22 @@ def incremental_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact()
 
 
+def upsert_with_model_change(spark: SparkSession, folder: str, since: str = "2024-03-01 00:00:00 UTC") -> DataFrame:
+    """Upsert the fact after each delivery; from ``since`` on it also has the vendor and no longer the speed."""
+    wh = fresh_warehouse(spark, "upsert_with_model_change")
+    landed = all_trip_deliveries(Layers(spark, folder))
+    change_at = spark.range(1).select(F.unix_micros(F.lit(since).cast("timestamp"))).first()[0]
+    changed = False
+    for key in [*delivery_keys(landed), None]:
+        if not changed and (key is None or key[1] >= change_at):
+            wh.change_fact_model(add={"vendor_id": "vendor_id"}, drop=["avg_speed_mph"])
+            changed = True
+        if key:
+            wh.apply_trip_deliveries(one_delivery(landed, key))
+            wh.upsert_fact()
+    return wh.fact()
+
+
 def cluster_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact grouped and ordered by pickup date."""
     wh = fresh_warehouse(spark, "cluster_fact_by_date")
@@ -173,26 +197,32 @@ def zone_date_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- marts
+def _zone_demand(L: Layers) -> DataFrame:
+    return M.mart_hourly_zone_demand(L.fact, L.zones, L.dates)
+
+
 def mart_hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips, mean fare and distance per pickup zone, hour and day type."""
+    """Store trips, mean fare and distance per pickup zone, hour and day type."""
     L = open_layers(spark, folder)
-    return M.mart_hourly_zone_demand(L.fact, L.zones, L.dates)
+    return _stored(L, "mart_hourly_zone_demand", _zone_demand(L))
 
 
 def mart_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Per weather category: hours and unweighted hourly means."""
+    """Store, per weather category, hours and unweighted hourly means."""
     L = open_layers(spark, folder)
-    return M.mart_weather_impact(L.fact, L.weather)
+    return _stored(L, "mart_weather_impact", M.mart_weather_impact(L.fact, L.weather))
 
 
 def mart_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly trips, revenue, mean fare, change and three-row mean."""
-    return M.mart_monthly_revenue(open_layers(spark, folder).fact)
+    """Store monthly trips, revenue, mean fare, change and three-row mean."""
+    L = open_layers(spark, folder)
+    return _stored(L, "mart_monthly_revenue", M.mart_monthly_revenue(L.fact))
 
 
 def mart_data_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file month: raw, valid and rejected rows with three reasons."""
-    return M.mart_data_quality(open_layers(spark, folder).staged_trips)
+    """Store, per file month, raw, valid and rejected rows with three reasons."""
+    L = open_layers(spark, folder)
+    return _stored(L, "mart_data_quality", M.mart_data_quality(L.staged_trips))
 
 
 def hourly_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,17 +266,20 @@ def trips_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- checks
-def _check_tables(L: Layers) -> dict[str, DataFrame]:
+def _check_tables(L: Layers, fact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables that checks read. Without a stored fact one is stored first, so that trips are deduplicated once."""
+    if fact is None:
+        fact = L.fact if isinstance(L, StoredLayers) else fresh_warehouse(L.spark, "checks").replace("fact_trips", L.fact)
     return {
         "stage_trips": L.staged_trips,
-        "build_fact_trips": L.fact,
+        "build_fact_trips": fact,
         "stage_zones": L.zones,
         "stage_weather_hours": L.staged_weather,
         "dim_zone": L.zones,
         "dim_date": L.dates,
         "dim_payment": L.payments,
         "dim_weather": L.weather,
-        "mart_weather_impact": M.mart_weather_impact(L.fact, L.weather),
+        "mart_weather_impact": M.mart_weather_impact(fact, L.weather),
     }
 
 
@@ -267,8 +300,8 @@ def check_payment_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_dimension_links(spark: SparkSession, folder: str) -> DataFrame:
     """Fact values without a dimension row."""
-    L = open_layers(spark, folder)
-    return Q.check_dimension_links(L.fact, L.zones, L.payments, L.dates)
+    tables = _check_tables(open_layers(spark, folder))
+    return Q.check_dimension_links(*(tables[t] for t in ("build_fact_trips", "dim_zone", "dim_payment", "dim_date")))
 
 
 def check_dropoff_after_pickup(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,10 +323,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the fact, then run all 27 checks against the stored tables."""
     L = Layers(spark, folder)
     wh = fact_warehouse(spark, folder, "quality_report")
-    tables = _check_tables(L)
+    tables = _check_tables(L, wh.fact())
     tables["stage_trips"] = stage_trips(wh.raw_trips())
-    tables["build_fact_trips"] = wh.fact()
-    tables["mart_weather_impact"] = M.mart_weather_impact(wh.fact(), L.weather)
     return Q.quality_report(tables)
 
 
@@ -311,7 +342,7 @@ def peak_hours(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
 
 def top_pickup_zones(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The busiest pickup zones, equal names merged."""
-    return A.top_pickup_zones(mart_hourly_zone_demand(spark, folder), k)
+    return A.top_pickup_zones(_zone_demand(open_layers(spark, folder)), k)
 
 
 def late_night_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +365,7 @@ def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_zone_labels(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The busiest ``borough - zone`` labels."""
-    return A.top_zone_labels(mart_hourly_zone_demand(spark, folder), k)
+    return A.top_zone_labels(_zone_demand(open_layers(spark, folder)), k)
 
 
 def day_top_zones(spark: SparkSession, folder: str, day: str = "2024-01-15", k: int = 10) -> DataFrame:
@@ -387,12 +418,12 @@ def zone_growth(spark: SparkSession, folder: str, before: str = "2024-02", after
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue in month order."""
-    return A.revenue_trend(mart_monthly_revenue(spark, folder))
+    return A.revenue_trend(M.mart_monthly_revenue(open_layers(spark, folder).fact))
 
 
 def rejections_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality mart in month order."""
-    return A.rejections_by_month(mart_data_quality(spark, folder))
+    return A.rejections_by_month(M.mart_data_quality(open_layers(spark, folder).staged_trips))
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,7 +517,8 @@ def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- weather
 def weather_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Weather categories by trips per hour."""
-    return A.weather_ranking(mart_weather_impact(spark, folder))
+    L = open_layers(spark, folder)
+    return A.weather_ranking(M.mart_weather_impact(L.fact, L.weather))
 
 
 def monthly_weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,17 +44,24 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the latest raw data, rebuild and store every table, and list what each holds."""
+def load_everything(spark: SparkSession, folder: str, label: str, trips: DataFrame) -> Warehouse:
+    """A fresh warehouse with the landed zones and weather of ``folder`` and the deliveries ``trips``."""
     from tripmart.plans.layers import Layers
-    from tripmart.plans.queries import all_trip_deliveries, fresh_warehouse
+    from tripmart.plans.queries import fresh_warehouse
 
-    wh, landed = fresh_warehouse(spark, "rebuild_warehouse"), Layers(spark, folder)
+    wh, landed = fresh_warehouse(spark, label), Layers(spark, folder)
     try:
         wh.load_zones(landed.landed("zone_lookup"))
     except ZoneLoadRefused:
         # A first load that is refused leaves no zones.
         wh.replace("raw_zones", spark.createDataFrame([], RAW_ZONES))
     wh.apply_weather_payloads(landed.landed("weather_payloads"))
-    wh.apply_trip_deliveries(all_trip_deliveries(landed))
-    return table_sizes(refresh_tables(wh))
+    wh.apply_trip_deliveries(trips)
+    return wh
+
+
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the latest raw data, rebuild and store every table, and list what each holds."""
+    from tripmart.plans.queries import Layers, all_trip_deliveries
+
+    return table_sizes(refresh_tables(load_everything(spark, folder, "rebuild_warehouse", all_trip_deliveries(Layers(spark, folder)))))

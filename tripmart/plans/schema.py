@@ -1,72 +1,55 @@
-"""Keeping a stored fact in step with a fact model whose columns change.
+"""The columns of the stored trip fact, which may change while the table stays in use.
 
-The table's current column list is stored beside its data. Months rewritten
-by an upsert get the new columns; older months keep their files, and readers
-read the whole table with the current schema, so those rows show NULL in new
-columns and removed columns disappear. Nothing old is rewritten unless a
-column changes type.
+Every upsert writes, and every reader sees, the columns of the model that was
+set last. Stored months keep their files: a column they lack reads as NULL, and one
+that the model no longer has is passed over, until an upsert rewrites the month.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tripmart.operators.staging import stage_trips
-from tripmart.plans.warehouse import Warehouse
+from tripmart.operators.star import DEDUP_ORDER, LAYOUT_KEYS, fact_rows
+from tripmart.schemas import FACT_TRIPS
 
 
-def save_schema(wh: Warehouse, table: str, schema: StructType) -> None:
-    wh.spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1) \
-        .write.mode("overwrite").json(f"{wh.path(table)}/_schema")
+@dataclass(frozen=True)
+class FactModel:
+    """Columns of the fact in order, and the expression of each that isn't one of the usual ones."""
 
+    schema: StructType = FACT_TRIPS
+    added: dict[str, str] = field(default_factory=dict)
 
-def current_schema(wh: Warehouse, table: str) -> StructType | None:
-    try:
-        row = wh.spark.read.json(f"{wh.path(table)}/_schema").first()
-    except AnalysisException:
-        return None
-    return StructType.fromJson(json.loads(row["schema"])) if row else None
-
+    def changed(self, staged: DataFrame, add: dict[str, str], drop: list[str]) -> FactModel:
+        """With columns added, as SQL over the staged trip and the usual fact columns, and others removed."""
+        if kept := set(drop) & {*LAYOUT_KEYS, *DEDUP_ORDER[:1]}:
+            raise ValueError(f"the fact needs {sorted(kept)}")
+        if unknown := set(drop) - set(self.schema.fieldNames()):
+            raise ValueError(f"the fact has no {sorted(unknown)}")
+        if again := set(add) & set(self.schema.fieldNames()):
+            raise ValueError(f"the fact has {sorted(again)} already; a column can't change its meaning")
+        types = fact_rows(staged, add).schema
+        fields = [f for f in self.schema.fields if f.name not in drop] + [StructField(c, types[c].dataType) for c in add]
+        return FactModel(StructType(fields), {c: e for c, e in {**self.added, **add}.items() if c not in drop})
 
-def read_with_schema(wh: Warehouse, table: str) -> DataFrame:
-    schema = current_schema(wh, table)
-    reader = wh.spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(wh.path(table))
-    return df.select(*schema.fieldNames()) if schema is not None else df
 
+def save_model(folder: str, staged: DataFrame, model: FactModel, version: int) -> None:
+    """Add a version of the model; earlier ones stay, so a stop half-way loses nothing."""
+    staged.sparkSession.createDataFrame([(version, model.schema.json(), json.dumps(model.added))], "version int, columns string, added string") \
+        .coalesce(1).write.mode("append").json(folder)
 
-def sync_fact_columns(wh: Warehouse, model: Callable[[DataFrame], DataFrame],
-                      table: str = "fact_trips") -> DataFrame:
-    """Upsert the fact with ``model`` (staged trips to fact rows), syncing its columns.
 
-    Same rule as :meth:`Warehouse.upsert_fact`: the batch covers raw months at
-    or after the table's latest month and replaces rows by ``trip_id``. Old
-    rows of rewritten months are projected onto the model's columns, missing
-    ones as NULL. Returns the whole table read with the model's schema.
-    """
-    old_schema = current_schema(wh, table) or wh.spark.read.parquet(wh.path(table)).schema
-    high = wh.fact_high_month()
-    raw = wh.raw_trips()
-    if high is not None:
-        raw = raw.where(F.col("source_month") >= high)
-    batch = model(stage_trips(raw))
-    old_types = {f.name: f.dataType for f in old_schema.fields}
-    for field in batch.schema.fields:
-        if field.name in old_types and old_types[field.name] != field.dataType:
-            raise ValueError(f"{field.name} changes type; rebuild the table in full")
-    old = wh.spark.read.schema(old_schema).parquet(wh.path(table))
-    if high is not None:
-        old = old.where(F.col("source_month") >= high)
-    kept = (old.join(batch.select("trip_id"), "trip_id", "left_anti")
-            .join(F.broadcast(batch.select("source_month").distinct()), "source_month", "left_semi"))
-    merged = batch.unionByName(kept, allowMissingColumns=True).select(*batch.columns)
-    wh._write_fact(wh.materialized(merged), table)
-    save_schema(wh, table, batch.schema)
-    return read_with_schema(wh, table)
+def stored_model(spark, folder: str) -> tuple[FactModel, int]:
+    """The latest model in ``folder`` and its version; the usual one, 0, if none was ever set."""
+    try:
+        row = spark.read.schema("version int, columns string, added string").json(folder).orderBy(F.desc("version")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    return (FactModel(StructType.fromJson(json.loads(row["columns"])), json.loads(row["added"])), row["version"]) if row else (FactModel(), 0)

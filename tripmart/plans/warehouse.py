@@ -6,8 +6,10 @@ Layout (all Parquet):
   pickup time so that a one-day filter skips most row groups.
 - ``raw_zones/``: the zone table, replaced in full.
 - ``raw_weather/source_month=YYYY-MM/``: flattened weather hours.
+- ``refused_weather/``: payloads that were not loaded, with the reason.
 - ``ingestion_log/``: append-only log, one row per load.
 - ``fact_trips/source_month=YYYY-MM/``: the trip fact, clustered by pickup date.
+- ``fact_model/``: the fact's columns, a version for every change.
 - ``daily_zone_kpis/<version>/``: the stored daily rollup; readers use the newest
   version whose commit marker exists.
 - ``fact_by_date/`` and ``fact_by_zone/``: clustered copies of the fact.
@@ -27,11 +29,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact, build_fact_trips, clustered, upsert_clustered_fact
-from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS
+from tripmart.operators.star import build_clustered_fact, clustered, upsert_clustered_fact
+from tripmart.plans.schema import FactModel, save_model, stored_model
+from tripmart.schemas import FACT_COLUMNS, INGESTION_LOG, INGESTION_LOG_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, RAW_WEATHER
 from tripmart.session import shared_dir
 from tripmart.sources.trips import conform_trips
-from tripmart.sources.weather import accepted_payloads, flatten_payloads
+from tripmart.sources.weather import PAYLOAD_SCHEMA, flatten_payloads, payload_lengths, refused_payloads
 from tripmart.sources.zones import ZoneLoadRefused, conform_zones, zone_gate_failures
 
 TRIPS, ZONES, WEATHER = "yellow_trips", "taxi_zones", "weather_hourly"
@@ -44,12 +47,9 @@ DEFAULT_ROWS_PER_FILE = 1_000_000
 class Warehouse:
     """Stored tables under ``root``, a folder every executor can reach."""
 
-    def __init__(self, spark: SparkSession, root: str, created_here: bool = False,
-                 rows_per_file: int = DEFAULT_ROWS_PER_FILE):
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Only folders this object created in this run may ever be deleted by it.
-        self.created_here = created_here
         # Files are cut from rows already sorted by the layout keys, so each
         # file (and its row groups) covers a narrow range of those keys.
         self.rows_per_file = rows_per_file
@@ -135,6 +135,10 @@ class Warehouse:
             return self.spark.createDataFrame([], RAW_TRIPS)
         return self.spark.read.parquet(self.path("raw_trips")).select(*RAW_TRIP_COLUMNS)
 
+    def replace_trips(self, raw: DataFrame) -> int:
+        """Replace the months of these raw trips; returns the number of rows written."""
+        return self._write_months(raw, "raw_trips", ["pickup_datetime"])
+
     def delivery_plan(self, landed: DataFrame, resume: bool = False) -> tuple[list, list]:
         """Deliveries to log and, per month, the delivery to write.
 
@@ -189,7 +193,7 @@ class Warehouse:
                 .select("source_month", F.timestamp_micros("landed_us").alias("landed_at"))
             rows = landed.join(keys,
                                ["source_month", "landed_at"], "left_semi")
-            written = self._write_months(conform_trips(rows), "raw_trips", ["pickup_datetime"])
+            written = self.replace_trips(conform_trips(rows))
             expected = sum(r["rows_loaded"] for r in to_write)
             if written != expected:
                 raise RuntimeError(f"raw trip load wrote {written} rows, deliveries hold {expected}; nothing logged")
@@ -200,24 +204,34 @@ class Warehouse:
         self.append_log(entries)
         return len(pending)
 
-    def drop_month(self, month: str) -> None:
-        """Remove one month partition of the raw trip table.
+    def empty_months(self, table: str, months: list[str]) -> None:
+        """Replace stored months by nothing, leaving all other months' files as they are.
 
-        Deletion is limited to warehouses this object created in this run;
-        for a long-lived shared table use the catalog's partition drop.
+        Works on a warehouse of any age, and again after a stop half-way. The
+        month's folder stays, with an empty file.
         """
-        if not self.created_here:
-            raise PermissionError("drop_month only deletes from a warehouse created in this run")
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        target = jvm.org.apache.hadoop.fs.Path(f"{self.path('raw_trips')}/source_month={month}")
-        fs = target.getFileSystem(conf)
-        if fs.exists(target):
-            fs.delete(target, True)
+        columns = self.spark.read.parquet(self.path(table)).drop("source_month")
+        nothing = self.spark.createDataFrame([], columns.schema).coalesce(1)
+        for month in months:
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/source_month={month}")
+
+    def months(self, table: str) -> list[str]:
+        """The file months that ``table`` has rows of, oldest first."""
+        if not self.exists(table):
+            return []
+        found = self.spark.read.parquet(self.path(table)).select(F.col("source_month").cast("string")).distinct()
+        return sorted(r[0] for r in found.collect())
+
+    def drop_month(self, month: str) -> None:
+        """Remove one month of the raw trip table."""
+        self.empty_months("raw_trips", [m for m in self.months("raw_trips") if m == month])
 
     # ----------------------------------------------------------------- zones
-    def load_zones(self, landed_zones: DataFrame) -> int:
-        """Replace the zone table, refusing the whole load on a NULL or repeated id."""
+    def load_zones(self, landed_zones: DataFrame, log: bool = True) -> int:
+        """Replace the zone table, refusing the whole load on a NULL or repeated id.
+
+        Without ``log`` the caller logs the load.
+        """
         raw = conform_zones(landed_zones).cache()
         nulls, repeats = zone_gate_failures(raw)
         if nulls or repeats:
@@ -226,9 +240,10 @@ class Warehouse:
         n = raw.count()
         raw.coalesce(1).write.mode("overwrite").parquet(self.path("raw_zones"))
         raw.unpersist()
-        self.append_log(self.spark.createDataFrame(
-            [(ZONES, None, n, None)],
-            "dataset string, source_month string, rows_loaded bigint, delivered_at timestamp"))
+        if log:
+            self.append_log(self.spark.createDataFrame(
+                [(ZONES, None, n, None)],
+                "dataset string, source_month string, rows_loaded bigint, delivered_at timestamp"))
         return n
 
     def raw_zones(self) -> DataFrame:
@@ -236,51 +251,75 @@ class Warehouse:
 
     # --------------------------------------------------------------- weather
     def apply_weather_payloads(self, payloads: DataFrame, resume: bool = False) -> int:
-        """Load accepted weather payloads, each replacing its month; refused ones load nothing.
+        """Load accepted weather payloads, each replacing its month, and set refused ones aside.
 
         Payloads are applied in fetch order; the month ends up holding its
         latest accepted payload, never an older one over a newer one already
-        loaded. One log row per accepted payload applied; with ``resume``
-        payloads already logged are skipped.
+        loaded. Other months' files stay. One log row per accepted payload applied; with ``resume``
+        payloads already logged are skipped. Returns how many were applied.
         """
-        accepted = accepted_payloads(payloads)
+        judged = payload_lengths(payloads).cache()
+        refused = refused_payloads(judged).cache()
+        if refused.count():
+            refused.coalesce(1).write.mode("append").parquet(self.path("refused_weather"))
+        accepted = judged.where("accepted").select("month", "fetched_at", "hourly", F.col("n_time").cast("long").alias("rows"))
         done = (self.read_log().where(F.col("dataset") == WEATHER)
                 .select(F.col("source_month").alias("month"), F.col("delivered_at").alias("fetched_at"))
                 .distinct())
         pending = (accepted.join(done, ["month", "fetched_at"], "left_anti") if resume else accepted).cache()
-        if pending.limit(1).count() == 0:
-            pending.unpersist()
-            return 0
-        known = accepted.select("month", "fetched_at").unionByName(done)
-        latest_all = known.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
-        to_write = latest_all.join(pending.select("month", "fetched_at"), ["month", "fetched_at"], "left_semi")
-        write_rows = pending.join(to_write,
-                                  ["month", "fetched_at"], "left_semi")
-        flat = flatten_payloads(write_rows)
-        # Hours of all months are few, so the table is written anew: a month
-        # whose latest payload has no hours loses its old ones.
-        if self.exists("raw_weather"):
-            others = self.raw_weather().join(to_write.select(F.col("month").alias("source_month")), "source_month", "left_anti")
-            flat = self.materialized(flat.unionByName(others))
-        self._replace_table(flat.repartition("source_month").sortWithinPartitions("source_month", "obs_time"), "raw_weather")
         n = pending.count()
-        self.append_log(pending.orderBy("fetched_at").select(
-            F.lit(WEATHER).alias("dataset"), F.col("month").alias("source_month"),
-            F.col("rows").alias("rows_loaded"), F.col("fetched_at").alias("delivered_at")))
-        pending.unpersist()
+        if n:
+            known = accepted.select("month", "fetched_at").unionByName(done)
+            latest_all = known.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
+            self.replace_weather(pending.join(latest_all, ["month", "fetched_at"], "left_semi"))
+            self.append_log(pending.orderBy("fetched_at").select(
+                F.lit(WEATHER).alias("dataset"), F.col("month").alias("source_month"),
+                F.col("rows").alias("rows_loaded"), F.col("fetched_at").alias("delivered_at")))
+        for df in (pending, refused, judged):
+            df.unpersist()
         return n
 
+    def replace_weather(self, accepted: DataFrame) -> None:
+        """Replace the months of ``accepted``, which has one payload of each, by their hours."""
+        # A payload without hours leaves nothing to write, so its month is emptied.
+        bare = [r["month"] for r in accepted.where("rows = 0").select("month").collect()]
+        self._replace_months(flatten_payloads(accepted).repartition("source_month").sortWithinPartitions("source_month", "obs_time"), "raw_weather")
+        if bare:
+            self.empty_months("raw_weather", sorted(set(bare) & set(self.months("raw_weather"))))
+
     def raw_weather(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_weather")).select(
-            "obs_time", "temperature_c", "precipitation_mm", "snowfall_cm", "wind_speed_kmh",
-            "source_month", "loaded_at")
+        """The weather hours; without rows before an accepted payload was loaded."""
+        if not self.exists("raw_weather"):
+            return self.spark.createDataFrame([], RAW_WEATHER)
+        return self.spark.read.parquet(self.path("raw_weather")).select(*RAW_WEATHER.fieldNames())
+
+    def refused_weather(self) -> DataFrame:
+        """Payloads refused so far, once each, with the lengths of their arrays and the reason."""
+        if not self.exists("refused_weather"):
+            return refused_payloads(payload_lengths(self.spark.createDataFrame([], PAYLOAD_SCHEMA)))
+        return self.spark.read.parquet(self.path("refused_weather")).dropDuplicates(["month", "fetched_at"])
 
     # ------------------------------------------------------------------ fact
+    def fact_model(self) -> FactModel:
+        """The columns that the fact has now."""
+        return stored_model(self.spark, self.path("fact_model"))[0]
+
+    def change_fact_model(self, add: dict[str, str] | None = None, drop: list[str] | None = None) -> None:
+        """Add and remove columns of the fact from now on, without rebuilding it.
+
+        ``add`` maps names to SQL expressions over staged trips, such as
+        ``{"vendor_id": "vendor_id"}``. Stored rows have NULL there until an upsert replaces them.
+        """
+        model, version = stored_model(self.spark, self.path("fact_model"))
+        staged = stage_trips(self.raw_trips())
+        save_model(self.path("fact_model"), staged, model.changed(staged, add or {}, drop or []), version + 1)
+
     def fact(self) -> DataFrame:
-        """The trip fact; without rows before it is first built."""
+        """The trip fact with the columns of its model; without rows before it is first built."""
+        schema = self.fact_model().schema
         if not self.exists("fact_trips"):
-            return build_fact_trips(stage_trips(self.spark.createDataFrame([], RAW_TRIPS)))
-        return self.spark.read.parquet(self.path("fact_trips")).select(*FACT_COLUMNS)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path("fact_trips")).select(*schema.fieldNames())
 
     def stored_fact_files(self) -> DataFrame:
         """Month, file name and pickup date of each stored fact row."""
@@ -292,7 +331,8 @@ class Warehouse:
         Deduplication shuffles on the hashed id after a per-task group limit;
         a range shuffle then lays the unique rows out by month and date.
         """
-        self._replace_table(build_clustered_fact(stage_trips(self.raw_trips())), "fact_trips")
+        model = self.fact_model()
+        self._replace_table(build_clustered_fact(stage_trips(self.raw_trips()), model.schema.fieldNames(), model.added), "fact_trips")
 
     def fact_high_month(self) -> str | None:
         if not self.exists("fact_trips"):
@@ -315,7 +355,8 @@ class Warehouse:
             return
         staged = stage_trips(self.raw_trips().where(F.col("source_month") >= high))
         stored = self.fact().where(F.col("source_month") >= high)
-        self._replace_months(self.materialized(upsert_clustered_fact(staged, stored)), "fact_trips")
+        model = self.fact_model()
+        self._replace_months(self.materialized(upsert_clustered_fact(staged, stored, model.schema.fieldNames(), model.added)), "fact_trips")
 
     def backfill(self, landed: DataFrame) -> None:
         """Apply a series of landed deliveries to the raw table and the fact in one pass each.

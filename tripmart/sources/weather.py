@@ -67,10 +67,16 @@ def payload_lengths(payloads: DataFrame) -> DataFrame:
         .withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 
 
+def refused_payloads(judged: DataFrame) -> DataFrame:
+    """The refused ones of :func:`payload_lengths` with the reason, to be kept for later."""
+    reason = F.when(F.col("hourly").isNull(), "no hourly data").when(
+        F.greatest(*(F.col(c).isNull() for c in LENGTH_COLUMNS)), "an array is missing").otherwise("arrays of unequal length")
+    return judged.where(~F.col("accepted")).select("month", "fetched_at", *(F.col(c).cast("int").alias(c) for c in LENGTH_COLUMNS), reason.alias("reason"), "hourly")
+
+
 def quarantined_payloads(payloads: DataFrame) -> DataFrame:
-    """Refused payloads: month, fetch time and the length of each array."""
-    return (payload_lengths(payloads).where(~F.col("accepted"))
-            .select("month", "fetched_at", *[F.col(c).cast("int").alias(c) for c in LENGTH_COLUMNS]))
+    """Payloads that a load would refuse: month, fetch time and the length of each array."""
+    return refused_payloads(payload_lengths(payloads)).drop("reason", "hourly")
 
 
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
