@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tripmart.llm.storage import stored
 
@@ -18,14 +18,18 @@ META = ["lang", "source", "length_class"]
 
 @dataclass(frozen=True)
 class Settings:
-    """``labelled`` and ``pool`` bound the rows that the classifiers are fitted on; scoring covers all."""
+    """``labelled`` bounds the labelled rows that the classifiers are fitted on; everything else covers all documents.
+
+    ``exchanged`` is the number of confident verdicts that a classifier passes on per round for each class,
+    language and source.
+    """
 
     labelled: int = 16_000
-    pool: int = 8_000
+    exchanged: int = 200
     rounds: int = 2
     confident: float = 0.95
     reject_below: float = 0.5
-    word_features: int = 1 << 15
+    word_features: int = 1 << 16
 
 
 def _views(docs: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ class _View:
     def __init__(self, name: str, strength: float):
         self.name = name
         self.learner = LogisticRegression(featuresCol=name, labelCol="good", probabilityCol=f"{name}_p", rawPredictionCol=f"{name}_raw",
-                                          predictionCol=f"{name}_said", regParam=strength, maxIter=20)
+                                          predictionCol=f"{name}_said", regParam=strength, maxIter=25)
         self.model = self.scale = None
 
     def fit(self, rows: DataFrame) -> None:
@@ -95,8 +99,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
 
     Good means labelled as of quality and not as toxic. One classifier sees the
     text (which words occur, and its shape), the other the page's metadata
-    (language, source, length class). In each round either adds its confident verdicts on unlabelled
-    documents to the other's training rows. Both are then calibrated on held-back labels
+    (language, source, length class). In each round both judge all unlabelled documents, and either adds
+    confident verdicts of each class, language and source to the other's training rows. Both are then calibrated on held-back labels
     and combined: log odds add up, less the common prior.
 
     Returns doc_id, text_score, metadata_score, score and kept. Nulls in lang,
@@ -106,38 +110,45 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
     """
     marks = labels.where("quality is not null").groupBy(F.col("doc_id").alias("marked")).agg(
         F.min(F.expr("int(quality = 1 and coalesce(toxic, 0) = 0)")).cast("double").alias("good"))
-    slim = docs.select("doc_id", "text", "lang", "source", "n_chars")
     order = F.xxhash64(F.col("doc_id"), F.lit(11))
-    # The draw looks at ids alone; texts are read for the drawn rows.
-    ids = docs.select("doc_id").where("doc_id is not null").join(marks, F.col("doc_id") == F.col("marked"), "left").select("doc_id", "good")
-    drawn = stored(ids.where("good is not null").orderBy(order).limit(settings.labelled)
-                   .union(ids.where("good is null").orderBy(order).limit(settings.pool)), "drawn-ids")
-    kinds = drawn.where("good is not null").agg(F.min("good"), F.max("good"), F.avg("good")).first()
+    # The draw looks at ids alone; features are read for the drawn rows.
+    ids = docs.select("doc_id").join(marks, F.col("doc_id") == F.col("marked"))
+    drawn = stored(ids.orderBy(order).limit(settings.labelled).select("doc_id", "good"), "drawn-ids")
+    kinds = drawn.agg(F.min("good"), F.max("good"), F.avg("good")).first()
     if kinds[0] == kinds[1]:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.lit(None).cast("double").alias(c) for c in ("text_score", "metadata_score", "score")), F.lit(True).alias("kept"))
 
-    features = PipelineModel(stages=[HashingTF(inputCol="terms", outputCol="text_view", numFeatures=settings.word_features, binary=True),
-                                     FeatureHasher(inputCols=META, outputCol="metadata_view", numFeatures=1 << 12)])
-    rows = stored(features.transform(_views(slim.join(drawn.select("doc_id"), "doc_id", "left_semi"))).select("doc_id", "text_view", "metadata_view")
-                  .join(drawn, "doc_id"), "training-rows")
+    hashed = PipelineModel(stages=[HashingTF(inputCol="terms", outputCol="text_view", numFeatures=settings.word_features, binary=True),
+                                   FeatureHasher(inputCols=META, outputCol="metadata_view", numFeatures=1 << 12)])
+    # Read again in every round; a sparse vector of ones takes about two bytes a word.
+    features = stored(hashed.transform(_views(docs.select("doc_id", "text", "lang", "source", "n_chars")))
+                      .select("doc_id", "lang", "source", "text_view", "metadata_view"), "features")
+    rows = stored(features.select("doc_id", "text_view", "metadata_view").join(drawn, "doc_id"), "training-rows")
+    unlabelled = features.join(marks.select(F.col("marked").alias("doc_id")), "doc_id", "left_anti")
     held_back = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    seeds, held, pool = rows.where(F.col("good").isNotNull() & ~held_back), rows.where(F.col("good").isNotNull() & held_back), rows.where("good is null")
+    seeds, held = rows.where(~held_back), rows.where(held_back)
     text, metadata = _View("text_view", 0.002), _View("metadata_view", 0.01)
     taught = {text: seeds, metadata: seeds}
     for _ in range(settings.rounds):
         for view in (text, metadata):
             view.fit(taught[view])
             view.calibrate(held)
+        judged = metadata.margin(text.margin(unlabelled))
+        sure = judged.select("doc_id", "lang", "source", F.explode(F.array(*(
+            F.struct(F.lit(view.name).alias("teacher"), (1 / (1 + F.exp(-view.odds()))).alias("p")) for view in (text, metadata)))).alias("v"))
+        sure = sure.select("doc_id", "lang", "source", "v.*").where((F.col("p") >= settings.confident) | (F.col("p") <= 1 - settings.confident))
+        kind = Window.partitionBy("teacher", F.round("p"), "lang", "source").orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = stored(sure.withColumn("place", F.row_number().over(kind)).where(F.col("place") <= settings.exchanged)
+                        .select("doc_id", "teacher", F.round("p").alias("good")), "confident")
+        lessons = stored(features.select("doc_id", "text_view", "metadata_view").join(picked, "doc_id"), "lessons")
         for teacher, pupil in ((text, metadata), (metadata, text)):
-            sure = teacher.margin(pool).withColumn("p", 1 / (1 + F.exp(-teacher.odds())))
-            sure = sure.where((F.col("p") >= settings.confident) | (F.col("p") <= 1 - settings.confident))
-            taught[pupil] = seeds.union(sure.withColumn("good", F.round("p")).select(*seeds.columns))
+            taught[pupil] = seeds.union(lessons.where(F.col("teacher") == teacher.name).select(*seeds.columns))
     for view in (text, metadata):
         view.fit(taught[view])
         view.calibrate(held)
 
     prior = _log_odds(F.lit(float(kinds[2])))
     chance = lambda odds: 1 / (1 + F.exp(-odds))
-    scored = metadata.margin(text.margin(features.transform(_views(slim))))
+    scored = metadata.margin(text.margin(features))
     return scored.select("doc_id", chance(text.odds()).alias("text_score"), chance(metadata.odds()).alias("metadata_score"),
                          chance(text.odds() + metadata.odds() - prior).alias("score")).withColumn("kept", F.col("score") >= settings.reject_below)
