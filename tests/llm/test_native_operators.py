@@ -101,3 +101,12 @@ def test_classifier_on_held_out_rows(spark):
     assert right >= 290
     unlearned = score_quality(docs, labels.limit(0)).collect()
     assert len(unlearned) == 602 and all(r.kept and r.score is None for r in unlearned)
+
+
+def test_audit_counts_the_copies_of_a_repeated_record(spark):
+    """Archives made up for the test: records that occur twice at one offset, of which one copy is lost, added or changed."""
+    frame = lambda rows: spark.createDataFrame(rows, "archive string, offset long, record binary")
+    ours = frame([("a", 0, b"x")] * 2 + [("b", 0, b"x")] + [("c", 5, b"x"), ("c", 5, b"y")] + [("d", 1, b"x")] * 2)
+    theirs = frame([("a", 0, b"x")] + [("b", 0, b"x")] * 2 + [("c", 5, b"x"), ("c", 5, b"z")] + [("d", 1, b"x")] * 2)
+    found = {(r.archive, r.offset): r.problem for r in audit_replicas(ours, theirs).collect()}
+    assert found == {("a", 0): "missing", ("b", 0): "extra", ("c", 5): "corrupt"}

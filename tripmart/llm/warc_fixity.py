@@ -41,8 +41,9 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     over its ranges.
 
     A record is ``corrupt`` if its hash differs, ``missing`` or ``extra`` if only the
-    first or the second table has it. A null record is empty, rows without
-    archive or offset are left out, and an offset that occurs twice is compared as the set of its hashes.
+    first or the second table has it. A null record is empty, and rows without
+    archive or offset are left out. Of an offset that occurs more than once all hashes are compared, so a lost copy
+    of a repeated record is ``missing`` too.
     """
     sides = [_leaves(records), _leaves(replica)]
     highest = max((s.agg(F.max("offset")).first()[0] or 0) for s in sides)
@@ -63,8 +64,10 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
 
     def suspects(side: DataFrame, name: str) -> DataFrame:
         near = side.withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).join(differing, ["archive", "node"], "left_semi")
-        return near.groupBy("archive", "offset").agg(F.array_join(F.array_sort(F.collect_set("hash")), ",").alias(name))
+        return near.groupBy("archive", "offset").agg(F.array_sort(F.collect_list("hash")).alias(name))
 
     both = suspects(sides[0], "expected").join(suspects(sides[1], "found"), ["archive", "offset"], "full")
-    problem = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("corrupt")
-    return both.where(~F.col("expected").eqNullSafe(F.col("found"))).select("archive", "offset", problem.alias("problem"), "expected", "found")
+    copies = lambda side: F.coalesce(F.size(side), F.lit(0))
+    problem = F.when(copies("found") < copies("expected"), "missing").when(copies("found") > copies("expected"), "extra").otherwise("corrupt")
+    return both.where(~F.col("expected").eqNullSafe(F.col("found"))).select(
+        "archive", "offset", problem.alias("problem"), *(F.array_join(c, ",").alias(c) for c in ("expected", "found")))
