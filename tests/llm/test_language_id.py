@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tripmart.llm.language_id import identify_languages
 
 
@@ -30,3 +32,23 @@ def test_nothing_learned(spark):
     empty = spark.createDataFrame([], schema)
     assert identify_languages(empty, empty).count() == 0
     assert identify_languages(spark.createDataFrame([(1, "words", "en")], schema), empty).first().lang_pred == "und"
+
+
+def test_many_short_texts_take_little_memory():
+    """Ten thousand made-up texts of five words are profiled in well under 500 MB."""
+
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tripmart.llm.arrays import text_chunks
+    from tripmart.llm.language_id import profiles
+
+    rng = random.Random(8)
+    texts = pa.array([" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyzéüñ", k=6)) for _ in range(5)) for _ in range(10_000)])
+    tracemalloc.start()
+    for _, data, offsets in text_chunks(texts):
+        profiles(data, offsets, np.arange(len(offsets) - 1), len(offsets) - 1, 1024)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6

@@ -66,10 +66,12 @@ def profiles(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, owners: i
     else:
         present, gram = np.unique(gram, return_inverse=True)
     vectors = letter_vectors(seen, dims)
-    for low in range(0, len(present), 1 << 14):
-        part = present[low:low + (1 << 14)]
+    # The table of texts by n-grams is filled in strips of at most eight million cells.
+    strip = min(1 << 14, max(1, (1 << 23) // max(owners, 1)))
+    for low in range(0, len(present), strip):
+        part = present[low:low + strip]
         bound = np.roll(vectors, 2, axis=1)[part // n // n] * np.roll(vectors, 1, axis=1)[part // n % n] * vectors[part % n]
-        mine = (gram >= low) & (gram < low + len(part)) if len(present) > 1 << 14 else slice(None)
+        mine = (gram >= low) & (gram < low + len(part)) if len(present) > strip else slice(None)
         counts = np.bincount(at[mine] * len(part) + gram[mine] - low, minlength=owners * len(part))
         total += counts.reshape(owners, len(part)).astype(np.float32) @ bound.astype(np.float32)
     return total, np.bincount(row[codes > 0], minlength=owners)
