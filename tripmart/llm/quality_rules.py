@@ -139,18 +139,19 @@ def robust_estimates(points: DataFrame, core: float = 0.75, steps: int = 4) -> D
     estimates anew from those; the determinant can only shrink. The smaller
     one of each pool stays. Distances are scaled so that their median is that of normal data.
     """
-    middle = points.groupBy("pool").agg(*(F.percentile_approx(F.col("v")[i], 0.5).alias(f"m{i}") for i in range(DIMS)))
+    # What is known of each pool is stored before it meets the points, so that Spark sees its size and needn't deal a large pool's points to one task.
+    middle = stored(points.groupBy("pool").agg(*(F.percentile_approx(F.col("v")[i], 0.5).alias(f"m{i}") for i in range(DIMS))), "medians")
     near = reduce(lambda a, b: a + b, (F.pow(F.col("v")[i] - F.col(f"m{i}"), 2) / F.col("noise")[i] for i in range(DIMS)))
     spread = points.join(middle, "pool").select("pool", "v", "noise", near.alias("far"))
-    half = spread.groupBy("pool").agg(F.percentile_approx("far", 0.5).alias("limit"))
+    half = stored(spread.groupBy("pool").agg(F.percentile_approx("far", 0.5).alias("limit")), "limits")
     starts = points.select("pool", "v", "noise", F.lit(0).alias("start")).union(
         spread.join(half, "pool").where("far <= limit").select("pool", "v", "noise", F.lit(1)))
     found = stored(_estimates(_moments(starts)), "estimates")
     for _ in range(steps):
         far = points.join(found, "pool").select("pool", "start", "v", "noise", _distance().alias("far"))
-        limit = far.groupBy("pool", "start").agg(F.percentile_approx("far", core).alias("limit"))
+        limit = stored(far.groupBy("pool", "start").agg(F.percentile_approx("far", core).alias("limit")), "limits")
         found = stored(_estimates(_moments(far.join(limit, ["pool", "start"]).where("far <= limit"))), "estimates")
-    best = found.groupBy("pool").agg(F.min_by(F.struct("centre", "own", "whiten"), F.struct("size", "start")).alias("best")).select("pool", "best.*")
+    best = stored(found.groupBy("pool").agg(F.min_by(F.struct("centre", "own", "whiten"), F.struct("size", "start")).alias("best")).select("pool", "best.*"), "estimates")
     scale = points.join(best, "pool").groupBy("pool").agg((F.percentile_approx(_distance(), 0.5) / _chi_square(0.5)).alias("scale"))
     return stored(best.join(scale, "pool").withColumn("scale", F.greatest("scale", F.lit(1.0))), "estimates")
 

@@ -170,6 +170,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     links = places.repartition("choice", "part").mapInArrow(link, "a long, b long")
     roots = connected_components(links)
     known = nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    component = known.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Stored, so that Spark can split the join for a very large component.
+    component = stored(known.groupBy("root").agg(F.min("least").alias("component_id")), "components")
     named = known.join(component, "root").select("fingerprint", "component_id")
     return signed.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
