@@ -51,6 +51,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     assert 103 in near and 103 not in clean
     encoded = STAGES[-1][1](spark, docs, folder).collect()
     assert len(encoded) == docs.count() and all(len(np.frombuffer(r.ids, "<i4")) == r.n_tokens for r in encoded)
+    digests = lambda rows: sorted(r[0] for r in rows)
+    assert digests([[r.decoded_sha256] for r in encoded]) == digests(docs.selectExpr("sha2(coalesce(text, ''), 256)").collect())
 
 
 def test_empty_tables(spark, tmp_path):

@@ -181,7 +181,7 @@ def encode(docs: DataFrame, lines: bytes) -> DataFrame:
 
 
 def decode(encoded: DataFrame, lines: bytes) -> DataFrame:
-    """The bytes that ids stand for: doc_id, n_tokens, id_list (decimal, joined by commas) and decoded."""
+    """The bytes that ids stand for: doc_id, ids, n_tokens, id_list (decimal, joined by commas) and decoded."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(shared.value)
@@ -190,9 +190,9 @@ def decode(encoded: DataFrame, lines: bytes) -> DataFrame:
                 part = batch.slice(at, 500)
                 ids = [np.frombuffer(x.as_py() or b"", "<i4") for x in part["ids"]]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part["doc_id"], "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+                    "doc_id": part["doc_id"], "ids": part["ids"], "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                     "id_list": pa.array([spelled(x, known.digits)[:-1] for x in ids], pa.binary()).cast(pa.string()),
                     "decoded": pa.array([spelled(x, known.bytes) for x in ids], pa.binary())})
 
     shared = encoded.sparkSession.sparkContext.broadcast(lines)
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, id_list string, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, n_tokens long, id_list string, decoded binary")
