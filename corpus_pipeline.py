@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripmart.llm.byte_bpe import encode
+from tripmart.llm.byte_bpe import decode, encode
 from tripmart.llm.decontamination import contained_items
 from tripmart.llm.line_dedup import remove_repeated_line_runs
 from tripmart.llm.quality_classifier import score_quality
@@ -45,8 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, as little-endian 32-bit integers."""
-    return encode(docs, tokenizer_ranks()).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    """Token ids of every text, as little-endian 32-bit integers, and a digest of what they decode to."""
+    ranks = tokenizer_ranks()
+    return decode(encode(docs, ranks), ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded", "id_list")
 
 
 STAGES = [
