@@ -18,18 +18,32 @@ def formatted(df) -> str:
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
-def test_day_filter_is_pushed_to_the_raw_scan(spark, sf001):
+@pytest.fixture(scope="module")
+def built(spark, sf001) -> str:
+    """The folder of a warehouse with stored raw trips and fact."""
+    return q.fact_warehouse(spark, sf001, "plans").root
+
+
+def test_day_filter_is_pushed_to_the_landed_scan(spark, sf001):
     text = formatted(q.day_top_zones(spark, sf001))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-15T00:00), LessThan(tpep_pickup_datetime,2024-01-16T00:00)" in text
+
+
+def test_day_filter_is_pushed_to_the_raw_scan(spark, built):
+    text = formatted(q.day_top_zones(spark, built))
     assert "PushedFilters: [IsNotNull(pickup_datetime), GreaterThanOrEqual(pickup_datetime" in text
 
 
-def test_month_filter_prunes_raw_partitions(spark, sf001):
-    text = formatted(q.month_top_zones(spark, sf001))
+def test_month_filter_prunes_raw_partitions(spark, built):
+    top = q.month_top_zones(spark, built)
+    text = formatted(top)
     assert "PartitionFilters: [isnotnull(source_month" in text and "(source_month" in text
+    read = top.select("pu_location_id").collect() and q.Warehouse(spark, built).raw_trips().where("source_month = '2024-01'")
+    assert {f.split("source_month=")[1][:7] for f in read.select("_metadata.file_path").distinct().toPandas()["file_path"]} == {"2024-01"}
 
 
-def test_daily_counts_prune_fact_months_and_push_the_date(spark, sf001):
-    text = formatted(q.daily_zone_counts(spark, sf001))
+def test_daily_counts_prune_fact_months_and_push_the_date(spark, built):
+    text = formatted(q.daily_zone_counts(spark, built))
     assert "PartitionFilters: [isnotnull(source_month" in text
     assert "EqualTo(pickup_date,2024-01-15)" in text
 
@@ -40,10 +54,10 @@ def test_two_column_projection_reads_two_columns(spark, sf001):
 
 
 def test_zone_dimension_is_broadcast(spark, sf001):
-    assert "BroadcastHashJoin" in plan(q.mart_hourly_zone_demand(spark, sf001))
+    assert "BroadcastHashJoin" in plan(q.top_pickup_zones(spark, sf001))
 
 
-CHEAP = ["mart_hourly_zone_demand", "mart_weather_impact", "mart_monthly_revenue", "mart_data_quality",
+CHEAP = ["top_zone_labels", "weather_ranking", "revenue_trend", "rejections_by_month",
          "peak_hours", "hourly_demand_profile", "within_month_correlation", "zone_pair_flows",
          "duplicate_trip_audit", "reload_diff", "approx_zone_fare_quantiles", "check_dimension_links",
          "weather_gap_hours", "monthly_close_report", "payment_mix_by_month", "rainy_evenings"]
