@@ -10,6 +10,8 @@ from tripmart.llm.storage import stored
 #: Hexadecimal digits of one hash; a fingerprint has one for each random lexicon.
 DIGITS = 8
 MASK = 0xFFFFFFFF
+#: Parts of a lexicon, so that a term is looked up among a few.
+PARTS = 1 << 14
 
 
 def _terms(text: Column) -> Column:
@@ -42,23 +44,25 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame, lexicons: int = 16) ->
     leaves some hashes as they are. Equal texts have equal fingerprints. A text
     without any such term, null or empty ones included, is hashed whole. Rows may repeat, and need no key.
     """
-    # Copies of a text share one fingerprint; a very common text is merged in each task before it moves.
-    key = F.struct(F.xxhash64(F.coalesce("text", F.lit(""))).alias("h1"), F.hash(F.coalesce("text", F.lit(""))).alias("h2"))
-    held = docs.select(key.alias("_text"), F.explode(_terms(F.col("text"))).alias("term")).join(F.broadcast(lexicon), "term")
-    terms = held.groupBy("_text").agg(F.collect_set("term").alias("_terms"))
+    part = F.col("term").bitwiseAND(F.lit(PARTS - 1))
+    parts = docs.sparkSession.range(PARTS).select(F.col("id").cast("int").alias("part")).join(
+        lexicon.groupBy(part.alias("part")).agg(F.collect_list("term").alias("terms")), "part", "left")
+    # One value, as large as the lexicon, goes to every task; each text then looks up its terms without a shuffle.
+    whole_lexicon = parts.agg(F.array_sort(F.collect_list(F.struct("part", F.coalesce("terms", F.array().cast("array<int>")).alias("terms"))))["terms"].alias("_lexicon"))
+    held = F.filter(_terms(F.col("text")), lambda term: F.array_contains(F.get("_lexicon", term.bitwiseAND(F.lit(PARTS - 1))), term)).cast("array<long>")
 
     odd = np.random.default_rng(11).integers(1 << 29, 1 << 30, lexicons) * 2 + 1
     # A product with an odd number deals the terms anew; the subsets are those below a half, a quarter, an eighth ...
     dealt = F.transform(F.array(*(F.lit(int(f)) for f in odd)), lambda factor: F.transform(
-        "_terms", lambda term: (term.cast("long") * factor).bitwiseAND(F.lit(MASK))))
+        "_terms", lambda term: (term * factor).bitwiseAND(F.lit(MASK))))
     dealt = F.transform(dealt, lambda places: F.struct(places.alias("places"), F.array_min(places).alias("least")))
     # Places with the same highest bit as the least one lie in the smallest subset.
     smallest = lambda d: F.array_sort(F.filter(d["places"], lambda place: place.bitwiseXOR(d["least"]) <= d["least"]))
     hashes = F.transform(dealt, lambda d: F.lpad(F.lower(F.hex(F.hash(smallest(d)).cast("long").bitwiseAND(F.lit(MASK)))), DIGITS, "0"))
-    prints = terms.select("_text", F.array_join(hashes, "").alias("_print"))
     whole = F.substring(F.repeat(F.sha2(F.coalesce("text", F.lit("")), 256), lexicons * DIGITS // 64 + 1), 1, lexicons * DIGITS)
-    return (docs.withColumn("_text", key).withColumn("_whole", whole).join(prints, "_text", "left")
-            .select(*(F.col(c) for c in docs.columns if c.lower() != "fingerprint"), F.coalesce("_print", "_whole").alias("fingerprint")))
+    return (docs.withColumn("_lexicon", whole_lexicon.scalar()).withColumn("_terms", held)
+            .select(*(F.col(c) for c in docs.columns if c.lower() != "fingerprint"),
+                    F.when(F.size("_terms") > 0, F.array_join(hashes, "")).otherwise(whole).alias("fingerprint")))
 
 
 def likeness(a: Column, b: Column) -> Column:
