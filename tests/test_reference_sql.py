@@ -80,6 +80,8 @@ QUERIES = {
     "delivery_timeline": q.delivery_timeline,
     "quarantine_rejected_trips": q.quarantine_rejected_trips,
     "zone_hour_balance": q.zone_hour_balance,
+    "vehicles_in_use": q.vehicles_in_use,
+    "revenue_change_drivers": q.revenue_change_drivers,
 }
 
 # Stream jobs need a landing folder of delivery files; their comparison with

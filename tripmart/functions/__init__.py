@@ -8,11 +8,12 @@ code generation. None depends on the session time zone: wall-clock times are
 from tripmart.functions.rounding import round_half_up
 from tripmart.functions.timeparts import (
     date_text, hour_start, month_text, timestamp_text, day_name, month_name,
-    week_start, minutes_between,
+    week_start, minutes_between, seconds_between,
 )
 from tripmart.functions.keys import fixed6_text, trip_key
 
 __all__ = [
     "round_half_up", "date_text", "hour_start", "month_text", "timestamp_text",
-    "day_name", "month_name", "week_start", "minutes_between", "fixed6_text", "trip_key",
+    "day_name", "month_name", "week_start", "minutes_between", "seconds_between",
+    "fixed6_text", "trip_key",
 ]

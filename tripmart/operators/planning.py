@@ -1,8 +1,10 @@
-"""Where vehicles are needed: zone balances and a demand forecast."""
+"""Where vehicles are needed: zone balances, a demand forecast and vehicles in use."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from tripmart.functions import seconds_between
 
 
 def zone_hour_balance(fact: DataFrame) -> DataFrame:
@@ -52,3 +54,32 @@ def forecast_zone_demand(hourly: DataFrame, month: str) -> DataFrame:
     return (grid.join(usual, ["pickup_zone_id", "hour", "is_weekend"], "left").join(actual, ["pickup_zone_id", "pickup_hour"], "left")
             .select("pickup_zone_id", "pickup_hour", F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
                     F.coalesce("expected", F.lit(0.0)).alias("forecast")))
+
+
+def vehicles_in_use(fact: DataFrame) -> DataFrame:
+    """Per hour with a trip under way: the most at one moment, the first such moment and the time carried.
+
+    A trip is under way from its pickup up to, not including, its dropoff. Each is cut at full hours,
+    and starts and ends at the same moment are added up before anything is ordered. The
+    count is carried from minute to minute first, so that one task orders a minute, not a busy hour.
+    """
+    c = F.col
+    hours = F.datediff(F.to_date("dropoff_datetime"), F.to_date("pickup_datetime")) * 24 + F.hour("dropoff_datetime") - F.hour("pickup_datetime")
+    pieces = (fact.select("pickup_hour", "pickup_datetime", "dropoff_datetime", F.explode(F.sequence(F.lit(0), hours)).alias("n"))
+              .withColumn("hour_start", c("pickup_hour") + F.make_dt_interval(hours=c("n")))
+              .select("hour_start", F.greatest("hour_start", "pickup_datetime").alias("start"),
+                      F.least(c("hour_start") + F.make_dt_interval(hours=F.lit(1)), "dropoff_datetime").alias("end"))
+              .where("start < end"))
+    carried = pieces.groupBy("hour_start").agg((F.sum(seconds_between("start", "end")) / 3600).cast("double").alias("trip_hours"))
+    moment = lambda at, change: F.struct(c(at).alias("at"), F.lit(change).alias("change"))
+    moments = (pieces.select("hour_start", F.explode(F.array(moment("start", 1), moment("end", -1))).alias("moment")).select("hour_start", "moment.*")
+               .where(c("at") < c("hour_start") + F.make_dt_interval(hours=F.lit(1)))
+               .groupBy("hour_start", F.minute("at").alias("minute"), "at").agg(F.sum("change").alias("change")))
+    by_minute = Window.partitionBy("hour_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = (moments.groupBy("hour_start", "minute").agg(F.sum("change").alias("change"))
+              .select("hour_start", "minute", F.coalesce(F.sum("change").over(by_minute), F.lit(0)).alias("before")))
+    in_minute = Window.partitionBy("hour_start", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    under_way = moments.withColumn("so_far", F.sum("change").over(in_minute)).join(before, ["hour_start", "minute"])
+    peaks = (under_way.withColumn("trips", c("before") + c("so_far")).groupBy("hour_start", "trips").agg(F.min("at").alias("at"))
+             .groupBy("hour_start").agg(F.max("trips").alias("peak_trips"), F.max_by("at", "trips").alias("peak_at")))
+    return peaks.join(carried, "hour_start").select("hour_start", "peak_trips", "peak_at", "trip_hours")

@@ -21,6 +21,7 @@ from tripmart.operators import model as R
 from tripmart.operators import planning as P
 from tripmart.operators import quality as Q
 from tripmart.operators import rejections as J
+from tripmart.operators import movement as V
 from tripmart.operators import weather_analysis as W
 from tripmart.operators.staging import stage_trips
 from tripmart.plans.layers import Layers, StoredLayers, open_layers
@@ -157,15 +158,19 @@ def build_fact_trips_query(spark: SparkSession, folder: str) -> DataFrame:
     return fact_warehouse(spark, folder, "build_fact_trips").fact()
 
 
-def incremental_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every delivery in landing order, upserting the fact after each one."""
-    layers = Layers(spark, folder)
-    wh = fresh_warehouse(spark, "incremental_fact_upsert")
-    landed = all_trip_deliveries(layers)
+def upserted_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
+    """A fresh warehouse after every delivery in landing order, the fact upserted after each one."""
+    wh = fresh_warehouse(spark, label)
+    landed = all_trip_deliveries(Layers(spark, folder))
     for key in delivery_keys(landed):
         wh.apply_trip_deliveries(one_delivery(landed, key))
         wh.upsert_fact()
-    return wh.fact()
+    return wh
+
+
+def incremental_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivery in landing order, upserting the fact after each one."""
+    return upserted_warehouse(spark, folder, "incremental_fact_upsert").fact()
 
 
 def upsert_with_model_change(spark: SparkSession, folder: str, since: str = "2024-03-01 00:00:00 UTC") -> DataFrame:
@@ -514,6 +519,23 @@ def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     return P.forecast_zone_demand(hourly, hourly.agg(F.max("source_month")).first()[0] or "1970-01")
 
 
+def vehicles_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the most trips under way at one moment and the time spent carrying riders."""
+    return P.vehicles_in_use(open_layers(spark, folder).fact)
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue change, split into calendar, demand, price and zone mix."""
+    return V.revenue_change_drivers(open_layers(spark, folder).fact)
+
+
+def monthly_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each number column of the raw trips moved from one month to the next, re-deliveries included."""
+    L = open_layers(spark, folder)
+    wh = L.warehouse if isinstance(L, StoredLayers) else loaded_warehouse(spark, folder, "monthly_column_drift", reloads=True)
+    return V.monthly_column_drift(wh.replace("column_values", V.column_values(wh.raw_trips())))
+
+
 # ---------------------------------------------------------------- weather
 def weather_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Weather categories by trips per hour."""

@@ -334,6 +334,10 @@ class Warehouse:
         model = self.fact_model()
         self._replace_table(build_clustered_fact(stage_trips(self.raw_trips()), model.schema.fieldNames(), model.added), "fact_trips")
 
+    def replace_fact_months(self, fact: DataFrame) -> None:
+        """Replace the months that ``fact`` has rows of; it must not be computed from them."""
+        self._replace_months(fact, "fact_trips")
+
     def fact_high_month(self) -> str | None:
         if not self.exists("fact_trips"):
             return None
