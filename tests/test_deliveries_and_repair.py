@@ -8,6 +8,7 @@ import os
 from bisect import bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import landed_df, trip
 from tripmart.operators.marts import daily_zone_kpis
@@ -115,3 +116,16 @@ def test_column_drift_equals_brute_force(spark, request, name):
     assert found.keys() == expected.keys() and len(NUMBER_COLUMNS) == 16
     for key, figures in expected.items():
         assert found[key] == pytest.approx(figures), key
+
+
+def test_one_layout_serves_days_and_zones(spark):
+    """One trip for each of 32 days and 32 zones, 16 to a file."""
+    fact = spark.range(1024).select(F.col("id").cast("string").alias("trip_id"), F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 32).cast("int")).alias("pickup_date"),
+                                    F.floor(F.col("id") / 32).cast("int").alias("pickup_zone_id"))
+    built = q.fresh_warehouse(spark, "layout")
+    stored = Warehouse(spark, built.root, rows_per_file=16).cluster_by_date_and_zone(fact)
+    assert same(stored, fact)
+    files = stored.groupBy(F.col("_metadata.file_path")).agg(*(f(c).alias(f"{c}_{name}") for c in ("pickup_date", "pickup_zone_id") for name, f in (("min", F.min), ("max", F.max))))
+    total = files.count()
+    assert files.where("DATE '2024-01-15' BETWEEN pickup_date_min AND pickup_date_max").count() < total / 3
+    assert files.where("7 BETWEEN pickup_zone_id_min AND pickup_zone_id_max").count() < total / 3

@@ -22,6 +22,7 @@ QUERIES = {
     "load_zone_lookup": q.load_zone_lookup,
     "cluster_fact_by_date": q.cluster_fact_by_date,
     "zone_date_copy": q.zone_date_copy,
+    "date_and_zone_copy": q.date_and_zone_copy,
     "mart_hourly_zone_demand": q.mart_hourly_zone_demand,
     "hourly_trips_with_weather": q.hourly_trips_with_weather,
     "mart_weather_impact": q.mart_weather_impact,

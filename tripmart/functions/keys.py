@@ -1,7 +1,9 @@
-"""The trip surrogate key."""
+"""The trip surrogate key, and a sort key made of two numbers."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
@@ -32,3 +34,14 @@ def trip_key(vendor_id: Column, pickup: Column, dropoff: Column, pu_zone: Column
         fixed6_text(total),
         fixed6_text(distance),
     ))
+
+
+def interleaved_bits(first: Column, second: Column, bits: int = 16) -> Column:
+    """One number from the lowest ``bits`` bits of two whole numbers in turn.
+
+    Rows in its order lie close together in both numbers, so files cut from
+    them cover narrow ranges of either.
+    """
+    bit = lambda c, i: F.shiftleft(F.shiftright(c.cast("long"), i).bitwiseAND(F.lit(1)), i)
+    parts = [F.shiftleft(bit(c, i), i + shift) for i in range(bits) for c, shift in ((first, 1), (second, 0))]
+    return reduce(lambda a, b: a.bitwiseOR(b), parts)

@@ -201,6 +201,11 @@ def zone_date_copy(spark: SparkSession, folder: str) -> DataFrame:
     return wh.cluster_by_zone(Layers(spark, folder).fact)
 
 
+def date_and_zone_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact in one layout that serves questions about a day and about a zone."""
+    return fresh_warehouse(spark, "date_and_zone_copy").cluster_by_date_and_zone(Layers(spark, folder).fact)
+
+
 # ---------------------------------------------------------------- marts
 def _zone_demand(L: Layers) -> DataFrame:
     return M.mart_hourly_zone_demand(L.fact, L.zones, L.dates)

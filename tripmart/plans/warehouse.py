@@ -12,7 +12,7 @@ Layout (all Parquet):
 - ``fact_model/``: the fact's columns, a version for every change.
 - ``daily_zone_kpis/<version>/``: the stored daily rollup; readers use the newest
   version whose commit marker exists.
-- ``fact_by_date/`` and ``fact_by_zone/``: clustered copies of the fact.
+- ``fact_by_date/``, ``fact_by_zone/`` and ``fact_by_date_and_zone/``: clustered copies of the fact.
 
 Month replacement uses dynamic partition overwrite, so a load rewrites exactly
 the months it carries and leaves every other month untouched. Loads log after
@@ -28,6 +28,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from tripmart.functions import interleaved_bits
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.star import build_clustered_fact, clustered, upsert_clustered_fact
 from tripmart.plans.schema import FactModel, save_model, stored_model
@@ -418,6 +419,17 @@ class Warehouse:
          .write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file).parquet(self.path(table)))
         return self.spark.read.parquet(self.path(table)).select(*cols)
 
+    def cluster_by_date_and_zone(self, fact: DataFrame, table: str = "fact_by_date_and_zone") -> DataFrame:
+        """Store the fact in one copy in which a day's trips and a zone's trips both lie in few files.
+
+        The trip id spreads a busy zone's day over several tasks. Trips without a zone count as zone 0.
+        """
+        day = F.datediff("pickup_date", F.lit("1970-01-01").cast("date"))
+        placed = fact.withColumn("_place", interleaved_bits(day, F.coalesce("pickup_zone_id", F.lit(0))))
+        (placed.repartitionByRange("_place", "trip_id").sortWithinPartitions("_place", "trip_id").drop("_place")
+         .write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file).parquet(self.path(table)))
+        return self.spark.read.schema(fact.schema).parquet(self.path(table))
+
 
 def delivery_keys(landed: DataFrame) -> list[tuple[str, int]]:
     """The (source_month, landing time in epoch microseconds) of each delivery, oldest first."""
