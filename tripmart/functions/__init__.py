@@ -10,10 +10,10 @@ from tripmart.functions.timeparts import (
     date_text, hour_start, month_text, timestamp_text, day_name, month_name,
     week_start, minutes_between, seconds_between,
 )
-from tripmart.functions.keys import fixed6_text, interleaved_bits, trip_key
+from tripmart.functions.keys import fixed6_text, interleaved_bits, row_fingerprint, trip_key
 
 __all__ = [
     "round_half_up", "date_text", "hour_start", "month_text", "timestamp_text",
     "day_name", "month_name", "week_start", "minutes_between", "seconds_between",
-    "fixed6_text", "interleaved_bits", "trip_key",
+    "fixed6_text", "interleaved_bits", "row_fingerprint", "trip_key",
 ]

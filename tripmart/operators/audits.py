@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tripmart.functions import row_fingerprint
 from tripmart.operators.staging import stage_trips
 from tripmart.schemas import RAW_TRIP_COLUMNS, STAGED_TRIP_COLUMNS
 
@@ -11,7 +12,8 @@ from tripmart.schemas import RAW_TRIP_COLUMNS, STAGED_TRIP_COLUMNS
 def duplicate_trip_audit(raw: DataFrame) -> DataFrame:
     """Per file month: rows repeating a trip id or a whole row, before and after validity.
 
-    Whole rows compare the raw columns except ``loaded_at``, NULLs equal.
+    Whole rows compare the raw columns except ``loaded_at``, NULLs equal, by
+    their fingerprints: a task holds some 50 bytes for each row it groups.
     Both groupings aggregate partially before their shuffle: exact copies
     collapse into one counted row per task, and an id's variants into one
     partial sum, so even a trip repeated across a third of all rows never
@@ -19,11 +21,11 @@ def duplicate_trip_audit(raw: DataFrame) -> DataFrame:
     """
     whole = [c for c in RAW_TRIP_COLUMNS if c != "loaded_at"]
     staged = stage_trips(raw, carry=whole)
-    carried = [f"_raw_{c}" for c in whole]
-    by_id = staged.select("trip_id", "is_valid", *carried)
-    per_row = (by_id.groupBy("trip_id", *carried)
+    by_id = staged.select(F.unhex("trip_id").alias("trip_id"), "is_valid", "source_month",
+                          row_fingerprint(*(f"_raw_{c}" for c in whole)).alias("_row"))
+    per_row = (by_id.groupBy("trip_id", "source_month", "_row")
                .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("is_valid").cast("int")).alias("_valid")))
-    per_id = (per_row.groupBy("trip_id", F.col("_raw_source_month").alias("source_month"))
+    per_id = (per_row.groupBy("trip_id", "source_month")
               .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_whole_rows"),
                    F.sum(F.col("_n") * F.col("_valid")).alias("_valid_rows")))
     monthly = (per_id.groupBy("source_month")
@@ -43,45 +45,35 @@ def reload_diff(landed: DataFrame, conform) -> DataFrame:
 
     ``landed`` holds all delivered rows with ``landed_at`` and a boolean
     ``is_reload``; ``conform`` turns landed rows into raw rows keeping
-    ``landed_at``. Deliveries are paired first (one row per delivery, a
-    small table), then the rows of each pair are compared by trip id in one
-    aggregation keyed on the pair, the id and the whole staged row.
+    ``landed_at``. Deliveries are paired first: one row per delivery, small
+    enough to send to every task, so that no task has to gather a whole
+    delivery. The rows of each pair are then compared by trip id, each row
+    standing in by its fingerprint.
     """
+    c = F.col
     deliveries = (landed.groupBy("source_month", "landed_at")
-                  .agg(F.max(F.col("is_reload").cast("int")).alias("_reload")))
+                  .agg(F.max(c("is_reload").cast("int")).alias("_reload")))
     w = Window.partitionBy("source_month").orderBy("landed_at")
     pairs = (deliveries.withColumn("_previous", F.lag("landed_at").over(w))
-             .where(F.col("_reload") == 1)
+             .where(c("_reload") == 1)
              .select("source_month", "landed_at", "_previous"))
-    pairs_b = pairs
-    staged = (stage_trips(conform(landed), carry=["landed_at"])
-              .select(*STAGED_TRIP_COLUMNS, F.col("_raw_landed_at").alias("landed_at")))
-    new_side = staged.join(pairs_b.select("source_month", "landed_at"), ["source_month", "landed_at"], "inner") \
-        .withColumn("_new", F.lit(1)).withColumn("_old", F.lit(0))
-    old_side = (staged.withColumnRenamed("landed_at", "_previous")
-                .join(pairs_b, ["source_month", "_previous"], "inner").drop("_previous")
-                .withColumn("_new", F.lit(0)).withColumn("_old", F.lit(1)))
-    both = new_side.unionByName(old_side)
-    counts = both.groupBy("source_month", "landed_at").agg(
-        F.sum("_old").alias("previous_rows"), F.sum("_new").alias("new_rows"))
-    per_row = (both.groupBy("source_month", "landed_at", *[c for c in STAGED_TRIP_COLUMNS if c != "source_month"])
-               .agg(F.max("_old").alias("_in_old"), F.max("_new").alias("_in_new")))
+    # A re-delivery is the new side of its own pair and may be the old side of the next.
+    side = lambda landed_at, new: F.struct(c(landed_at).alias("_landed"), F.lit(new).alias("_new"))
+    sides = pairs.select("source_month", "landed_at", F.inline(F.array(side("landed_at", 1), side("_previous", 0))))
+    staged = stage_trips(conform(landed), carry=["landed_at"])
+    rows = staged.select("source_month", F.unhex("trip_id").alias("trip_id"), row_fingerprint(*STAGED_TRIP_COLUMNS).alias("_row"),
+                         c("_raw_landed_at").alias("_landed"))
+    per_row = (rows.join(F.broadcast(sides), ["source_month", "_landed"])
+               .groupBy("source_month", "landed_at", "trip_id", "_row")
+               .agg(F.sum(1 - c("_new")).alias("_old_rows"), F.sum("_new").alias("_new_rows")))
     per_id = (per_row.groupBy("source_month", "landed_at", "trip_id")
-              .agg(F.max("_in_old").alias("_in_old"), F.max("_in_new").alias("_in_new"),
-                   F.max(F.col("_in_old") + F.col("_in_new") == 1).alias("_differs")))
-    c = F.col
-    ids = per_id.groupBy("source_month", "landed_at").agg(
-        F.count_if((c("_in_old") == 1) & (c("_in_new") == 0)).alias("ids_removed"),
-        F.count_if((c("_in_old") == 0) & (c("_in_new") == 1)).alias("ids_added"),
-        F.count_if((c("_in_old") == 1) & (c("_in_new") == 1) & c("_differs")).alias("ids_changed"))
-    return (pairs.join(counts, ["source_month", "landed_at"], "left")
-            .join(ids, ["source_month", "landed_at"], "left")
-            .select("source_month", "landed_at",
-                    F.coalesce("previous_rows", F.lit(0)).cast("long").alias("previous_rows"),
-                    F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"),
-                    F.coalesce("ids_removed", F.lit(0)).cast("long").alias("ids_removed"),
-                    F.coalesce("ids_added", F.lit(0)).cast("long").alias("ids_added"),
-                    F.coalesce("ids_changed", F.lit(0)).cast("long").alias("ids_changed")))
+              .agg(F.sum("_old_rows").alias("_old_rows"), F.sum("_new_rows").alias("_new_rows"),
+                   F.max((c("_old_rows") > 0) != (c("_new_rows") > 0)).alias("_differs")))
+    in_old, in_new = c("_old_rows") > 0, c("_new_rows") > 0
+    figures = {"previous_rows": F.sum("_old_rows"), "new_rows": F.sum("_new_rows"), "ids_removed": F.count_if(in_old & ~in_new),
+               "ids_added": F.count_if(~in_old & in_new), "ids_changed": F.count_if(in_old & in_new & c("_differs"))}
+    found = per_id.groupBy("source_month", "landed_at").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return found.select("source_month", "landed_at", *(c(name).cast("long").alias(name) for name in figures))
 
 
 def run_request_summary(resolved: DataFrame, requests: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripmart.plans.warehouse import TRIPS, WEATHER, ZONES, Warehouse
+from tripmart.plans.warehouse import TRIPS, WEATHER, ZONES, Warehouse, of_deliveries
 from tripmart.sources.requests import resolve_run_requests
 from tripmart.sources.trips import conform_trips
 from tripmart.sources.weather import accepted_payloads
@@ -45,7 +45,7 @@ def run_backlog_job(wh: Warehouse, requests: DataFrame, trips: DataFrame, weathe
     last = lambda loads: loads.groupBy("month").agg(F.max("at").alias("at"))
     if not trip_loads.isEmpty():
         keys = last(trip_loads).select(F.col("month").alias("source_month"), F.col("at").alias("landed_at"))
-        wh.replace_trips(conform_trips(trips.join(keys, ["source_month", "landed_at"], "left_semi")))
+        wh.replace_trips(conform_trips(of_deliveries(trips, keys)))
     if not weather_loads.isEmpty():
         wh.replace_weather(payloads.join(last(weather_loads).withColumnRenamed("at", "fetched_at"), ["month", "fetched_at"], "left_semi"))
     asking = accepted.where(F.col("dataset").isin("all", "zones"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.star import build_fact_trips
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import Warehouse, of_deliveries
 from tripmart.sources.trips import conform_trips
 
 VALUES = ["payment_type_id", "passenger_count", "tip_amount", "tolls_amount"]
@@ -30,16 +30,17 @@ def add_deliveries(wh: Warehouse, landed: DataFrame, deliveries: DataFrame) -> N
     """Store what ``deliveries`` (source_month, landed_at; one per month) change.
 
     Each is compared with the state that its month's earlier deliveries left.
-    A valid trip lies in one month only, so its id is enough to match it.
+    A valid trip lies in one month only, so its id is enough to match it. The list of
+    deliveries goes to every task, so that a month's trips stay spread over many.
     """
-    rows = landed.join(deliveries, ["source_month", "landed_at"], "left_semi")
+    rows = of_deliveries(landed, deliveries)
     now = build_fact_trips(stage_trips(conform_trips(rows))).select("source_month", "trip_id", F.struct(*VALUES).alias("now"))
-    earlier = stored_changes(wh).join(deliveries.withColumnRenamed("landed_at", "arrival"), "source_month").where("landed_at < arrival")
+    earlier = stored_changes(wh).join(F.broadcast(deliveries.withColumnRenamed("landed_at", "arrival")), "source_month").where("landed_at < arrival")
     before = (earlier.groupBy("source_month", "trip_id")
               .agg(F.max_by(F.struct("present", F.struct(*VALUES).alias("was")), "landed_at").alias("last"))
               .where("last.present").select("source_month", "trip_id", F.col("last.was").alias("was")))
     changed = now.join(before, ["source_month", "trip_id"], "full").where(~F.col("now").eqNullSafe(F.col("was")))
-    (changed.join(deliveries, "source_month")
+    (changed.join(F.broadcast(deliveries), "source_month")
      .select("trip_id", *(F.col(f"now.{c}").alias(c) for c in VALUES), F.col("now").isNotNull().alias("present"), "landed_at",
              "source_month", F.unix_micros("landed_at").alias("delivery"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_month", "delivery").parquet(wh.path("trip_changes")))

@@ -8,25 +8,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripmart.functions import row_fingerprint
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact, dedupe_fact_rows, fact_rows
+from tripmart.operators.star import build_clustered_fact, fact_rows, kept_trips, packed_ids
 from tripmart.plans.warehouse import Warehouse
 
 
 def compare_fact(wh: Warehouse) -> DataFrame:
-    """Per month, how the stored fact differs from one built anew from the raw trips."""
+    """Per month, how the stored fact differs from one built anew from the raw trips.
+
+    A valid trip lies in one month only, so trips are matched by id alone, which leaves
+    those built anew where their copies were compared. Each stands in by its fingerprint.
+    """
     model = wh.fact_model()
     columns = model.schema.fieldNames()
-    values = F.struct(*(c for c in columns if c not in ("source_month", "trip_id")))
-    right = dedupe_fact_rows(fact_rows(stage_trips(wh.raw_trips()), model.added), columns=columns)
-    side = lambda fact, name: fact.select("source_month", "trip_id", values.alias(name))
-    both = side(wh.fact(), "stored").join(side(right, "right"), ["source_month", "trip_id"], "full")
+    values = row_fingerprint(*(c for c in columns if c not in ("source_month", "trip_id")))
+    right = fact_rows(kept_trips(stage_trips(wh.raw_trips())), model.added)
+    side = lambda fact, name: fact.select("trip_id", F.struct("source_month", "total_amount", values.alias("values")).alias(name))
+    both = (side(packed_ids(wh.fact()), "stored").join(side(right, "right"), "trip_id", "full")
+            .withColumn("source_month", F.coalesce("stored.source_month", "right.source_month")))
     stored, expected = F.col("stored").isNotNull(), F.col("right").isNotNull()
     revenue = lambda name: F.coalesce(F.sum(f"{name}.total_amount"), F.lit(0.0)).alias(f"{name}_revenue")
     return (both.groupBy("source_month")
             .agg(F.count_if(stored).alias("stored_trips"), F.count_if(expected).alias("right_trips"),
                  F.count_if(~stored).alias("missing"), F.count_if(~expected).alias("extra"),
-                 F.count_if(stored & expected & ~F.col("stored").eqNullSafe(F.col("right"))).alias("changed"),
+                 F.count_if(stored & expected & (F.col("stored.values") != F.col("right.values"))).alias("changed"),
                  revenue("stored"), revenue("right"))
             .withColumn("stale", F.col("missing") + F.col("extra") + F.col("changed") > 0))
 

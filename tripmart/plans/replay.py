@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.star import clustered, dedupe_fact_rows, fact_columns
+from tripmart.plans.warehouse import of_deliveries
 from tripmart.schemas import FACT_TRIPS
 from tripmart.sources.trips import conform_trips
 
@@ -61,8 +62,7 @@ def replay_fact(landed: DataFrame) -> DataFrame:
         return landed.sparkSession.createDataFrame([], FACT_TRIPS)
     keys = landed.sparkSession.createDataFrame(sorted(used), "source_month string, landed_us bigint") \
         .select("source_month", F.timestamp_micros("landed_us").alias("landed_at"))
-    rows = landed.join(keys, ["source_month", "landed_at"],
-                       "left_semi")
+    rows = of_deliveries(landed, keys)
     staged = stage_trips(conform_trips(rows, keep=("landed_at",)), carry=["landed_at"])
     candidates = fact_columns(staged.where(F.col("is_valid"))
                               .withColumn("_priority", F.unix_micros("_raw_landed_at")), carry=("_priority",))
