@@ -14,7 +14,7 @@ from tests.test_plans import plan
 from tripmart.functions import row_fingerprint
 from tripmart.operators.audits import duplicate_trip_audit, reload_diff
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact
+from tripmart.operators.star import at_busy_moments, build_clustered_fact, clustered_once, packed_ids
 from tripmart.plans import queries as q
 from tripmart.plans.repair import compare_fact
 from tripmart.plans.warehouse import of_deliveries
@@ -68,6 +68,18 @@ def test_derived_columns_are_not_moved(spark):
     assert "tip_pct" in text and "tip_pct" not in text.split("Exchange rangepartitioning")[1]
 
 
+def test_few_trips_move_twice_while_the_fact_is_built(spark):
+    """Made-up trips of 40 moments, one of them with three copies of a trip; only what shares a busy moment moves twice."""
+    copies = [on(1, tip_amount=tip) for tip in (3.0, None, 1.0)]
+    staged = stage_trips(conform_trips(landed_df(spark, copies + [on(1, 2 + n % 20, fare_amount=20.0 + n) for n in range(40)])))
+    trips = packed_ids(staged.where("is_valid"))
+    for busy in (F.lit(False), at_busy_moments(staged, 1), at_busy_moments(staged)):
+        found = clustered_once(trips, busy)
+        assert "Exchange hashpartitioning" not in plan(found).split("Exchange rangepartitioning")[0]
+        assert found.count() == 41 and found.where("fare_amount = 10").first()["tip_amount"] == 1.0
+    assert plan(clustered_once(trips, F.lit(False))).count("Exchange") == 1
+
+
 def test_upsert_rewrites_only_months_that_changed(spark):
     wh = q.fresh_warehouse(spark, "merges")
     files = lambda: {p for p in glob.glob(f"{wh.path('fact_trips')}/source_month=2024-01/*.parquet") if os.path.exists(p)}
