@@ -104,3 +104,5 @@ def test_comparison_moves_each_side_once(spark):
     with no_small_tables(spark):
         text = plan(compare_fact(wh))
     assert text.count("Exchange hashpartitioning(trip_id") == 2 and text.count("Exchange") == 3
+    # Below its shuffle a trip is just its id, a fingerprint and what tells its copies apart.
+    assert "dropoff_zone_id" not in text.split("WindowGroupLimit")[1]

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripmart.functions import row_fingerprint
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import build_clustered_fact, fact_rows, kept_trips, packed_ids
+from tripmart.operators.star import DEDUP_ORDER, build_clustered_fact, dedupe_fact_rows, fact_rows, packed_ids
 from tripmart.plans.warehouse import Warehouse
 
 
@@ -18,14 +17,17 @@ def compare_fact(wh: Warehouse) -> DataFrame:
     """Per month, how the stored fact differs from one built anew from the raw trips.
 
     A valid trip lies in one month only, so trips are matched by id alone, which leaves
-    those built anew where their copies were compared. Each stands in by its fingerprint.
+    those built anew where their copies were compared. Values are compared between trips of
+    the same id only, so 64 bits stand in for them, and they do so before anything moves.
     """
     model = wh.fact_model()
-    columns = model.schema.fieldNames()
-    values = row_fingerprint(*(c for c in columns if c not in ("source_month", "trip_id")))
-    right = fact_rows(kept_trips(stage_trips(wh.raw_trips())), model.added)
-    side = lambda fact, name: fact.select("trip_id", F.struct("source_month", "total_amount", values.alias("values")).alias(name))
-    both = (side(packed_ids(wh.fact()), "stored").join(side(right, "right"), "trip_id", "full")
+    compared = [c for c in model.schema.fieldNames() if c not in ("source_month", "trip_id")]
+    values = F.xxhash64(*(F.col(c).isNull() for c in compared), *compared).alias("values")
+    staged = stage_trips(wh.raw_trips()).where("is_valid")
+    copies = fact_rows(packed_ids(staged), model.added).select("trip_id", "source_month", "total_amount", *DEDUP_ORDER, values)
+    right = dedupe_fact_rows(copies, columns=None)
+    side = lambda fact, name, of=values: fact.select("trip_id", F.struct("source_month", "total_amount", of).alias(name))
+    both = (side(packed_ids(wh.fact()), "stored").join(side(right, "right", F.col("values")), "trip_id", "full")
             .withColumn("source_month", F.coalesce("stored.source_month", "right.source_month")))
     stored, expected = F.col("stored").isNotNull(), F.col("right").isNotNull()
     revenue = lambda name: F.coalesce(F.sum(f"{name}.total_amount"), F.lit(0.0)).alias(f"{name}_revenue")
