@@ -24,6 +24,7 @@ from tripmart.operators import rejections as J
 from tripmart.operators import movement as V
 from tripmart.operators import weather_analysis as W
 from tripmart.operators.staging import stage_trips
+from tripmart.operators.star import packed_ids
 from tripmart.plans.layers import Layers, StoredLayers, open_layers
 from tripmart.plans.warehouse import Warehouse, delivery_keys, one_delivery
 from tripmart.schemas import RAW_ZONES
@@ -333,7 +334,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the fact, then run all 27 checks against the stored tables."""
     L = Layers(spark, folder)
     wh = fact_warehouse(spark, folder, "quality_report")
-    tables = _check_tables(L, wh.fact())
+    # The report counts ids but doesn't show them, so they may stay packed.
+    tables = _check_tables(L, packed_ids(wh.fact()))
     tables["stage_trips"] = stage_trips(wh.raw_trips())
     return Q.quality_report(tables)
 
