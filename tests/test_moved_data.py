@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.rows import landed_df
 from tests.test_deliveries_and_repair import on
 from tests.test_plans import plan
-from tripmart.functions import row_fingerprint
+from tripmart.functions import row_fingerprint, tasks
 from tripmart.operators.audits import duplicate_trip_audit, reload_diff
 from tripmart.operators.staging import stage_trips
-from tripmart.operators.star import at_busy_moments, build_clustered_fact, clustered_once, packed_ids
+from tripmart.operators.star import at_busy_moments, build_clustered_fact, clustered_once, packed_ids, upsert_clustered_fact
 from tripmart.plans import queries as q
 from tripmart.plans.repair import compare_fact
 from tripmart.plans.warehouse import of_deliveries
@@ -80,6 +80,18 @@ def test_few_trips_move_twice_while_the_fact_is_built(spark):
     assert plan(clustered_once(trips, F.lit(False))).count("Exchange") == 1
 
 
+def test_tasks_follow_the_number_of_trips(spark, monkeypatch):
+    """Made-up trips, ten times as many as a task may get."""
+    monkeypatch.setattr(tasks, "TRIPS_PER_TASK", 4)
+    wh = q.fresh_warehouse(spark, "tasks")
+    wh.apply_trip_deliveries(landed_df(spark, [on(1, 2 + n % 20, fare_amount=20.0 + n) for n in range(40)]))
+    assert len(glob.glob(f"{wh.path('raw_trips')}/source_month=2024-01/*.parquet")) == 10
+    built = build_clustered_fact(stage_trips(wh.raw_trips()))
+    merged = upsert_clustered_fact(stage_trips(wh.raw_trips()), built)
+    assert [df.rdd.getNumPartitions() for df in (built, merged)] == [10, 20]
+    assert built.count() == merged.count() == 40
+
+
 def test_upsert_rewrites_only_months_that_changed(spark):
     wh = q.fresh_warehouse(spark, "merges")
     files = lambda: {p for p in glob.glob(f"{wh.path('fact_trips')}/source_month=2024-01/*.parquet") if os.path.exists(p)}
