@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.rows import landed_df, trip
+from tripmart.functions import tasks
 from tripmart.operators.planning import forecast_zone_demand, hourly_zone_trips
 from tripmart.operators.rejections import RULES, rejected_trips, validity_rule_cost
 from tripmart.operators.staging import stage_trips
@@ -39,6 +40,15 @@ def test_versions_open_and_close_with_deliveries(spark):
         (1.0, 2.0, 1, 0), (2.0, 2.0, 1, 2), (2.0, 2.0, 3, 0), (2.0, 3.0, 2, 3), (3.0, 2.0, 1, 2), (3.0, 2.0, 3, 0), (9.0, 2.0, 1, 0)]
 
 
+def test_versions_of_many_trips_are_dealt_over_enough_tasks(spark, monkeypatch):
+    """Made-up trips, each delivered twice and corrected once, ten times as many as a task may get."""
+    monkeypatch.setattr(tasks, "TRIPS_PER_TASK", 4)
+    first, second = ([trip(trip_distance=1.0 + n, tip_amount=tip, landed_at=at) for n in range(20)] for tip, at in ((2.0, FIRST), (3.0, SECOND)))
+    found = trip_history(spark, landed_folder(spark, trip_records=first, trip_reloads=second))
+    assert "hashpartitioning(source_month" in found._jdf.queryExecution().toString() and found.rdd.getNumPartitions() == 10
+    assert found.count() == 40 and found.where("valid_to is null and tip_amount = 3").count() == 20
+
+
 def test_rule_costs_add_up_to_the_rejected_rows(spark):
     rows = [trip(), trip(fare_amount=None), trip(trip_distance=0.0), trip(trip_distance=0.0), trip(PULocationID=None, trip_distance=500.0)]
     staged = stage_trips(conform_trips(landed_df(spark, rows)))

@@ -11,11 +11,11 @@ from tripmart.functions.timeparts import (
     week_start, minutes_between, seconds_between,
 )
 from tripmart.functions.keys import fixed6_text, interleaved_bits, row_fingerprint, trip_key
-from tripmart.functions.tasks import dealt_by_range, enough_tasks
+from tripmart.functions.tasks import dealt_by_key, dealt_by_range, enough_tasks, tasks_for
 
 __all__ = [
     "round_half_up", "date_text", "hour_start", "month_text", "timestamp_text",
     "day_name", "month_name", "week_start", "minutes_between", "seconds_between",
     "fixed6_text", "interleaved_bits", "row_fingerprint", "trip_key",
-    "dealt_by_range", "enough_tasks",
+    "dealt_by_key", "dealt_by_range", "enough_tasks", "tasks_for",
 ]

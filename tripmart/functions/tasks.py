@@ -25,16 +25,26 @@ def dealt_by_range(df: DataFrame, trips: int, *keys: str) -> DataFrame:
     return df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)
 
 
+def dealt_by_key(df: DataFrame, trips: int, *keys: str) -> DataFrame:
+    """Ready to be grouped by ``keys``, for ``trips`` rows; few are left for Spark to deal when it groups them."""
+    tasks = tasks_for(df.sparkSession, trips)
+    return df.repartition(tasks, *keys) if tasks else df
+
+
 @contextmanager
 def enough_tasks(spark: SparkSession, trips: int):
-    """What runs within shuffles ``trips`` rows to enough tasks; the session's settings are put back afterwards."""
+    """What runs within reads and shuffles ``trips`` rows in enough tasks; the session's settings are put back afterwards."""
     tasks = tasks_for(spark, trips)
-    wanted = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"} if tasks else {}
-    before = {name: spark.conf.get(name) for name in wanted}
+    wanted = {"spark.sql.files.minPartitionNum": str(tasks), "spark.sql.shuffle.partitions": str(tasks),
+              "spark.sql.adaptive.coalescePartitions.enabled": "false"} if tasks else {}
+    before = {name: spark.conf.get(name, None) for name in wanted}
     for name, value in wanted.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tripmart.functions import dealt_by_key, enough_tasks
 from tripmart.operators.staging import stage_trips
 from tripmart.operators.star import build_fact_trips
 from tripmart.plans.warehouse import Warehouse, of_deliveries
@@ -40,16 +41,19 @@ def add_deliveries(wh: Warehouse, landed: DataFrame, deliveries: DataFrame) -> N
               .agg(F.max_by(F.struct("present", F.struct(*VALUES).alias("was")), "landed_at").alias("last"))
               .where("last.present").select("source_month", "trip_id", F.col("last.was").alias("was")))
     changed = now.join(before, ["source_month", "trip_id"], "full").where(~F.col("now").eqNullSafe(F.col("was")))
-    (changed.join(F.broadcast(deliveries), "source_month")
-     .select("trip_id", *(F.col(f"now.{c}").alias(c) for c in VALUES), F.col("now").isNotNull().alias("present"), "landed_at",
-             "source_month", F.unix_micros("landed_at").alias("delivery"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_month", "delivery").parquet(wh.path("trip_changes")))
+    stamped = (changed.join(F.broadcast(deliveries), "source_month")
+               .select("trip_id", *(F.col(f"now.{c}").alias(c) for c in VALUES), F.col("now").isNotNull().alias("present"), "landed_at",
+                       "source_month", F.unix_micros("landed_at").alias("delivery")))
+    with enough_tasks(wh.spark, rows.count() + earlier.count()):
+        (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_month", "delivery").parquet(wh.path("trip_changes")))
 
 
 def read_history(wh: Warehouse) -> DataFrame:
     """One row per version, current from valid_from until the trip's next change."""
     in_time = Window.partitionBy("source_month", "trip_id").orderBy("landed_at")
-    return (stored_changes(wh).withColumn("valid_to", F.lead("landed_at").over(in_time)).where("present")
+    changes = stored_changes(wh)
+    return (dealt_by_key(changes, changes.count(), "source_month", "trip_id").withColumn("valid_to", F.lead("landed_at").over(in_time)).where("present")
             .select("trip_id", "source_month", *VALUES, F.col("landed_at").alias("valid_from"), "valid_to"))
 
 
