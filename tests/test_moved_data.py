@@ -92,6 +92,19 @@ def test_tasks_follow_the_number_of_trips(spark, monkeypatch):
     assert built.count() == merged.count() == 40
 
 
+def test_audit_reads_and_groups_few_trips_in_a_task(spark, monkeypatch):
+    """The settings hold while the audit runs and not afterwards. The trips are made up."""
+    folder = q.new_run_dir(spark, "landed")
+    landed_df(spark, [on(1, 2 + n % 20, fare_amount=20.0 + n % 30) for n in range(40)]).write.parquet(f"{folder}/trip_records.parquet")
+    names = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    settings = lambda: [spark.conf.get(name, None) for name in names]
+    seen, before, store = [], settings(), q._stored
+    monkeypatch.setattr(tasks, "TRIPS_PER_TASK", 4)
+    monkeypatch.setattr(q, "_stored", lambda *args: seen.append(settings()) or store(*args))
+    assert [tuple(r)[1:4] for r in q.duplicate_trip_audit(spark, folder).collect()] == [(40, 40, 0)]
+    assert seen == [["10", "10", "false"]] and settings() == before
+
+
 def test_upsert_rewrites_only_months_that_changed(spark):
     wh = q.fresh_warehouse(spark, "merges")
     files = lambda: {p for p in glob.glob(f"{wh.path('fact_trips')}/source_month=2024-01/*.parquet") if os.path.exists(p)}

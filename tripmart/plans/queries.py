@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripmart.functions import enough_tasks, tasks_for
 from tripmart.operators import analysis as A
 from tripmart.operators import approx as X
 from tripmart.operators import audits as U
@@ -341,8 +342,16 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file month: rows repeating a trip id or a whole row."""
-    return U.duplicate_trip_audit(open_layers(spark, folder).raw_trips)
+    """Per file month: rows repeating a trip id or a whole row.
+
+    With many trips the audit runs at once, over as many tasks as they need, and its few rows are stored.
+    """
+    L = open_layers(spark, folder)
+    audit, rows = U.duplicate_trip_audit(L.raw_trips), L.raw_trips.count()
+    if tasks_for(spark, rows) is None:
+        return audit
+    with enough_tasks(spark, rows):
+        return _stored(L, "duplicate_trip_audit", audit)
 
 
 # ---------------------------------------------------------------- demand and revenue
