@@ -68,6 +68,11 @@ def test_derived_columns_are_not_moved(spark):
     assert "tip_pct" in text and "tip_pct" not in text.split("Exchange rangepartitioning")[1]
 
 
+def test_trips_move_without_their_ids(spark):
+    text = plan(build_clustered_fact(stage_trips(conform_trips(landed_df(spark, [on(1)])))))
+    assert "md5" in text.split("Exchange rangepartitioning")[0]
+
+
 def test_few_trips_move_twice_while_the_fact_is_built(spark):
     """Made-up trips of 40 moments, one of them with three copies of a trip; only what shares a busy moment moves twice."""
     copies = [on(1, tip_amount=tip) for tip in (3.0, None, 1.0)]
