@@ -85,6 +85,19 @@ def test_few_trips_move_twice_while_the_fact_is_built(spark):
     assert plan(clustered_once(trips, F.lit(False))).count("Exchange") == 1
 
 
+def test_merged_trips_move_as_staged(spark):
+    """January's made-up trip is corrected by a copy with a smaller tip, one is new and one is only stored."""
+    staged = lambda *rows: stage_trips(conform_trips(landed_df(spark, list(rows))))
+    stored = build_clustered_fact(staged(on(1, tip_amount=3.0), on(1, 7))).withColumn("avg_speed_mph", F.lit(-1.0))
+    batch = staged(on(1, tip_amount=1.0), on(1, tip_amount=2.0), on(1, 6))
+    merged = upsert_clustered_fact(batch, stored)
+    assert "AS tip_pct" in plan(merged).split("Exchange rangepartitioning")[0]
+    assert merged.schema.names == stored.schema.names
+    assert sorted((r.pickup_date.day, r.tip_amount, r.tip_pct, r.avg_speed_mph == -1.0) for r in merged.collect()) == [(5, 1.0, 0.1, False), (6, 2.0, 0.2, False), (7, 2.0, 0.2, True)]
+    # A fact that has lost its pickup times is still matched by id.
+    assert upsert_clustered_fact(batch, stored.drop("pickup_datetime"), [c for c in stored.columns if c != "pickup_datetime"]).count() == 3
+
+
 def test_tasks_follow_the_number_of_trips(spark, monkeypatch):
     """Made-up trips, ten times as many as a task may get."""
     monkeypatch.setattr(tasks, "TRIPS_PER_TASK", 4)
